@@ -12,8 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from gatelog.operators import accounts as acc
+from gatelog.operators import approx as ax
 from gatelog.operators import constraints as con
+from gatelog.operators import graph as gr
 from gatelog.operators import logins as lg
+from gatelog.operators import models as ml
+from gatelog.session import scratch_path
 from gatelog.sources import tables as src
 
 # The clock of every question that needs one: the end of the log period.
@@ -236,3 +240,50 @@ def login_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_log_rows(spark: SparkSession, folder: str, slack_minutes: int = 5) -> DataFrame:
     return lg.late_log_rows(_logs(spark, folder), slack_minutes)
+
+
+# Approximate, graph and learned views.
+
+# Attempts before this instant train the failure model; those after are scored.
+SCORING_FROM = dt.datetime(2026, 6, 1)
+
+
+def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return ax.approx_daily_active_users(_logs(spark, folder))
+
+
+def approx_top_ips(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+    return ax.approx_top_ips(_logs(spark, folder), share)
+
+
+def approx_user_attempt_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return ax.approx_user_attempt_quantiles(_logs(spark, folder))
+
+
+def sample_login_logs(spark: SparkSession, folder: str, fraction: float = 0.01) -> DataFrame:
+    return ax.sample_login_logs(_logs(spark, folder), fraction)
+
+
+def canonical_ip_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    return gr.canonical_ip_addresses(_logs(spark, folder))
+
+
+def shared_ip_accounts(spark: SparkSession, folder: str, crowd: int = 50) -> DataFrame:
+    return gr.shared_ip_accounts(_logs(spark, folder), crowd)
+
+
+def ip_user_components(spark: SparkSession, folder: str, crowd: int = 50) -> DataFrame:
+    return gr.ip_user_components(_logs(spark, folder), crowd)
+
+
+def login_failure_model(spark: SparkSession, folder: str,
+                        split: dt.datetime = SCORING_FROM) -> DataFrame:
+    """Train on history, save the model, reload it and score attempts from ``split``."""
+    logs = _logs(spark, folder)
+    path = scratch_path(spark, "failure_model")
+    ml.train_failure_model(logs, split, model_path=path)
+    return ml.score_failures(logs, split, path)
+
+
+def ip_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return ml.ip_behaviour_clusters(_logs(spark, folder))
