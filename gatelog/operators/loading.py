@@ -129,10 +129,11 @@ def new_account_rows(accepted: DataFrame, now: Column) -> DataFrame:
 
 
 def judge_log_batch(batch: DataFrame, accounts: DataFrame,
-                    stored: DataFrame | None = None) -> DataFrame:
+                    stored: DataFrame | None = None, ordered: bool = False) -> DataFrame:
     """Verdict per row of a log batch, for appending under the declared rules.
 
-    ``batch`` must be a direct Parquet scan (file order is read from it).
+    ``batch`` must be a direct Parquet scan (file order is read from it),
+    or carry ``_file`` and ``_row`` already when ``ordered`` is true.
     Exact repeats, within the batch or of stored rows, are dropped. For each
     log_id the first row in file order is judged on not_null, length and
     foreign_key; a later row with the same log_id but other contents, or a
@@ -141,8 +142,8 @@ def judge_log_batch(batch: DataFrame, accounts: DataFrame,
     ``first`` (true for the row that stands for its log_id).
     """
     cols = LOGIN_LOG_SPEC.schema.fieldNames()
-    ordered = with_file_order(batch)
-    variants = ordered.groupBy(*cols).agg(F.min(F.struct("_file", "_row")).alias("_pos"))
+    ordered_rows = batch if ordered else with_file_order(batch)
+    variants = ordered_rows.groupBy(*cols).agg(F.min(F.struct("_file", "_row")).alias("_pos"))
     if stored is not None:
         variants = variants.join(stored.select(*cols).distinct(), cols, "left_anti")
         stored_ids = stored.select("log_id").distinct().withColumn("_stored", F.lit(True))
