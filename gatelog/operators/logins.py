@@ -136,10 +136,9 @@ def failure_bursts(logs: DataFrame, threshold: int = 5, within_minutes: int = 15
 
     Successes do not reset the count; equal times count together.
     """
-    fails = _failures(logs)
-    counted = trailing_count(fails.select("user_id", "_t"),
-                             fails.select("user_id", "_t", "log_id", "attempted_at"),
-                             ["user_id"], within_minutes * MINUTE_US, True, bucket_us)
+    fails = _failures(logs).select("user_id", "_t", "log_id", "attempted_at")
+    counted = trailing_count(fails, ["user_id"], within_minutes * MINUTE_US, F.lit(True),
+                             F.lit(True), True, bucket_us)
     return (counted.where(F.col("window_count") >= threshold)
             .select("log_id", "user_id", "attempted_at",
                     F.col("window_count").alias("window_failures")))
@@ -148,12 +147,11 @@ def failure_bursts(logs: DataFrame, threshold: int = 5, within_minutes: int = 15
 def brute_force_successes(logs: DataFrame, threshold: int = 5, within_minutes: int = 15,
                           bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
     """Successes preceded by ``threshold`` failures of the user in [t - within, t)."""
-    rows = distinct_logs(logs).where(F.col("user_id").isNotNull()).withColumn(
-        "_t", micros("attempted_at"))
-    fails = rows.where(failed()).select("user_id", "_t")
-    wins = rows.where(succeeded()).select("user_id", "_t", "log_id", "attempted_at")
-    counted = trailing_count(fails, wins, ["user_id"], within_minutes * MINUTE_US, False,
-                             bucket_us)
+    rows = (distinct_logs(logs).where(F.col("user_id").isNotNull() & F.col("is_success").isNotNull())
+            .select("user_id", micros("attempted_at").alias("_t"), "log_id", "attempted_at",
+                    "is_success"))
+    counted = trailing_count(rows, ["user_id"], within_minutes * MINUTE_US, failed(),
+                             succeeded(), False, bucket_us)
     return (counted.where(F.col("window_count") >= threshold)
             .select("log_id", "user_id", "attempted_at",
                     F.col("window_count").alias("prior_failures")))

@@ -71,24 +71,34 @@ def previous_time(df: DataFrame, keys: Sequence[str], order: str, out: str,
             .drop("_b", "_in", "_carry"))
 
 
-def trailing_count(events: DataFrame, probes: DataFrame, keys: Sequence[str],
-                   width_us: int, include_probe_instant: bool = True,
-                   bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
-    """Count events of the same key in a trailing time window of each probe.
-
-    ``events`` and ``probes`` carry ``keys`` and ``_t`` (microseconds); probes
-    may carry more columns. With ``include_probe_instant`` the window is
-    [t - width, t], otherwise [t - width, t). Returns the probes with
-    ``window_count``.
-
-    Each event turns into a +1 where it starts counting and a -1 just after
-    it stops; a probe's count is the running sum of those deltas at its time.
+def trailing_count(rows: DataFrame, keys: Sequence[str], width_us: int, is_event: Column,
+                   is_probe: Column, include_probe_instant: bool = True,
+                   bucket_us: int | None = None, out: str = "window_count") -> DataFrame:
+    """For each probe row, count event rows of the same key in a trailing window.
+
+    ``rows`` carries ``keys`` and ``_t`` (microseconds); ``is_event`` and
+    ``is_probe`` mark which rows count and which get a count (a row may be
+    both). The window is [t - width, t], or [t - width, t) without
+    ``include_probe_instant``. Returns the probe rows with ``out``.
+
+    Rows are split into (key, time bucket) partitions at least as wide as
+    the window; an event in the last ``width`` of its bucket is also copied
+    into the next bucket, so every probe finds all its events in its own
+    bucket and one range-frame window counts them, with no other shuffle.
     """
     keys = list(keys)
-    start = 0 if include_probe_instant else 1
-    deltas = events.select(*keys, (F.col("_t") + start).alias("_t"), F.lit(1).alias("_d")).unionByName(
-        events.select(*keys, (F.col("_t") + width_us + 1).alias("_t"), F.lit(-1).alias("_d")))
-    return _probe_running(deltas, probes, keys, bucket_us)
+    bucket = max(bucket_us or DEFAULT_BUCKET_US, 4 * width_us)
+    home = F.floor(F.col("_t") / F.lit(bucket))
+    tail = is_event & (F.col("_t") >= (home + 1) * F.lit(bucket) - F.lit(width_us))
+    staged = rows.select("*", home.alias("_home"), is_event.alias("_ev"), is_probe.alias("_pr"))
+    staged = staged.withColumn(
+        "_bk", F.explode(F.when(tail, F.array(F.col("_home"), F.col("_home") + 1))
+                         .otherwise(F.array(F.col("_home")))))
+    last = 0 if include_probe_instant else -1
+    w = Window.partitionBy(*keys, "_bk").orderBy("_t").rangeBetween(-width_us, last)
+    counted = staged.withColumn(out, F.count(F.when(F.col("_ev"), F.lit(1))).over(w))
+    return (counted.where(F.col("_pr") & (F.col("_bk") == F.col("_home")))
+            .drop("_home", "_ev", "_pr", "_bk"))
 
 
 def _probe_running(deltas: DataFrame, probes: DataFrame, keys: list[str],

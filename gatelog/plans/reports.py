@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatelog.operators import accounts as acc
 from gatelog.operators import approx as ax
@@ -281,8 +282,10 @@ def login_failure_model(spark: SparkSession, folder: str,
     """Train on history, save the model, reload it and score attempts from ``split``."""
     logs = _logs(spark, folder)
     path = scratch_path(spark, "failure_model")
-    ml.train_failure_model(logs, split, model_path=path)
-    return ml.score_failures(logs, split, path)
+    rows = lg.distinct_logs(logs).where(F.col("is_success").isNotNull())
+    recent = ml.recency_features(rows).checkpoint(eager=True)
+    ml.train_failure_model(logs, split, model_path=path, recent=recent)
+    return ml.score_failures(logs, split, path, recent=recent)
 
 
 def ip_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,75 +122,76 @@ BURST_OUT = T.StructType([
     T.StructField("attempted_at", T.TimestampNTZType()),
     T.StructField("window_failures", T.LongType())])
 BURST_STATE = T.StructType([
+    T.StructField("user_ids", T.ArrayType(T.LongType())),
     T.StructField("log_ids", T.ArrayType(T.LongType())),
     T.StructField("times", T.ArrayType(T.LongType())),
     T.StructField("primary", T.ArrayType(T.BooleanType()))])
+_BURST_COLS = ["user_id", "log_id", "_t", "_primary"]
 
 
 def _burst_group(threshold: int, within_us: int, bucket_us: int):
-    """Stateful function for one (user, bucket): buffer failures, judge at bucket close.
+    """Stateful function for one (user hash, time bucket) group.
 
-    A bucket's failures are judged once the watermark passes the bucket's
-    end, when every failure that can count for them has arrived; the
-    bucket's state is then removed. Rows arriving after that are behind
-    the watermark and ignored.
+    The group buffers the failures of its users in its time bucket (plus
+    the context copies from the previous bucket's tail) and judges them
+    once the watermark passes the bucket's end, when every failure that can
+    count for them has arrived; the state is then removed. Rows arriving
+    after that are behind the watermark and ignored.
     """
     def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
            ) -> Iterator[pd.DataFrame]:
-        user, bucket = int(key[0]), int(key[1])
+        bucket = int(key[1])
         end_ms = (bucket + 1) * bucket_us // 1000
+        held = (pd.DataFrame(dict(zip(_BURST_COLS, [list(x) for x in state.get])))
+                if state.exists else pd.DataFrame(columns=_BURST_COLS))
         if state.hasTimedOut:
-            ids, times, prim = state.get if state.exists else ([], [], [])
             state.remove()
-            judged = _judge_bucket(user, list(ids), list(times), list(prim), threshold,
-                                   within_us)
+            judged = _judge_bucket(held, threshold, within_us)
             if len(judged):
                 yield judged
             return
         if state.getCurrentWatermarkMs() >= end_ms:
             return
-        ids, times, prim = ([list(x) for x in state.get] if state.exists else ([], [], []))
-        for pdf in batches:
-            ids += pdf["log_id"].astype("int64").tolist()
-            times += pdf["_t"].astype("int64").tolist()
-            prim += pdf["_primary"].astype(bool).tolist()
-        state.update((ids, times, prim))
+        frames = [held] + [b[_BURST_COLS] for b in batches]
+        allrows = pd.concat([f for f in frames if len(f)], ignore_index=True) if any(
+            len(f) for f in frames) else held
+        state.update(tuple(allrows[c].tolist() for c in _BURST_COLS))
         state.setTimeoutTimestamp(end_ms)
 
     return fn
 
 
-def _judge_bucket(user: int, ids: list, times: list, prim: list, threshold: int,
-                  within_us: int) -> pd.DataFrame:
-    order = sorted(range(len(times)), key=lambda i: times[i])
-    ts = [times[i] for i in order]
-    rows = []
-    lo = 0
-    for pos, i in enumerate(order):
-        t = times[i]
-        while ts[lo] < t - within_us:
-            lo += 1
-        hi = pos
-        while hi + 1 < len(ts) and ts[hi + 1] == t:
-            hi += 1
-        n = hi - lo + 1
-        if prim[i] and n >= threshold:
-            rows.append((ids[i], user, t, n))
-    out = pd.DataFrame(rows, columns=["log_id", "user_id", "_t", "window_failures"])
-    out["attempted_at"] = pd.to_datetime(out["_t"].astype("int64"), unit="us")
-    return out[["log_id", "user_id", "attempted_at", "window_failures"]]
+def _judge_bucket(rows: pd.DataFrame, threshold: int, within_us: int) -> pd.DataFrame:
+    """Failures of a bucket with at least ``threshold`` same-user failures in [t - w, t]."""
+    out = []
+    for user, g in rows.groupby("user_id", sort=False):
+        ts = np.sort(g["_t"].to_numpy(dtype="int64"))
+        t = g["_t"].to_numpy(dtype="int64")
+        n = np.searchsorted(ts, t, "right") - np.searchsorted(ts, t - within_us, "left")
+        keep = g["_primary"].to_numpy(dtype=bool) & (n >= threshold)
+        if keep.any():
+            out.append(pd.DataFrame({"log_id": g["log_id"].to_numpy(dtype="int64")[keep],
+                                     "user_id": int(user),
+                                     "attempted_at": pd.to_datetime(t[keep], unit="us"),
+                                     "window_failures": n[keep].astype("int64")}))
+    if not out:
+        return pd.DataFrame(columns=["log_id", "user_id", "attempted_at", "window_failures"])
+    return pd.concat(out, ignore_index=True)
 
 
 def run_failure_bursts(spark: SparkSession, source: str, output: str, checkpoint: str,
                        threshold: int = 5, within_minutes: int = 15, delay: str = "7 days",
-                       bucket_minutes: int = 60, end_of_input: bool = False,
+                       bucket_minutes: int = 1440, user_buckets: int = 16,
+                       end_of_input: bool = False,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Each failure completing ``threshold`` failures of its user within the window.
 
-    State is kept per (user, hour bucket), not per user, so a hot user's
-    buffer is split by time. A failure in the last ``within`` minutes of a
-    bucket is also copied into the next bucket as context, so each
-    bucket sees every failure that can count for its own failures.
+    State is kept per (user hash bucket, time bucket), so no group holds more
+    than one time bucket of a hot user, and small users share groups instead
+    of paying one Python call each. A failure in the last ``within`` minutes
+    of a time bucket is also copied into the next bucket as context, so every
+    bucket sees all failures that can count for its own. At larger scale,
+    raise ``user_buckets`` and lower ``bucket_minutes``.
     """
     within_us = within_minutes * MINUTE_US
     bucket_us = bucket_minutes * MINUTE_US
@@ -201,9 +203,10 @@ def run_failure_bursts(spark: SparkSession, source: str, output: str, checkpoint
         tail = F.col("_t") >= (b + 1) * F.lit(bucket_us) - F.lit(within_us)
         copies = f.withColumn("_home", b).withColumn(
             "_bucket", F.explode(F.when(tail, F.array(b, b + 1)).otherwise(F.array(b))))
-        keyed = copies.withColumn("_primary", F.col("_bucket") == F.col("_home")).select(
-            "user_id", "_bucket", "log_id", "_t", "_primary", "_et")
-        return keyed.groupBy("user_id", "_bucket").applyInPandasWithState(
+        keyed = copies.select(F.pmod(F.xxhash64("user_id"), F.lit(user_buckets)).alias("_ub"),
+                              "_bucket", "user_id", "log_id", "_t",
+                              (F.col("_bucket") == F.col("_home")).alias("_primary"), "_et")
+        return keyed.groupBy("_ub", "_bucket").applyInPandasWithState(
             _burst_group(threshold, within_us, bucket_us), BURST_OUT, BURST_STATE, "append",
             GroupStateTimeout.EventTimeTimeout)
 
