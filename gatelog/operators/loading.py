@@ -117,15 +117,16 @@ def new_account_rows(accepted: DataFrame, now: Column) -> DataFrame:
     """Accepted sign-ups as account rows, stamped and derived."""
     from gatelog.functions.columns import add_valid_months
 
-    return accepted.select(
+    rows = accepted.withColumn("is_verified", flag_from_text("is_verified")).drop(
+        "is_active", "is_locked_out", "created_at", "updated_at")
+    rows = stamp_defaults(apply_defaults(rows), now, ("created_at", "updated_at"))
+    return rows.select(
         "user_id", "email", "password_hash", "salt", "first_name", "last_name", "role",
-        "phone_number", "address", "postal_code", "city", "country",
-        flag_from_text("is_verified").alias("is_verified"),
+        "phone_number", "address", "postal_code", "city", "country", "is_verified",
         canonical_token("verification_token").alias("verification_token"),
         F.lit(None).cast("timestamp_ntz").alias("verification_token_expiry"),
-        F.lit(False).alias("is_active"), F.lit(False).alias("is_locked_out"),
-        now.alias("created_at"), now.alias("updated_at"),
-        add_valid_months(now).alias("valid_to"))
+        "is_active", "is_locked_out", "created_at", "updated_at",
+        add_valid_months("created_at").alias("valid_to"))
 
 
 def judge_log_batch(batch: DataFrame, accounts: DataFrame,
@@ -212,3 +213,29 @@ def assign_account_ids(signups: DataFrame, accounts: DataFrame) -> DataFrame:
     seqs = signups.select("seq").distinct()
     return number_rows(seqs, "seq", last_id(accounts, "user_id"), "user_id").select(
         "seq", "user_id")
+
+
+def apply_defaults(df: DataFrame, spec: TableSpec = ACCOUNT_SPEC) -> DataFrame:
+    """Add the declared constant defaults for columns the batch does not have.
+
+    A column that is present keeps its values, nulls included: a default
+    applies only when the column is missing from the batch altogether.
+    """
+    missing = {c: F.lit(v) for c, v in spec.defaults.items() if c not in df.columns}
+    return df.withColumns(missing) if missing else df
+
+
+def stamp_defaults(df: DataFrame, now: Column, columns: tuple[str, ...]) -> DataFrame:
+    """Add ``now`` for clock-defaulted columns the batch does not have."""
+    missing = {c: now for c in columns if c not in df.columns}
+    return df.withColumns(missing) if missing else df
+
+
+def hash_secrets(df: DataFrame, secret: str = "secret", salt: str = "salt",
+                 bits: int = 256, out: str = "password_hash") -> DataFrame:
+    """Replace a plain secret column by its salted digest (secret then salt).
+
+    Meant for checking or migrating stored digests in bulk; a single fast
+    digest is not a safe way to store new passwords.
+    """
+    return df.withColumn(out, F.sha2(F.concat(F.col(secret), F.col(salt)), bits)).drop(secret)

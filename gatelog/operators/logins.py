@@ -83,20 +83,36 @@ def ip_login_summary(logs: DataFrame) -> DataFrame:
                     "distinct_users", "first_seen", "last_seen"))
 
 
-def daily_counts(logs: DataFrame) -> DataFrame:
-    """Attempts and failures per calendar day (one row per day with rows)."""
-    return (distinct_logs(logs).groupBy(day_of("attempted_at").alias("day"))
+def period_of(ts: str, grain: str) -> Column:
+    """Start of the period holding a zone-less timestamp.
+
+    ``day``, ``week`` (Monday) and ``month`` give a date; ``hour`` and
+    ``minute`` give a zone-less timestamp.
+    """
+    d = day_of(ts)
+    if grain == "day":
+        return d
+    if grain in ("week", "month"):
+        return F.trunc(d, grain)
+    unit = {"hour": 3_600_000_000, "minute": 60_000_000}[grain]
+    start = F.floor(micros(ts) / F.lit(unit)) * F.lit(unit)
+    return F.timestamp_add("MICROSECOND", start, ntz("1970-01-01 00:00:00"))
+
+
+def daily_counts(logs: DataFrame, grain: str = "day") -> DataFrame:
+    """Attempts and failures per period (one row per period with rows)."""
+    return (distinct_logs(logs).groupBy(period_of("attempted_at", grain).alias("day"))
             .agg(F.count("*").alias("attempts"), F.count_if(failed()).alias("failures")))
 
 
-def login_trend(logs: DataFrame) -> DataFrame:
-    """Daily attempts and failures with running totals.
+def login_trend(logs: DataFrame, grain: str = "day") -> DataFrame:
+    """Attempts and failures per period (daily by default) with running totals.
 
-    The running sums run over the per-day aggregate, one row per day, so the
-    single ordered window is tiny whatever the log size.
+    The running sums run over the per-period aggregate, one row per period,
+    so the single ordered window is tiny whatever the log size.
     """
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return daily_counts(logs).select(
+    return daily_counts(logs, grain).select(
         "day", "attempts", "failures",
         F.sum("attempts").over(w).alias("running_attempts"),
         F.sum("failures").over(w).alias("running_failures"))
