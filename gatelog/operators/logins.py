@@ -183,39 +183,35 @@ def daily_active_users(logs: DataFrame) -> DataFrame:
 def rolling_active_users(logs: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
     """Users with a success in the trailing 7 and 28 days, for every day of the log.
 
-    Each (user, success day) counts the user on the days up to the day
-    before the user's next success day, capped at the span; such pieces never
-    overlap, so summing +1/-1 day deltas counts distinct users exactly.
-    The per-user step works on distinct (user, day) pairs, at most one row
-    per user and day.
+    Each (user, success day) counts the user from that day up to the day
+    before the user's next success day, capped at the span; such pieces
+    never overlap, so summing +1/-1 day deltas counts distinct users
+    exactly. A user has at most one row per calendar day here, so the
+    per-user ``lead`` works on a bounded partition even for the busiest
+    user; the deltas are then one row per day.
     """
-    base = distinct_logs(logs)
-    bounds = base.agg(F.min(day_of("attempted_at")).alias("lo"),
+    bounds = logs.agg(F.min(day_of("attempted_at")).alias("lo"),
                       F.max(day_of("attempted_at")).alias("hi"))
     days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    active = (base.where(succeeded() & F.col("user_id").isNotNull())
-              .select("user_id", day_of("attempted_at").alias("d")).distinct()
-              .withColumn("_t", F.unix_date("d").cast("long")))
-    nxt = previous_time(active.withColumn("_rt", -F.col("_t")), ["user_id"], "_rt", "_nrt",
-                        bucket_us=366)
-    nxt = nxt.withColumn("_next", -F.col("_nrt"))
-    out = days
-    for span in spans:
+    active = (logs.where(succeeded() & F.col("user_id").isNotNull())
+              .select("user_id", F.unix_date(day_of("attempted_at")).alias("_t")).distinct())
+    nxt = F.lead("_t").over(Window.partitionBy("user_id").orderBy("_t"))
+    active = active.withColumn("_next", nxt)
+    names = [f"active_{span}d" for span in spans]
+    parts = [F.struct(F.col("_t").alias("_x"), *[F.lit(1).alias(n) for n in names])]
+    for i, span in enumerate(spans):
         end = F.least(F.col("_t") + span, F.coalesce(F.col("_next"), F.col("_t") + span))
-        deltas = (nxt.select(F.col("_t").alias("_x"), F.lit(1).alias("_d"))
-                  .unionByName(nxt.select(end.alias("_x"), F.lit(-1).alias("_d")))
-                  .groupBy("_x").agg(F.sum("_d").alias("_d")))
-        w = Window.orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
-        level = deltas.select(F.date_from_unix_date(F.col("_x").cast("int")).alias("day"),
-                              F.sum("_d").over(w).alias("_lvl"))
-        # Carry the level forward to days with no change.
-        w2 = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-        name = f"active_{span}d"
-        out = (out.join(level, "day", "left")
-               .withColumn(name, F.coalesce(F.last("_lvl", ignorenulls=True).over(w2),
-                                            F.lit(0)).cast("long"))
-               .drop("_lvl"))
-    return out
+        parts.append(F.struct(end.alias("_x"), *[F.lit(-1 if j == i else 0).alias(n)
+                                                 for j, n in enumerate(names)]))
+    deltas = (active.select(F.explode(F.array(*parts)).alias("_e")).select("_e.*")
+              .groupBy("_x").agg(*[F.sum(n).alias(n) for n in names]))
+    w = Window.orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
+    level = deltas.select(F.date_from_unix_date("_x").alias("day"),
+                          *[F.sum(n).over(w).alias(n) for n in names])
+    w2 = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.join(level, "day", "left").select(
+        "day", *[F.coalesce(F.last(n, ignorenulls=True).over(w2), F.lit(0)).cast("long").alias(n)
+                 for n in names])
 
 
 def hourly_login_pattern(logs: DataFrame) -> DataFrame:
@@ -239,8 +235,7 @@ def password_spray_ips(logs: DataFrame, users: int = 10, within_minutes: int = 6
     fails = _failures(logs).withColumn("ip_address", address_key("ip_address"))
     spread = trailing_distinct(fails.select("ip_address", "user_id", "_t"),
                                fails.select("ip_address", "_t", "attempted_at").distinct(),
-                               ["ip_address"], "user_id", within_minutes * MINUTE_US,
-                               bucket_us)
+                               ["ip_address"], "user_id", within_minutes * MINUTE_US)
     flagged = (spread.groupBy("ip_address")
                .agg(F.max("window_count").alias("max_spread"),
                     F.min(F.when(F.col("window_count") >= users, F.col("attempted_at")))
@@ -325,16 +320,18 @@ def login_sessions(logs: DataFrame, gap_minutes: int = 30,
                    bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
     """Sessions per user: a new one starts after more than ``gap`` of silence.
 
-    The previous time of each row comes from :func:`previous_time` and the
-    session number is a running count of session starts, both skew-safe; the
-    sessions themselves are an ordinary aggregate.
+    Session starts come from a trailing count (no earlier row within the
+    gap) and the session number is a running count of starts, both
+    skew-safe; the sessions themselves are an ordinary aggregate. Rows at the
+    same instant share their start flag, and a running count includes ties,
+    so they share a session.
     """
     rows = (distinct_logs(logs).where(F.col("user_id").isNotNull())
             .withColumn("_t", micros("attempted_at")))
-    prev = previous_time(rows, ["user_id"], "_t", "_prev", bucket_us)
-    starts = prev.withColumn(
-        "_start", (F.col("_prev").isNull()
-                   | (F.col("_t") - F.col("_prev") > gap_minutes * MINUTE_US)).cast("long"))
+    # An instant starts a session when no row of the user lies in [t - gap, t).
+    quiet = trailing_count(rows, ["user_id"], gap_minutes * MINUTE_US, F.lit(True), F.lit(True),
+                           include_probe_instant=False, out="_before")
+    starts = quiet.withColumn("_start", (F.col("_before") == 0).cast("long"))
     numbered = running_sum(starts, ["user_id"], "_t", "_start", "_session", bucket_us)
     return (numbered.groupBy("user_id", "_session")
             .agg(F.min("attempted_at").alias("session_start"),

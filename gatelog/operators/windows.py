@@ -101,37 +101,55 @@ def trailing_count(rows: DataFrame, keys: Sequence[str], width_us: int, is_event
             .drop("_home", "_ev", "_pr", "_bk"))
 
 
-def _probe_running(deltas: DataFrame, probes: DataFrame, keys: list[str],
-                   bucket_us: int) -> DataFrame:
-    probe_cols = [c for c in probes.columns if c not in keys and c != "_t"]
-    marked = probes.select(*keys, "_t", F.lit(0).alias("_d"), F.lit(True).alias("_probe"),
-                           F.struct(*probe_cols).alias("_p"))
-    empty = F.lit(None).cast(marked.schema["_p"].dataType)
-    both = deltas.select(*keys, "_t", "_d", F.lit(False).alias("_probe"),
-                         empty.alias("_p")).unionByName(marked)
-    run = running_sum(both, keys, "_t", "_d", "window_count", bucket_us)
-    return run.where("_probe").select(*keys, "_t", "_p.*", F.col("window_count").cast("long"))
-
-
 def trailing_distinct(events: DataFrame, probes: DataFrame, keys: Sequence[str],
                       member: str, width_us: int,
-                      bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+                      bucket_us: int | None = None) -> DataFrame:
     """Count distinct ``member`` values among events of the same key in [t - width, t].
 
-    An event of member m at s covers probe times [s, s + width]. Covers of
-    one member are cut where its next event starts, so they never overlap
-    and a running sum of their +1/-1 deltas counts members, not events.
-    The cut needs only the member's next event time, a per-(key, member)
-    lookup that is skew-safe through :func:`previous_time` on reversed time.
+    ``events`` carry ``keys``, ``member`` and ``_t``; ``probes`` carry ``keys``,
+    ``_t`` and any payload. Returns the probes with ``window_count``.
+
+    An event of member m at s covers probe times [s, s + width], cut short
+    where m's next event starts, so covers of one member never overlap and
+    a sum of their +1/-1 deltas counts members, not events. Both steps are
+    single windows over (key, time bucket) partitions: the next event only
+    matters within ``width``, so the first ``width`` of each bucket is
+    copied back into the previous bucket as look-ahead; a cover crossing a
+    bucket border is copied whole into the next bucket, so a running sum
+    from each bucket's start counts the covers holding a probe.
     """
     keys = list(keys)
+    bucket = max(bucket_us or DEFAULT_BUCKET_US, 8 * width_us)
     ev = events.select(*keys, member, "_t").distinct()
-    rev = ev.withColumn("_rt", -F.col("_t"))
-    nxt = previous_time(rev, [*keys, member], "_rt", "_nrt", bucket_us)
-    nxt = nxt.withColumn("_next", -F.col("_nrt"))
-    end = F.when(F.col("_next").isNull() | (F.col("_next") > F.col("_t") + width_us),
-                 F.col("_t") + width_us + 1).otherwise(F.col("_next"))
-    cut = nxt.select(*keys, "_t", end.alias("_end"))
-    deltas = cut.select(*keys, "_t", F.lit(1).alias("_d")).unionByName(
-        cut.select(*keys, F.col("_end").alias("_t"), F.lit(-1).alias("_d")))
-    return _probe_running(deltas, probes, keys, bucket_us)
+    home = F.floor(F.col("_t") / F.lit(bucket))
+    head = F.col("_t") < home * F.lit(bucket) + F.lit(width_us + 1)
+    ev = ev.withColumn("_home", home).withColumn(
+        "_bk", F.explode(F.when(head, F.array(F.col("_home"), F.col("_home") - 1))
+                         .otherwise(F.array(F.col("_home")))))
+    nxt = F.lead("_t").over(Window.partitionBy(*keys, member, "_bk").orderBy("_t"))
+    cut = F.when(nxt.isNull() | (nxt > F.col("_t") + width_us),
+                 F.col("_t") + width_us + 1).otherwise(nxt)
+    covers = ev.withColumn("_end", cut).where(F.col("_bk") == F.col("_home"))
+    # A cover is at most width + 1 long, so it crosses at most one bucket
+    # border; one that does is copied whole into the next bucket too.
+    crosses = F.col("_end") > (F.col("_home") + 1) * F.lit(bucket)
+    covers = covers.withColumn(
+        "_bk", F.explode(F.when(crosses, F.array(F.col("_home"), F.col("_home") + 1))
+                         .otherwise(F.array(F.col("_home")))))
+    deltas = (covers.select(*keys, "_bk", F.explode(F.array(
+        F.struct(F.col("_t").alias("_x"), F.lit(1).alias("_d")),
+        F.struct(F.col("_end").alias("_x"), F.lit(-1).alias("_d")))).alias("_e"))
+        .select(*keys, "_bk", "_e._x", "_e._d"))
+    payload = [c for c in probes.columns if c not in keys and c != "_t"]
+    marks = probes.select(*keys, F.floor(F.col("_t") / F.lit(bucket)).alias("_bk"),
+                          F.col("_t").alias("_x"), F.lit(0).alias("_d"),
+                          F.struct(*payload).alias("_p"))
+    empty = F.lit(None).cast(marks.schema["_p"].dataType)
+    both = deltas.withColumn("_p", empty).unionByName(marks)
+    # Every cover active in a bucket has both its deltas there, so a running
+    # sum from the bucket's start is the number of covers holding the probe.
+    w = Window.partitionBy(*keys, "_bk").orderBy("_x").rangeBetween(Window.unboundedPreceding, 0)
+    counted = both.withColumn("window_count", F.sum("_d").over(w))
+    return (counted.where(F.col("_p").isNotNull())
+            .select(*keys, F.col("_x").alias("_t"), "_p.*",
+                    F.col("window_count").cast("long")))

@@ -125,10 +125,13 @@ def day_of(ts: Column | str) -> Column:
 def write_log_store(df: DataFrame, path: str, mode: str = "append") -> None:
     """Write log rows to a store partitioned by day of ``attempted_at``.
 
-    No shuffle is added: each task sorts its own rows by day and writes one
-    file per day it holds, so a hot day is spread over many tasks.
+    Rows are range-partitioned and sorted on ``attempted_at`` first: each
+    task then covers one stretch of time and writes one or two day folders,
+    a busy day is split over several tasks by the sampled range bounds, and
+    every file's row groups carry tight time bounds for later pruning.
     """
-    out = df.withColumn(DAY, day_of("attempted_at"))
+    out = (df.repartitionByRange(F.col("attempted_at")).sortWithinPartitions("attempted_at")
+           .withColumn(DAY, day_of("attempted_at")))
     out.write.mode(mode).partitionBy(DAY).parquet(path)
 
 
