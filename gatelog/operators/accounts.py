@@ -126,7 +126,8 @@ def logs_with_email_at_time(logs: DataFrame, accounts: DataFrame,
 
     versions = email_versions(accounts, changes)
     t = F.col("attempted_at")
-    joined = (distinct_logs(logs).where(F.col("user_id").isNotNull())
+    joined = (distinct_logs(logs, "user_id", "attempted_at", "email")
+              .where(F.col("user_id").isNotNull())
               .select("log_id", "user_id", "attempted_at", F.col("email").alias("typed"))
               .join(versions.select("user_id", "version", F.col("email").alias("email_at_time"),
                                     "valid_from", "valid_to"), "user_id")

@@ -1,9 +1,11 @@
 """Login analytics over the login log.
 
-Every operator first drops exact replays (``distinct_logs``): a replayed
-delivery is the same row twice, so a plain ``distinct`` over the six columns
-removes it, shuffling on the whole row, which spreads even the hottest user
-evenly. Aggregates are written before joins so each shuffle carries one
+Operators whose answer changes with repeated rows first drop replays
+(``distinct_logs``): rows sharing a log_id are copies of one delivery, so a
+``distinct`` over log_id and only the columns the question needs removes
+them, shuffling on log_id-led keys that spread even the hottest user evenly.
+Distinct counts, minima and maxima are unchanged by copies and skip that
+step. Aggregates are written before joins so each shuffle carries one
 pre-aggregated row per key and map task.
 """
 
@@ -45,9 +47,15 @@ def succeeded() -> Column:
     return F.col("is_success") == F.lit(True)
 
 
-def distinct_logs(logs: DataFrame) -> DataFrame:
-    """Login log rows with exact replays removed."""
-    return logs.distinct()
+def distinct_logs(logs: DataFrame, *columns: str) -> DataFrame:
+    """Login log rows with replays removed, keeping log_id and ``columns``.
+
+    Without ``columns`` all six columns are kept. Projecting first keeps
+    the de-duplicating shuffle to the bytes the caller needs.
+    """
+    if not columns:
+        return logs.distinct()
+    return logs.select("log_id", *[c for c in columns if c != "log_id"]).distinct()
 
 
 def user_login_summary(accounts: DataFrame, logs: DataFrame) -> DataFrame:
@@ -56,7 +64,8 @@ def user_login_summary(accounts: DataFrame, logs: DataFrame) -> DataFrame:
     Logs are aggregated per user before the join, so the join sees one row
     per user. Accounts without log rows get zeros and nulls.
     """
-    per_user = (distinct_logs(logs).where(F.col("user_id").isNotNull())
+    per_user = (distinct_logs(logs, "user_id", "attempted_at", "is_success")
+                .where(F.col("user_id").isNotNull())
                 .groupBy("user_id")
                 .agg(F.count("*").alias("attempts"),
                      F.count_if(succeeded()).alias("successes"),
@@ -72,7 +81,8 @@ def user_login_summary(accounts: DataFrame, logs: DataFrame) -> DataFrame:
 
 def ip_login_summary(logs: DataFrame) -> DataFrame:
     """Per address key: attempts, failures, failure rate, users, first and last seen."""
-    return (distinct_logs(logs).withColumn("ip_address", address_key("ip_address"))
+    return (distinct_logs(logs, "ip_address", "is_success", "user_id", "attempted_at")
+            .withColumn("ip_address", address_key("ip_address"))
             .groupBy("ip_address")
             .agg(F.count("*").alias("attempts"), F.count_if(failed()).alias("failures"),
                  F.count_distinct("user_id").alias("distinct_users"),
@@ -101,7 +111,8 @@ def period_of(ts: str, grain: str) -> Column:
 
 def daily_counts(logs: DataFrame, grain: str = "day") -> DataFrame:
     """Attempts and failures per period (one row per period with rows)."""
-    return (distinct_logs(logs).groupBy(period_of("attempted_at", grain).alias("day"))
+    return (distinct_logs(logs, "attempted_at", "is_success")
+            .groupBy(period_of("attempted_at", grain).alias("day"))
             .agg(F.count("*").alias("attempts"), F.count_if(failed()).alias("failures")))
 
 
@@ -125,7 +136,8 @@ def recent_attempts(logs: DataFrame, k: int = 3) -> DataFrame:
     only k rows per user in each task before the shuffle.
     """
     w = Window.partitionBy("user_id").orderBy(F.desc("attempted_at"), F.desc("log_id"))
-    return (distinct_logs(logs).where(F.col("user_id").isNotNull())
+    return (distinct_logs(logs, "user_id", "attempted_at", "is_success", "ip_address")
+            .where(F.col("user_id").isNotNull())
             .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("user_id", F.col("rank").cast("int"), "log_id", "attempted_at",
                     "is_success", "ip_address"))
@@ -135,14 +147,15 @@ def email_drift(logs: DataFrame, accounts: DataFrame) -> DataFrame:
     """Attempts whose typed email differs from the account's once folded."""
     acc = accounts.where(F.col("email").isNotNull()).select(
         "user_id", F.col("email").alias("account_email"))
-    return (distinct_logs(logs).join(acc, "user_id")
+    return (distinct_logs(logs, "user_id", "email").join(acc, "user_id")
             .where(fold_email("email") != fold_email("account_email"))
             .select("log_id", "user_id", F.col("email").alias("logged_email"), "account_email")
             .distinct())
 
 
 def _failures(logs: DataFrame) -> DataFrame:
-    return (distinct_logs(logs).where(failed() & F.col("user_id").isNotNull())
+    return (distinct_logs(logs, "user_id", "attempted_at", "is_success", "ip_address")
+            .where(failed() & F.col("user_id").isNotNull())
             .withColumn("_t", micros("attempted_at")))
 
 
@@ -163,7 +176,8 @@ def failure_bursts(logs: DataFrame, threshold: int = 5, within_minutes: int = 15
 def brute_force_successes(logs: DataFrame, threshold: int = 5, within_minutes: int = 15,
                           bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
     """Successes preceded by ``threshold`` failures of the user in [t - within, t)."""
-    rows = (distinct_logs(logs).where(F.col("user_id").isNotNull() & F.col("is_success").isNotNull())
+    rows = (distinct_logs(logs, "user_id", "attempted_at", "is_success")
+            .where(F.col("user_id").isNotNull() & F.col("is_success").isNotNull())
             .select("user_id", micros("attempted_at").alias("_t"), "log_id", "attempted_at",
                     "is_success"))
     counted = trailing_count(rows, ["user_id"], within_minutes * MINUTE_US, failed(),
@@ -175,7 +189,7 @@ def brute_force_successes(logs: DataFrame, threshold: int = 5, within_minutes: i
 
 def daily_active_users(logs: DataFrame) -> DataFrame:
     """Per day: users with a success and users with any attempt."""
-    return (distinct_logs(logs).groupBy(day_of("attempted_at").alias("day"))
+    return (logs.groupBy(day_of("attempted_at").alias("day"))
             .agg(F.count_distinct(F.when(succeeded(), F.col("user_id"))).alias("active_users"),
                  F.count_distinct("user_id").alias("attempting_users")))
 
@@ -217,7 +231,7 @@ def rolling_active_users(logs: DataFrame, spans: tuple[int, ...] = (7, 28)) -> D
 def hourly_login_pattern(logs: DataFrame) -> DataFrame:
     """Attempts and failures for all 168 (weekday, hour) cells, Monday = 1."""
     spark = logs.sparkSession
-    counts = (distinct_logs(logs)
+    counts = (distinct_logs(logs, "attempted_at", "is_success")
               .groupBy((F.weekday("attempted_at") + 1).alias("weekday"),
                        F.hour("attempted_at").alias("hour"))
               .agg(F.count("*").alias("attempts"), F.count_if(failed()).alias("failures")))
@@ -261,7 +275,7 @@ def new_ip_successes(logs: DataFrame) -> DataFrame:
     Only the first row of each (user, address) pair by (attempted_at, log_id)
     can qualify, so this is one aggregate, with no window over the user.
     """
-    rows = (distinct_logs(logs).where(F.col("user_id").isNotNull())
+    rows = (logs.where(F.col("user_id").isNotNull())
             .withColumn("ip_address", address_key("ip_address")))
     first = (rows.groupBy("user_id", "ip_address")
              .agg(F.min(F.struct("attempted_at", "log_id", "is_success")).alias("f")))
@@ -272,7 +286,7 @@ def new_ip_successes(logs: DataFrame) -> DataFrame:
 
 def top_failing_ips(logs: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` address keys with most failures, ties broken by key."""
-    per_ip = (distinct_logs(logs).where(failed())
+    per_ip = (distinct_logs(logs, "ip_address", "is_success", "user_id").where(failed())
               .groupBy(address_key("ip_address").alias("ip_address"))
               .agg(F.count("*").alias("failures"), F.count_distinct("user_id").alias("users")))
     top = per_ip.orderBy(F.desc("failures"), F.asc("ip_address")).limit(k)
@@ -283,7 +297,7 @@ def top_failing_ips(logs: DataFrame, k: int = 10) -> DataFrame:
 
 def _per_user_outcomes(logs: DataFrame) -> DataFrame:
     outcome = (F.when(succeeded(), "success").when(failed(), "failure").otherwise("unknown"))
-    return (distinct_logs(logs).where(F.col("user_id").isNotNull())
+    return (distinct_logs(logs, "user_id", "is_success").where(F.col("user_id").isNotNull())
             .groupBy("user_id", outcome.alias("outcome")).agg(F.count("*").alias("n")))
 
 
@@ -304,7 +318,7 @@ def login_outcome_cube(logs: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def failure_rate_by_country(logs: DataFrame, accounts: DataFrame) -> DataFrame:
     """Failure rate per account country (null is its own country)."""
-    per_user = (distinct_logs(logs).where(F.col("user_id").isNotNull())
+    per_user = (distinct_logs(logs, "user_id", "is_success").where(F.col("user_id").isNotNull())
                 .groupBy("user_id")
                 .agg(F.count("*").alias("a"), F.count_if(failed()).alias("f")))
     return (per_user.join(accounts.select("user_id", "country"), "user_id")
@@ -326,7 +340,8 @@ def login_sessions(logs: DataFrame, gap_minutes: int = 30,
     same instant share their start flag, and a running count includes ties,
     so they share a session.
     """
-    rows = (distinct_logs(logs).where(F.col("user_id").isNotNull())
+    rows = (distinct_logs(logs, "user_id", "attempted_at", "is_success")
+            .where(F.col("user_id").isNotNull())
             .withColumn("_t", micros("attempted_at")))
     # An instant starts a session when no row of the user lies in [t - gap, t).
     quiet = trailing_count(rows, ["user_id"], gap_minutes * MINUTE_US, F.lit(True), F.lit(True),
@@ -343,7 +358,8 @@ def login_sessions(logs: DataFrame, gap_minutes: int = 30,
 
 def login_intervals(logs: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
     """Mean and longest gap in hours between successive successes per user."""
-    wins = (distinct_logs(logs).where(succeeded() & F.col("user_id").isNotNull())
+    wins = (distinct_logs(logs, "user_id", "attempted_at", "is_success")
+            .where(succeeded() & F.col("user_id").isNotNull())
             .select("user_id", "attempted_at", "log_id").withColumn("_t", micros("attempted_at")))
     stats = (wins.groupBy("user_id")
              .agg(F.count("*").alias("successes"), F.min("attempted_at").alias("_lo"),
@@ -369,8 +385,7 @@ def late_log_rows(logs: DataFrame, slack_minutes: int = 5, block: int = 1_000_00
     inside each block plus the max of all earlier blocks, so no task sees
     more than one block.
     """
-    rows = distinct_logs(logs).select("log_id", "attempted_at").where(
-        F.col("log_id").isNotNull())
+    rows = distinct_logs(logs, "attempted_at").where(F.col("log_id").isNotNull())
     staged = rows.withColumn("_blk", F.floor(F.col("log_id") / block))
     tops = staged.groupBy("_blk").agg(F.max("attempted_at").alias("_bmax"))
     before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
@@ -443,7 +458,8 @@ def signup_cohort_retention(accounts: DataFrame, logs: DataFrame) -> DataFrame:
 def unverified_successes(logs: DataFrame, accounts: DataFrame) -> DataFrame:
     """Successes by accounts whose stored is_verified is not true."""
     unverified = accounts.where(~F.coalesce(F.col("is_verified"), F.lit(False))).select("user_id")
-    return (distinct_logs(logs).where(succeeded()).join(unverified, "user_id", "left_semi")
+    return (distinct_logs(logs, "user_id", "attempted_at", "is_success").where(succeeded())
+            .join(unverified, "user_id", "left_semi")
             .select("log_id", "user_id", "attempted_at").distinct())
 
 
@@ -456,7 +472,8 @@ def blocked_account_successes(logs: DataFrame, accounts: DataFrame) -> DataFrame
         .when(F.col("valid_to").isNotNull() & (F.col("valid_to") <= t), "expired")
         .when(~F.coalesce(F.col("is_active"), F.lit(False)), "inactive")
         .when(F.col("created_at").isNotNull() & (F.col("created_at") > t), "before_created"))
-    return (distinct_logs(logs).where(succeeded()).join(acc, "user_id")
+    return (distinct_logs(logs, "user_id", "attempted_at", "is_success").where(succeeded())
+            .join(acc, "user_id")
             .select("log_id", "user_id", "attempted_at", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
