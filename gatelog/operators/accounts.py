@@ -135,3 +135,27 @@ def logs_with_email_at_time(logs: DataFrame, accounts: DataFrame,
                      & (F.col("valid_to").isNull() | (F.col("valid_to") > t))))
     matches = F.lower(strip_ws("typed")) == F.lower(strip_ws("email_at_time"))
     return joined.select("log_id", "user_id", "email_at_time", matches.alias("matches"))
+
+
+def verification_funnel(accounts: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per creation month: accounts, verified, with a successful login, and both.
+
+    Shows where new users drop out between sign-up, verification and first
+    use. Successful users are reduced to distinct ids (partially
+    aggregated) before they meet the account table.
+    """
+    from gatelog.operators.logins import succeeded
+    from gatelog.sources.tables import day_of
+
+    users = (logs.where(succeeded() & F.col("user_id").isNotNull()).select("user_id").distinct()
+             .withColumn("_used", F.lit(True)))
+    a = (accounts.where(F.col("created_at").isNotNull())
+         .select("user_id", F.trunc(day_of("created_at"), "month").alias("cohort_month"),
+                 is_true("is_verified").alias("_ver"))
+         .join(users, "user_id", "left")
+         .withColumn("_used", F.coalesce("_used", F.lit(False))))
+    return (a.groupBy("cohort_month")
+            .agg(F.count("*").alias("accounts"), F.count_if("_ver").alias("verified"),
+                 F.count_if("_used").alias("logged_in"),
+                 F.count_if(F.col("_ver") & F.col("_used")).alias("verified_logged_in"))
+            .withColumn("logged_in_share", F.col("logged_in") / F.col("accounts")))

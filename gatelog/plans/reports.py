@@ -290,3 +290,13 @@ def login_failure_model(spark: SparkSession, folder: str,
 
 def ip_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return ml.ip_behaviour_clusters(_logs(spark, folder))
+
+
+def verification_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per creation month: accounts, verified, logged in, and both."""
+    return acc.verification_funnel(_accounts(spark, folder), _logs(spark, folder))
+
+
+def hourly_login_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts and failures per hour with running totals."""
+    return lg.login_trend(_logs(spark, folder), grain="hour").withColumnRenamed("day", "hour")

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -267,7 +268,7 @@ def run_enrich_login_logs(spark: SparkSession, source: str, accounts_path: str,
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     try:
         return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-    except Exception:  # the folder does not exist before the first batch
+    except AnalysisException:  # no batch has written there yet
         return None
 
 
