@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import ipaddress
 import re
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,10 @@ _IPV4 = re.compile(rf"^{_PART}\.{_PART}\.{_PART}\.{_PART}$")
 _WHITESPACE = " \t\n\r\f\v"
 MAX_TEXT = 45
 
+# Ship this module's functions to Python workers by value, so workers need
+# no copy of the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CANONICAL = T.StructType([T.StructField("canonical", T.StringType()),
                           T.StructField("version", T.IntegerType())])
 

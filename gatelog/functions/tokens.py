@@ -8,14 +8,21 @@ callers must checkpoint its output before using it twice.
 
 from __future__ import annotations
 
+import sys
 import uuid
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Ship this module's functions to Python workers by value, so workers need
+# no copy of the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(T.StringType())
 def _random_guids(keys: pd.Series) -> pd.Series:
     return pd.Series([str(uuid.uuid4()) for _ in range(len(keys))], index=keys.index)

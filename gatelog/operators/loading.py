@@ -19,7 +19,6 @@ from gatelog.functions.columns import (
     sha256_hex,
     strip_ws,
 )
-from gatelog.operators.accounts import usable_at
 from gatelog.operators.identity import last_id, number_rows
 from gatelog.schema import ACCOUNT_SPEC, LOGIN_LOG_SPEC, TableSpec
 from gatelog.sources.tables import with_file_order

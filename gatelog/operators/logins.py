@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from gatelog.functions.columns import (
     address_key,
-    count_true,
     fold_email,
     hours_between,
     micros,

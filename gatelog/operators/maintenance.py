@@ -19,7 +19,6 @@ from gatelog.functions.columns import (
     fold_email,
     is_true,
     ntz,
-    strip_ws,
 )
 from gatelog.functions.tokens import secure_token
 from gatelog.operators.logins import failure_bursts

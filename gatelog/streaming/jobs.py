@@ -10,10 +10,12 @@ resumes where it stopped: sinks are Spark's exactly-once file sink, or
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,11 @@ from gatelog.streaming.common import (
     without_marker,
 )
 
+
+# Ship this module's functions to Python workers by value, so workers need
+# no copy of the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LOG_COLUMNS = LOGIN_LOGS.fieldNames()
 MINUTE_US = 60_000_000
 
