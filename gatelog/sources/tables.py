@@ -48,9 +48,22 @@ def read_accounts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return read_table(spark, path, ACCOUNTS, fmt)
 
 
-def read_login_logs(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Typed scan of a flat login log, every stored row kept, replays included."""
-    return read_table(spark, path, LOGIN_LOGS, fmt)
+def read_login_logs(spark: SparkSession, path: str, fmt: str = "parquet",
+                    first_day: dt.date | None = None,
+                    last_day: dt.date | None = None) -> DataFrame:
+    """Typed scan of a flat login log, every stored row kept, replays included.
+
+    A day range becomes a filter on ``attempted_at`` that the Parquet
+    reader uses to skip row groups outside it; for a store partitioned by
+    day use :func:`read_log_store`, which skips whole folders.
+    """
+    df = read_table(spark, path, LOGIN_LOGS, fmt)
+    if first_day is not None:
+        df = df.where(F.col("attempted_at") >= F.lit(first_day).cast("timestamp_ntz"))
+    if last_day is not None:
+        df = df.where(F.col("attempted_at")
+                      < F.lit(last_day + dt.timedelta(days=1)).cast("timestamp_ntz"))
+    return df
 
 
 def read_log_store(spark: SparkSession, path: str, first_day: dt.date | None = None,
