@@ -66,10 +66,16 @@ def _windowed(spark: SparkSession, source: str, output: str, checkpoint: str, bu
                       .option("checkpointLocation", f"{checkpoint}/query")).start())
         run_to_end(q)
 
-    once()
-    if end_of_input:
+    if end_of_input and max_files_per_trigger is None:
+        # Everything left and the marker arrive in one micro-batch, which is
+        # judged under the old watermark; the next, empty batch closes all.
         mark_end_of_input(spark, checkpoint)
         once()
+    else:
+        once()
+        if end_of_input:
+            mark_end_of_input(spark, checkpoint)
+            once()
     return spark.read.parquet(output)
 
 
