@@ -50,8 +50,9 @@ def ip_user_components(logs: DataFrame, crowd: int = 50) -> DataFrame:
 
     Min-label propagation on the bipartite user-address graph: addresses
     take the smallest label of their users, users the smallest label of
-    their addresses, until no label changes. User pairs are never built.
-    Each round's labels are checkpointed to keep the plan short.
+    their addresses and then the label of that label (pointer jumping),
+    until no label changes. User pairs are never built. Each round's labels
+    are checkpointed to keep the plan short.
     """
     m = success_memberships(logs, crowd).checkpoint(eager=True)
     nodes = (logs.where(succeeded() & F.col("user_id").isNotNull())
@@ -60,9 +61,16 @@ def ip_user_components(logs: DataFrame, crowd: int = 50) -> DataFrame:
     while True:
         ip_label = m.join(labels, "user_id").groupBy("ip").agg(F.min("label").alias("l"))
         offered = m.join(ip_label, "ip").groupBy("user_id").agg(F.min("l").alias("l"))
-        nxt = (labels.join(offered, "user_id", "left")
+        hop = (labels.join(offered, "user_id", "left")
                .select("user_id", F.least("label", F.coalesce("l", "label")).alias("label"),
-                       (F.col("l") < F.col("label")).alias("_moved"))
+                       F.col("label").alias("_old")))
+        # Pointer jumping: also take the label of one's label, which halves
+        # the remaining distance each round.
+        parents = hop.select(F.col("user_id").alias("label"), F.col("label").alias("_pl"))
+        nxt = (hop.join(parents, "label", "left")
+               .select("user_id", F.least("label", F.coalesce("_pl", "label")).alias("label"),
+                       "_old")
+               .withColumn("_moved", F.col("label") < F.col("_old")).drop("_old")
                .checkpoint(eager=True))
         if nxt.where("_moved").isEmpty():
             break
