@@ -43,6 +43,8 @@ from gatelog.streaming.common import (
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LOG_COLUMNS = LOGIN_LOGS.fieldNames()
+# Consecutive log_ids per partition of a load's key table.
+ID_BLOCK = 1_000_000
 MINUTE_US = 60_000_000
 
 
@@ -262,22 +264,6 @@ def current_user_login_summary(spark: SparkSession, output: str) -> DataFrame:
     return latest.select("user_id", *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
-def run_enrich_login_logs(spark: SparkSession, source: str, accounts_path: str, output: str,
-                          checkpoint: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Log rows joined as they arrive to the static account table, each once."""
-    accounts = src.read_accounts(spark, accounts_path).select(
-        "user_id", F.col("email").alias("account_email"), "role", "country")
-    s = log_stream(spark, source, None, max_files_per_trigger).dropDuplicates(["log_id"])
-    out = s.join(accounts, "user_id", "left").select(
-        "log_id", "user_id", "attempted_at", "is_success", "ip_address",
-        F.col("email").alias("logged_email"), "account_email", "role", "country")
-    q = _trigger(out.writeStream.format("parquet").option("path", output)
-                 .option("checkpointLocation", f"{checkpoint}/query")).start()
-    run_to_end(q)
-    return spark.read.parquet(output)
-
-
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     try:
         return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
@@ -285,29 +271,40 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
         return None
 
 
+def _new_first_copies(spark: SparkSession, batch: DataFrame, batch_id: int,
+                      store: str) -> DataFrame:
+    """Rows of a micro-batch whose log_id was not written by an earlier batch.
+
+    Within the batch the first copy in file order wins (a per-log_id
+    minimum over file position). A replay repeats its attempted_at, so
+    earlier output is searched only in the day partitions this batch
+    touches. Adds ``day``.
+    """
+    first = (batch.groupBy("log_id")
+             .agg(F.min(F.struct("_file", "_row", *LOG_COLUMNS[1:])).alias("_f"))
+             .select("log_id", *[F.col(f"_f.{c}").alias(c) for c in LOG_COLUMNS[1:]])
+             .withColumn("day", src.day_of("attempted_at")))
+    seen = _earlier(spark, store, batch_id)
+    if seen is None:
+        return first
+    days = first.select("day").distinct()
+    seen = seen.join(F.broadcast(days), "day", "left_semi").select("log_id", "day")
+    return first.join(seen, ["log_id", "day"], "left_anti")
+
+
 def run_dedupe_login_logs(spark: SparkSession, source: str, output: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Pass each log_id through once, the first copy in file order.
 
-    Within a micro-batch the first copy is a per-log_id minimum over file
-    position; against earlier batches a replay is found in the output's
-    partitions of the same day only (a replay repeats its attempted_at), so
-    no state grows with the stream.
+    Replays are found in earlier output of the same day, so no state grows
+    with the stream; each batch writes under its own ``batch_id``.
     """
     store = f"{output.rstrip('/')}/store"
     write = batch_writer(store, ("day",))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first = (batch.groupBy("log_id")
-                 .agg(F.min(F.struct("_file", "_row", *LOG_COLUMNS[1:])).alias("_f"))
-                 .select("log_id", *[F.col(f"_f.{c}").alias(c) for c in LOG_COLUMNS[1:]])
-                 .withColumn("day", src.day_of("attempted_at")))
-        seen = _earlier(spark, store, batch_id)
-        if seen is not None:
-            days = first.select("day").distinct()
-            seen = seen.join(F.broadcast(days), "day", "left_semi").select("log_id", "day")
-            first = first.join(seen, ["log_id", "day"], "left_anti")
-        write(first.withColumn("batch_id", F.lit(batch_id)))
+        fresh = _new_first_copies(spark, batch, batch_id, store)
+        write(fresh.withColumn("batch_id", F.lit(batch_id)))
 
     s = log_stream(spark, source, None, max_files_per_trigger)
     q = _trigger(s.writeStream.option("checkpointLocation", f"{checkpoint}/query")
@@ -316,28 +313,65 @@ def run_dedupe_login_logs(spark: SparkSession, source: str, output: str, checkpo
     return spark.read.parquet(store).select(*LOG_COLUMNS)
 
 
+def run_enrich_login_logs(spark: SparkSession, source: str, accounts_path: str, output: str,
+                          checkpoint: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Log rows joined as they arrive to the static account table, each once.
+
+    Replays are dropped as in :func:`run_dedupe_login_logs`, against this
+    job's own output, so no state grows with the stream. The account side
+    is read once per micro-batch; adaptive execution broadcasts it only
+    when its measured size allows.
+    """
+    store = f"{output.rstrip('/')}/store"
+    write = batch_writer(store, ("day",))
+    accounts = src.read_accounts(spark, accounts_path).select(
+        "user_id", F.col("email").alias("account_email"), "role", "country")
+    cols = ["log_id", "user_id", "attempted_at", "is_success", "ip_address", "logged_email",
+            "account_email", "role", "country"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = _new_first_copies(spark, batch, batch_id, store)
+        enriched = (fresh.withColumnRenamed("email", "logged_email")
+                    .join(accounts, "user_id", "left").select(*cols, "day"))
+        write(enriched.withColumn("batch_id", F.lit(batch_id)))
+
+    s = log_stream(spark, source, None, max_files_per_trigger)
+    q = _trigger(s.writeStream.option("checkpointLocation", f"{checkpoint}/query")
+                 .foreachBatch(handle)).start()
+    run_to_end(q)
+    return spark.read.parquet(store).select(*cols)
+
+
 def run_load_login_logs(spark: SparkSession, source: str, accounts_path: str, output: str,
                         checkpoint: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The declared-rule log load, one micro-batch at a time.
 
-    Each batch is judged against the accounts and everything stored or
+    Each batch is judged against the accounts and every row stored or
     quarantined by earlier batches; accepted rows go to ``store`` by day,
     rejected ones to ``quarantine``, verdicts to ``verdicts``, all under the
     batch's own ``batch_id`` partition so a replay rewrites the same rows.
+
+    Earlier rows are looked up in the job's ``keys`` table, partitioned by
+    blocks of consecutive log_ids. Ids are given in arrival order, so a
+    batch touches few blocks and only those are read.
     """
     out = output.rstrip("/")
-    paths = {k: f"{out}/{k}" for k in ("store", "quarantine", "verdicts")}
+    paths = {k: f"{out}/{k}" for k in ("store", "quarantine", "verdicts", "keys")}
     accounts = src.read_accounts(spark, accounts_path)
+    block = F.floor(F.col("log_id") / F.lit(ID_BLOCK)).alias("id_block")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parts = [p.select(*LOG_COLUMNS) for p in
-                 (_earlier(spark, paths["store"], batch_id),
-                  _earlier(spark, paths["quarantine"], batch_id)) if p is not None]
-        stored = parts[0].unionByName(parts[1]) if len(parts) == 2 else (
-            parts[0] if parts else None)
+        earlier = _earlier(spark, paths["keys"], batch_id)
+        stored = None
+        if earlier is not None:
+            blocks = batch.select(block).distinct()
+            stored = earlier.join(blocks, "id_block", "left_semi").select(*LOG_COLUMNS)
         judged = ld.judge_log_batch(batch, accounts, stored, ordered=True).withColumn(
             "batch_id", F.lit(batch_id)).checkpoint(eager=True)
+        batch_writer(paths["keys"], ("id_block",))(
+            judged.select(*LOG_COLUMNS, block, "batch_id"))
         batch_writer(paths["store"], ("day",))(
             judged.where(F.col("outcome") == "accepted")
             .select(*LOG_COLUMNS, src.day_of("attempted_at").alias("day"), "batch_id"))

@@ -163,3 +163,34 @@ def test_stream_record_login_attempts(spark, scratch):
     batch = jobs.record_login_attempts(spark, data_dir(FOLDER))
     assert_same(spark_rows(got.select(*batch.columns)), spark_rows(batch), batch.columns)
     assert "secret" not in spark.read.parquet(f"{scratch}/out/set_aside").columns
+
+
+def test_stream_load_odd_rows_across_batches(spark, scratch):
+    import datetime as dt
+
+    from gatelog.schema import ACCOUNTS, LOGIN_LOGS
+
+    t = dt.datetime(2026, 3, 1, 12)
+    accounts = spark.createDataFrame([(1,) + (None,) * 19], ACCOUNTS)
+    accounts.write.parquet(f"{scratch}/accounts")
+    first = [(1, 1, "10.0.0.1", "a@x", t, True), (2, 9, "10.0.0.2", "b@x", t, False),
+             (3, 1, "f" * 46, "c@x", t, None)]
+    second = [(1, 1, "10.0.0.1", "a@x", t, True),            # exact replay: dropped
+              (1, 1, "10.0.0.9", "a@x", t, False),           # same id, other values
+              (4, 1, " 10.0.0.4 ", "A@X ", t, True)]
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, LOGIN_LOGS).coalesce(1).write.parquet(f"{scratch}/stage{i}")
+        name = [f for f in os.listdir(f"{scratch}/stage{i}") if f.endswith(".parquet")][0]
+        os.makedirs(f"{scratch}/inbox", exist_ok=True)
+        dst = f"{scratch}/inbox/part-{i:04d}.parquet"
+        shutil.copyfile(f"{scratch}/stage{i}/{name}", dst)
+        os.utime(dst, (1_700_000_000 + i, 1_700_000_000 + i))
+    got = sj.run_load_login_logs(spark, f"{scratch}/inbox", f"{scratch}/accounts",
+                                 f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
+    verdicts = {r.log_id: (r.outcome, list(r.rules)) for r in got.collect()}
+    assert verdicts == {1: ("accepted", []), 2: ("rejected", ["foreign_key"]),
+                        3: ("rejected", ["length", "not_null"]), 4: ("accepted", [])}
+    quarantine = spark.read.parquet(f"{scratch}/out/quarantine")
+    pk = [r for r in quarantine.collect() if "primary_key" in r.rules]
+    assert [(r.log_id, r.ip_address) for r in pk] == [(1, "10.0.0.9")]
+    assert spark.read.parquet(f"{scratch}/out/store").count() == 2
