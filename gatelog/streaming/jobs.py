@@ -394,20 +394,33 @@ def run_record_login_attempts(spark: SparkSession, source: str, accounts_path: s
     A seq already judged by an earlier batch is skipped; logged rows are
     numbered after the largest log_id written so far, which equals the
     batch numbering when seqs arrive in increasing order.
+
+    Judged seqs are kept in the job's ``seqs`` table, partitioned by blocks
+    of consecutive seqs, so a batch reads only the blocks it touches; the
+    largest log_id so far is one row per batch in ``progress``.
     """
     out = output.rstrip("/")
-    paths = {k: f"{out}/{k}" for k in ("store", "set_aside", "verdicts")}
+    paths = {k: f"{out}/{k}" for k in ("store", "set_aside", "verdicts", "seqs", "progress")}
     accounts = src.read_accounts(spark, accounts_path)
+    block = F.floor(F.col("seq") / F.lit(ID_BLOCK)).alias("seq_block")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.drop("_file", "_row")
-        seen = _earlier(spark, paths["verdicts"], batch_id)
+        seen = _earlier(spark, paths["seqs"], batch_id)
         start = 0
         if seen is not None:
-            batch = batch.join(seen.select("seq"), "seq", "left_anti")
-            start = seen.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
+            blocks = batch.select(block).distinct()
+            batch = batch.join(seen.join(blocks, "seq_block", "left_semi").select("seq"),
+                               "seq", "left_anti")
+            start = _earlier(spark, paths["progress"], batch_id).agg(
+                F.coalesce(F.max("last_log_id"), F.lit(0))).first()[0]
         verdicts = ld.judge_attempts(batch, accounts, int(start)).withColumn(
             "batch_id", F.lit(batch_id))
+        batch_writer(paths["seqs"], ("seq_block",))(
+            verdicts.select("seq", block, "batch_id").distinct())
+        batch_writer(paths["progress"])(verdicts.agg(
+            F.coalesce(F.max("log_id"), F.lit(start)).cast("long").alias("last_log_id"))
+            .withColumn("batch_id", F.lit(batch_id)))
         batch_writer(paths["store"], ("day",))(
             verdicts.where(F.col("outcome") == "logged")
             .select(*LOG_COLUMNS, src.day_of("attempted_at").alias("day"), "batch_id"))
