@@ -10,9 +10,9 @@ no partition holds more than one bucket of one key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -65,36 +65,59 @@ def previous_time(df: DataFrame, keys: Sequence[str], order: str, out: str,
             .drop("_b", "_in", "_carry"))
 
 
-def trailing_count(rows: DataFrame, keys: Sequence[str], width_us: int, is_event: Column,
-                   is_probe: Column, include_probe_instant: bool = True,
-                   bucket_us: int | None = None, out: str = "window_count") -> DataFrame:
-    """For each probe row, count event rows of the same key in a trailing window.
+def trailing_window(rows: DataFrame, keys: Sequence[str], width_us: int,
+                    aggregates: dict[str, Callable[[WindowSpec], Column]],
+                    is_event: Column | None = None, is_probe: Column | None = None,
+                    include_probe_instant: bool = True,
+                    bucket_us: int | None = None) -> DataFrame:
+    """Aggregate, for each probe row, the event rows of its key in a trailing window.
 
     ``rows`` carries ``keys`` and ``_t`` (microseconds); ``is_event`` and
-    ``is_probe`` mark which rows count and which get a count (a row may be
-    both). The window is [t - width, t], or [t - width, t) without
-    ``include_probe_instant``. Returns the probe rows with ``out``.
-
-    Rows are split into (key, time bucket) partitions at least as wide as
-    the window; an event in the last ``width`` of its bucket is also copied
-    into the next bucket, so every probe finds all its events in its own
-    bucket and one range-frame window counts them, with no other shuffle.
+    ``is_probe`` mark which rows are aggregated and which get results (all
+    rows by default; a row may be both), exposed to the aggregates as the
+    boolean columns ``_ev`` and ``_pr``. Each aggregate is built from the
+    window spec, e.g. ``lambda w: F.count(F.when("_ev", 1)).over(w)``. The
+    window is [t - width, t], or [t - width, t) without
+    ``include_probe_instant``. Returns the probe rows with the aggregates.
+
+    Rows are split into (key, time bucket) partitions at least four window
+    widths wide; an event in the last ``width`` of its bucket is also
+    copied into the next bucket, so every probe finds all its events in its
+    own bucket and one range-frame window computes the aggregates, with no
+    other shuffle and no task holding more than one bucket of a key.
     """
     keys = list(keys)
+    ev = F.lit(True) if is_event is None else is_event
+    pr = F.lit(True) if is_probe is None else is_probe
     bucket = max(bucket_us or DEFAULT_BUCKET_US, 4 * width_us)
     home = F.floor(F.col("_t") / F.lit(bucket))
-    tail = is_event & (F.col("_t") >= (home + 1) * F.lit(bucket) - F.lit(width_us))
-    staged = rows.select("*", home.alias("_home"), is_event.alias("_ev"), is_probe.alias("_pr"))
+    staged = rows.select("*", home.alias("_home"), ev.alias("_ev"), pr.alias("_pr"))
+    tail = F.col("_ev") & (F.col("_t") >= (F.col("_home") + 1) * F.lit(bucket) - F.lit(width_us))
     staged = staged.withColumn(
         "_bk", F.explode(F.when(tail, F.array(F.col("_home"), F.col("_home") + 1))
                          .otherwise(F.array(F.col("_home")))))
     last = 0 if include_probe_instant else -1
     w = Window.partitionBy(*keys, "_bk").orderBy("_t").rangeBetween(-width_us, last)
-    counted = staged.withColumn(out, F.count(F.when(F.col("_ev"), F.lit(1))).over(w))
-    return (counted.where(F.col("_pr") & (F.col("_bk") == F.col("_home")))
+    done = staged.select("*", *[make(w).alias(name) for name, make in aggregates.items()])
+    return (done.where(F.col("_pr") & (F.col("_bk") == F.col("_home")))
             .drop("_home", "_ev", "_pr", "_bk"))
 
 
+def trailing_count(rows: DataFrame, keys: Sequence[str], width_us: int, is_event: Column,
+                   is_probe: Column, include_probe_instant: bool = True,
+                   bucket_us: int | None = None, out: str = "window_count") -> DataFrame:
+    """For each probe row, count event rows of the same key in a trailing window.
+
+    See :func:`trailing_window` for the layout; returns the probe rows with
+    ``out``.
+    """
+    def count(w: WindowSpec) -> Column:
+        return F.count(F.when(F.col("_ev"), F.lit(1))).over(w)
+
+    return trailing_window(rows, keys, width_us, {out: count}, is_event, is_probe,
+                           include_probe_instant, bucket_us)
+
+
 def trailing_distinct(events: DataFrame, probes: DataFrame, keys: Sequence[str],
                       member: str, width_us: int,
                       bucket_us: int | None = None) -> DataFrame:
