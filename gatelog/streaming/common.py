@@ -86,9 +86,15 @@ def batch_writer(path: str, partition_by: tuple[str, ...] = ()):
     """Parquet writer that replaces only the partitions of the rows it writes.
 
     Every micro-batch writes under its own ``batch_id`` partition, so a
-    replayed batch overwrites exactly what its earlier attempt wrote.
+    replayed batch overwrites exactly what its earlier attempt wrote. Rows
+    of a day-partitioned output are first range-clustered on
+    ``attempted_at``, so each task writes one stretch of time to few day
+    folders.
     """
     def write(df: DataFrame) -> None:
+        if "day" in partition_by:
+            df = (df.repartitionByRange(F.col("attempted_at"))
+                  .sortWithinPartitions("attempted_at"))
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by, "batch_id").parquet(path))
 
