@@ -6,9 +6,9 @@ filter is hit; cells hit twice or more make up the filter that the second
 pass reads. A row with a cell outside it has no copy and passes straight
 through. Only the others are shuffled by their text's digest.
 
-The filter has 16 to 32 cells a row, as bitmaps of 4 KB, and never more than
-``MAX_CELLS`` (128 MB), so it can be broadcast. Beyond that many rows it lets
-more single rows into the shuffle; results stay the same.
+The filter has 16 to 32 cells a row and never more than 128 MB, so it can be
+broadcast. For more rows than that suits, it lets more single rows into the
+shuffle; results stay the same.
 """
 
 from __future__ import annotations
@@ -16,11 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatelog.llm.linking import cell_bitmaps, filter_cells, join_spread, with_cell_test
+
 WHITE_CHARACTERS = (" ", "\t", "\n", "\x0b", "\f", "\r")
-BLOCK = 32768
-MAX_CELLS = 1 << 30
-#: Parts that the rows of one digest are dealt into before they are joined.
-SALTS = 32
 
 
 def without_white_space(text: Column) -> Column:
@@ -42,23 +40,13 @@ def _cell(seed: int, cells: int) -> Column:
 
 def possibly_repeated(digests: DataFrame) -> DataFrame:
     """Add boolean ``repeated``: false only where no other row has the same digest."""
-    rows = digests.count()
-    cells = min(MAX_CELLS, max(BLOCK, 1 << (16 * rows).bit_length()))
-    hits = (digests.select(F.explode(F.array(_cell(1, cells), _cell(2, cells))).alias("cell"))
+    cells = filter_cells(digests.count())
+    first, second = (F.pmod(F.xxhash64(F.lit(seed), F.col("text_sha256")), F.lit(cells)) for seed in (1, 2))
+    hits = (digests.select(F.explode(F.array(first, second)).alias("cell"))
             .groupBy("cell").agg(F.count("*").alias("n")).where("n > 1"))
-    bitmaps = F.broadcast(
-        hits.groupBy(F.floor(F.col("cell") / BLOCK).alias("block"))
-        .agg(F.bitmap_construct_agg(F.pmod("cell", F.lit(BLOCK))).alias("bits")))
-    out = digests
-    for seed in (1, 2):
-        # The filter's byte that holds the cell's bit, as a number.
-        place = F.pmod(_cell(seed, cells), F.lit(BLOCK))
-        byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10)
-        bit = F.getbit(byte.cast("int"), F.pmod(place, F.lit(8)).cast("int")) == 1
-        out = (out.withColumn("block", F.floor(_cell(seed, cells) / BLOCK))
-               .join(bitmaps, "block", "left")
-               .withColumn(f"_hit{seed}", F.coalesce(bit, F.lit(False))).drop("block", "bits"))
-    return out.withColumn("repeated", F.col("_hit1") & F.col("_hit2")).drop("_hit1", "_hit2")
+    bitmaps = cell_bitmaps(hits)
+    tested = with_cell_test(with_cell_test(digests, first, bitmaps, "_first"), second, bitmaps, "_second")
+    return tested.withColumn("repeated", F.col("_first") & F.col("_second")).drop("_first", "_second")
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -76,15 +64,13 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     single = judged.where(~F.col("repeated")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "text_sha256")
-    maybe = judged.where("repeated").withColumn(
-        "salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+    maybe = judged.where("repeated")
     groups = (maybe.groupBy("text_sha256").agg(
         F.count("*").alias("group_size"),
         F.min(F.struct((-F.col("n_chars")).alias("n"), F.col("doc_id").isNull().alias("z"),
                        F.col("doc_id").alias("keep_id"))).alias("best"))
-        .select("text_sha256", "group_size", "best.keep_id",
-                F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
-    shared = maybe.join(groups, ["text_sha256", "salt"]).select(
+        .select("text_sha256", "group_size", "best.keep_id"))
+    shared = join_spread(maybe, groups, ["text_sha256"], F.col("doc_id")).select(
         "doc_id", "keep_id", "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
     return single.unionByName(shared)

@@ -169,11 +169,12 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_
     counted = links.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n"))
     named = (points.select(*same, "first", "copies").join(counted, "first", "left")
              .join(components(links).withColumnRenamed("id", "first"), "first", "left")
+             .where("copies > 1 or n is not null")
              .select(*same, (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"),
                      F.coalesce("component_id", "first").alias("component_id")))
-    alone = found.where(~usable).select("id", F.lit(0).cast("long").alias("n_links"),
-                                        F.col("id").alias("component_id"))
-    out = join_spread(found.where(usable).select("id", *same), named, same, F.col("id"))
-    return (out.select("id", "n_links", "component_id").unionByName(alone)
-            .select(F.col("id").alias("vec_id"), "n_links", "component_id",
-                    F.col("id").eqNullSafe(F.col("component_id")).alias("kept")))
+    # What can't be compared has no key; it and points that stand alone link nothing.
+    keyed = found.select("id", *[F.when(usable, F.col(c)).alias(c) for c in same])
+    component = F.coalesce("component_id", "id")
+    return join_spread(keyed, named, same, F.col("id"), "left").select(
+        F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))

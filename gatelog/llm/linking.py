@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 #: Parts that the rows of one key are dealt into before a join.
 SALTS = 32
+#: Cells in one bitmap of a Bloom filter, and in all of them.
+BITMAP = 32768
+MAX_CELLS = 1 << 30
 
 
 def join_spread(rows: DataFrame, groups: DataFrame, on: Sequence[str], spread_by: Column,
@@ -24,6 +27,42 @@ def join_spread(rows: DataFrame, groups: DataFrame, on: Sequence[str], spread_by
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def filter_cells(rows: int) -> int:
+    """Cells of a Bloom filter for this many rows: 16 to 32 each, at most ``MAX_CELLS``."""
+    return min(MAX_CELLS, max(BITMAP, 1 << (16 * rows).bit_length()))
+
+
+def cell_bitmaps(cells: DataFrame) -> DataFrame:
+    """The filter whose set cells are in column ``cell``, as broadcast bitmaps of 4 KB.
+
+    There are at most ``MAX_CELLS / BITMAP`` of them, 128 MB.
+    """
+    return F.broadcast(cells.groupBy(F.floor(F.col("cell") / BITMAP).alias("_block"))
+                       .agg(F.bitmap_construct_agg(F.pmod("cell", F.lit(BITMAP))).alias("_bits")))
+
+
+def with_cell_test(df: DataFrame, cell: Column, bitmaps: DataFrame, out: str) -> DataFrame:
+    """Add boolean ``out``: whether the row's cell is set. Rows are not shuffled."""
+    place = F.pmod(cell, F.lit(BITMAP))
+    # The byte that holds the cell's bit, as a number.
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    bit = F.getbit(byte.cast("int"), F.pmod(place, F.lit(8)).cast("int")) == 1
+    return (df.withColumn("_block", F.floor(cell / BITMAP)).join(bitmaps, "_block", "left")
+            .withColumn(out, F.coalesce(bit, F.lit(False))).drop("_block", "_bits"))
+
+
+def possibly_among(df: DataFrame, ids: DataFrame, id_col: str = "id") -> DataFrame:
+    """Rows of ``df`` whose id is in ``ids``, and a few others.
+
+    Put before a join with ``ids``, it keeps most other rows out of the
+    shuffle. ``ids`` should be checkpointed, as it is read twice.
+    """
+    cells = filter_cells(ids.count())
+    cell = F.pmod(F.xxhash64(id_col), F.lit(cells))
+    bitmaps = cell_bitmaps(ids.select(cell.alias("cell")).distinct())
+    return with_cell_test(df, cell, bitmaps, "_among").where("_among").drop("_among")
+
+
 def shared_groups(keyed: DataFrame) -> DataFrame:
     """Groups of items that may be similar: distinct ``hub`` and ``id``.
 

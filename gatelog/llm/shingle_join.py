@@ -26,16 +26,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatelog.llm.linking import clusters, components, join_spread, shared_groups
+from gatelog.llm.linking import clusters, components, join_spread, possibly_among, shared_groups
 from gatelog.llm.text_hashing import mix, shingles, word_hashes
 from gatelog.llm.workers import map_arrow
 
 MAX_KEYS = 48
-#: Characters of text that one task compares at a time.
-BLOCK_CHARS = 24_000_000
+#: Shingles that one task compares at a time.
+BLOCK_SHINGLES = 400_000
 BITS = 1024
 FAN = 8
 #: Node pairs looked at in one step of a walk.
@@ -206,49 +206,42 @@ def _sets_of(texts: pa.ChunkedArray | pa.Array, size: int) -> list[np.ndarray]:
             for row in np.split(words, np.cumsum(per_row)[:-1])]
 
 
-def _settle_large(members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Deal members into tasks: adds ``i``, ``j`` and ``settled``.
-
-    Groups of up to ``BLOCK_CHARS`` are one task. In larger ones, documents
-    linked with the hub are settled. The others are dealt into blocks, each of
-    which meets every block of the group.
-    """
-    weight = F.char_length("text") + 1
-    totals = members.groupBy("hub").agg(F.sum(weight).alias("_chars")).checkpoint()
-    large = totals.where(F.col("_chars") > BLOCK_CHARS).select("hub")
-    small = (members.join(large, "hub", "left_anti")
-             .select("hub", F.lit(0).alias("i"), F.lit(0).alias("j"), F.lit(False).alias("settled"), "id", "text"))
-    if large.isEmpty():
-        return small
+def _settled_members(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Add ``settled`` to members of large groups: whether they are linked with the hub."""
 
     def against_hub(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, hubs = _sets_of(batch[2], size), _sets_of(batch[3], size)
+            own, hubs = _sets_of(batch[3], size), _sets_of(batch[4], size)
             settled = [linked(a, b, percent) for a, b in zip(own, hubs)]
-            yield pa.record_batch([batch[0], batch[1], batch[2], pa.array(settled, pa.bool_())],
-                                  names=["hub", "id", "text", "settled"])
-
-    in_large = members.join(large, "hub", "left_semi")
-    hubs = in_large.where("hub = id").select("hub", F.col("text").alias("hub_text"))
-    judged = map_arrow(join_spread(in_large, hubs, ["hub"], F.col("id")).select("hub", "id", "text", "hub_text"),
-                       against_hub, "hub long, id long, text string, settled boolean").checkpoint()
-    chars = lambda flag: F.coalesce(F.sum(F.when(F.col("settled") == flag, weight)), F.lit(0))
-    blocks = judged.groupBy("hub").agg(F.ceil(chars(False) * 2 / BLOCK_CHARS).alias("open"),
-                                       F.ceil(chars(True) * 2 / BLOCK_CHARS).alias("done"))
-    own = F.pmod(F.xxhash64("id"), F.when(F.col("settled"), F.col("done")).otherwise(F.col("open")))
-    pairs = F.when(F.col("settled"), F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("open") - 1),
-        lambda x: F.struct(x.alias("i"), (F.col("open") + F.col("own")).alias("j")))).otherwise(F.transform(
-            F.sequence(F.lit(0).cast("long"), F.col("open") + F.col("done") - 1),
-            lambda x: F.struct(F.least(x, F.col("own")).alias("i"), F.greatest(x, F.col("own")).alias("j"))))
-    dealt = (join_spread(judged, blocks, ["hub"], F.col("id")).withColumn("own", own)
-             .withColumn("pair", F.explode(F.when(F.col("open") > 0, pairs)))
-             .select("hub", F.col("pair.i").cast("int").alias("i"), F.col("pair.j").cast("int").alias("j"),
-                     "settled", "id", "text"))
-    # Settled documents keep their link to the hub, whatever blocks they meet.
-    anchors = judged.where("settled").select("hub", F.lit(-1).alias("i"), F.lit(-1).alias("j"), "settled",
-                                             "id", F.lit(None).cast("string").alias("text"))
-    return small.unionByName(dealt).unionByName(anchors)
+            yield pa.record_batch([*(batch[i] for i in range(3)), pa.array(settled, pa.bool_())],
+                                  names=["hub", "id", "n_shingles", "settled"])
+
+    hubs = members.where("hub = id").select("hub")
+    hub_texts = (possibly_among(texts, hubs.select(F.col("hub").alias("id"))).join(hubs, F.col("id") == F.col("hub"))
+                 .groupBy("hub").agg(F.first("text").alias("hub_text")))
+    own = possibly_among(texts, members.select("id")).join(members, "id")
+    both = join_spread(own, hub_texts, ["hub"], F.col("id")).select("hub", "id", "n_shingles", "text", "hub_text")
+    return map_arrow(both, against_hub, "hub long, id long, n_shingles long, settled boolean").checkpoint()
+
+
+def _blocks(judged: DataFrame) -> DataFrame:
+    """Deal members of large groups into pairs of blocks: ``hub``, ``id``, ``i``, ``j``, ``settled``.
+
+    Unsettled documents meet all others of their group, settled ones only
+    unsettled ones.
+    """
+    def blocks(settled: bool) -> Column:
+        own = F.when(F.col("settled") == settled, F.col("n_shingles"))
+        return F.ceil(F.coalesce(F.sum(own), F.lit(0)) * 2 / BLOCK_SHINGLES).cast("int")
+
+    counts = judged.groupBy("hub").agg(blocks(False).alias("open"), blocks(True).alias("done"))
+    dealt = join_spread(judged, counts, ["hub"], F.col("id")).where("open > 0")
+    own = F.pmod(F.xxhash64("id"), F.when(F.col("settled"), F.col("done")).otherwise(F.col("open"))).cast("int")
+    place = F.when(F.col("settled"), F.col("open")).otherwise(0) + own
+    last = F.when(F.col("settled"), F.col("open")).otherwise(F.col("open") + F.col("done")) - 1
+    return (dealt.withColumn("_own", place).withColumn("_with", F.explode(F.sequence(F.lit(0), last)))
+            .select("hub", "id", F.least("_own", "_with").alias("i"), F.greatest("_own", "_with").alias("j"),
+                    "settled"))
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -271,19 +264,23 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     found = shingle_sets(texts, size, percent).checkpoint()
     same = ["f1", "f2", "n_shingles"]
     sets = (found.where("n_shingles > 0 and id is not null").groupBy(*same)
-            .agg(F.min("id").alias("first"), F.any_value("keys").alias("keys")))
+            .agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.any_value("keys").alias("keys")))
     groups = shared_groups(sets.select(F.col("first").alias("id"), "keys"))
-    members = texts.join(groups, "id")
-    tasks = _settle_large(members, size, percent)
+    members = groups.join(sets.groupBy(F.col("first").alias("id")).agg(F.max("n_shingles").alias("n_shingles")),
+                          "id").checkpoint()
+    large = members.groupBy("hub").agg(F.sum("n_shingles").alias("n")).where(F.col("n") > BLOCK_SHINGLES).select("hub")
+    tasks = members.join(large, "hub", "left_anti").select(
+        "hub", "id", F.lit(0).alias("i"), F.lit(0).alias("j"), F.lit(False).alias("settled"))
+    settled = None
+    if not large.isEmpty():
+        judged = _settled_members(members.join(large, "hub", "left_semi").checkpoint(), texts, size, percent)
+        settled = judged.where("settled").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+        tasks = tasks.unionByName(_blocks(judged)).checkpoint()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = [], []
-        for (hub, i, _), rows in clusters(batches, 3):
+        for _, rows in clusters(batches, 3):
             ids = rows["id"].to_numpy()
-            if i < 0:
-                a.append(ids)
-                b.append(np.full(len(ids), hub))
-                continue
             labels = connect(_sets_of(rows["text"], size), percent, rows["settled"].to_numpy())
             first = np.full(len(ids), np.iinfo(np.int64).max)
             np.minimum.at(first, labels, ids)
@@ -293,11 +290,16 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
             a, b = np.concatenate(a), np.concatenate(b)
             yield pa.record_batch([pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
 
-    dealt = tasks.repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
-    labels = components(map_arrow(dealt, search, "a long, b long"))
-    # Two sets can hold one id; then their groups are joined through it.
-    named = sets.select(*same, F.col("first").alias("id")).join(labels, "id", "left").select(
-        *same, F.coalesce("component_id", "id").alias("component_id"))
+    dealt = (possibly_among(texts, members.select("id")).join(tasks, "id")
+             .select("hub", "i", "j", "id", "settled", "text")
+             .repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j"))
+    links = map_arrow(dealt, search, "a long, b long")
+    labels = components(links if settled is None else links.unionByName(settled))
+    # Two sets can hold one id; then their groups are joined through it. Sets
+    # without copies or links name themselves.
+    named = (sets.select(*same, "copies", F.col("first").alias("id")).join(labels, "id", "left")
+             .where("copies > 1 or component_id is not null")
+             .select(*same, F.coalesce("component_id", "id").alias("component_id")))
     out = join_spread(found.drop("keys"), named, same, F.col("id"), "left")
     return out.select(F.col("id").alias("doc_id"), "n_shingles", F.when(
         F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
