@@ -27,7 +27,7 @@ BITS = 18
 #: N-grams that the classifier keeps.
 FEATURES = 4096
 #: Labelled texts to learn from, of either label.
-PER_LABEL = 3000
+PER_LABEL = 2000
 STEPS = 200
 
 
@@ -64,7 +64,7 @@ def fit(feature_sets: list[np.ndarray], labels: np.ndarray, share: float) -> Ngr
     if not len(labels) or labels.min() == labels.max():
         share = min(max(share, 1e-3), 1 - 1e-3)
         return NgramClassifier(np.zeros(1 << BITS), float(np.log(share / (1 - share))))
-    rows = np.repeat(np.arange(len(labels)), [len(f) for f in feature_sets])
+    rows = np.repeat(np.arange(len(labels), dtype=np.int32), [len(f) for f in feature_sets])
     ids = np.concatenate(feature_sets)
     ratio, strength = log_count_ratios(ids, rows, labels)
     kept = np.sort(np.argsort(-strength, kind="stable")[:FEATURES])
