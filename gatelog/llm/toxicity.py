@@ -9,12 +9,14 @@ sample of labelled texts and applied to every whole text.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ BITS = 18
 #: N-grams that the classifier keeps.
 FEATURES = 4096
 #: Labelled texts to learn from, of either label.
-PER_LABEL = 2000
+PER_LABEL = 1500
 STEPS = 200
 
 
@@ -100,12 +102,12 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", per_labe
         for batch in batches:
             sets = [np.unique(ngram_ids(t.as_py() or "", SIZES, BITS)).astype(np.int32).tobytes()
                     for t in batch[1]]
-            yield pa.record_batch([batch[0], pa.array(sets, pa.binary())], names=["label", "ids"])
+            yield pa.record_batch([batch[0], pa.array(map(zlib.crc32, sets), pa.int64()), pa.array(sets, pa.binary())],
+                                  names=["label", "order", "ids"])
 
-    rows = map_arrow(sample, featurize, "label int, ids binary").toArrow()
-    order = sorted(range(len(rows)), key=lambda i: (rows["label"][i].as_py(), rows["ids"][i].as_py()))
-    return fit([np.frombuffer(rows["ids"][i].as_buffer(), np.int32) for i in order],
-               rows["label"].to_numpy()[order], share)
+    rows = map_arrow(sample, featurize, "label int, order long, ids binary").toArrow()
+    rows = rows.take(pc.sort_indices(rows, [("label", "ascending"), ("order", "ascending")]))
+    return fit([np.frombuffer(ids.as_buffer(), np.int32) for ids in rows["ids"]], rows["label"].to_numpy(), share)
 
 
 def score_column(docs: DataFrame, model: NgramClassifier, text_col: str = "text") -> Column:
