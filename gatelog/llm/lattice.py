@@ -24,7 +24,7 @@ from gatelog.llm.linking import clusters, components, join_spread, shared_groups
 from gatelog.llm.text_hashing import mix
 from gatelog.llm.workers import map_arrow
 
-TABLES = 20
+TABLES = 24
 BLOCKS = 2
 #: Size of a projected unit vector next to the lattice: larger means smaller cells.
 SCALE = 0.6

@@ -186,6 +186,8 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max
     copies = (sized.join(taken, "row").withColumn("_copies", F.round(F.col("_taken") / F.col("size")).cast("int"))
               .where("_copies > 0").groupBy(F.col("doc_id").alias("_id"), F.col("_text"))
               .agg(F.max("_copies").alias("_copies")))
-    same = F.col(f"`{id_col}`").eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_text"))
-    return (docs.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"),
+                       F.xxhash64(text_col).alias("_hash"))
+    same = F.col("_row")[id_col].eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_text"))
+    return (rows.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+            .select("_row.*"))

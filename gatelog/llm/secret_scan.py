@@ -39,6 +39,8 @@ NUMERIC = frozenset("0123456789+/-_")
 #: Known credentials of each kind to learn from, and how many characters of each.
 PER_KIND = 300
 MAX_LENGTH = 64
+#: Characters read of each ordinary text to learn how common each one is.
+ORDINARY_LENGTH = 200
 #: How much likelier than ordinary text a credential must be, as a natural logarithm.
 EVIDENCE = 12.0
 CONFIDENCE = 0.05
@@ -211,7 +213,7 @@ def train(docs: DataFrame, per_kind: int = PER_KIND, id_col: str = "doc_id", tex
     found = map_arrow(docs.select(text_col), known, "kind string, value string").distinct().checkpoint()
     credentials = {kind: [r.value for r in found.where(F.col("kind") == kind).orderBy(rank, "value")
                           .limit(per_kind).collect()] for kind in PATTERNS}
-    start = F.substring(F.coalesce(F.col(text_col), F.lit("")), 1, 200)
+    start = F.substring(F.coalesce(F.col(text_col), F.lit("")), 1, ORDINARY_LENGTH)
     ordinary = docs.select(F.xxhash64(id_col).alias("h"), start.alias("t")).orderBy("h", "t").limit(per_kind)
     return learn_model(credentials, [r.t for r in ordinary.collect()])
 

@@ -314,4 +314,5 @@ def drop_similar(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str
     """
     groups = similar_documents(docs, size, percent, id_col, text_col)
     surplus = groups.where("component_id <> doc_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(surplus, id_col, "left_anti").dropDuplicates([id_col, text_col]).select(docs.columns)
+    return docs.join(surplus, id_col, "left_anti").dropDuplicates([id_col, text_col]).select(
+        *[F.col(f"`{c}`") for c in docs.columns])
