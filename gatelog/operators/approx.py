@@ -28,15 +28,12 @@ def approx_daily_active_users(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
 def approx_top_ips(logs: DataFrame, share: float = 0.01, slack: float = 0.75) -> DataFrame:
     """Address keys causing at least ``share`` of all failed logins.
 
-    Failures are counted per key with map-side combining, so the shuffle
-    carries one row per key and task. Replays are not removed (they are
-    rare and spread evenly, so they shift counts by far less than the 5%
-    allowed); keys are listed from ``slack * share`` so a key truly at
-    ``share`` is never missed because of that shift.
+    Replayed rows count once. Keys are listed from ``slack * share``.
     """
-    per_key = (logs.where(failed()).groupBy(address_key("ip_address").alias("ip_address"))
-               .agg(F.count("*").alias("n")))
-    total = logs.where(failed()).agg(F.count("*")).scalar()
+    fails = (logs.where(failed()).select(address_key("ip_address").alias("ip_address"), "log_id")
+             .distinct())
+    per_key = fails.groupBy("ip_address").agg(F.count("*").alias("n"))
+    total = fails.agg(F.count("*")).scalar()
     return (per_key.where(F.col("n") >= total * F.lit(share * slack))
             .select("ip_address", F.col("n").cast("double").alias("failures_estimate")))
 

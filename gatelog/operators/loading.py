@@ -145,7 +145,10 @@ def judge_log_batch(batch: DataFrame, accounts: DataFrame,
     ordered_rows = batch if ordered else with_file_order(batch)
     variants = ordered_rows.groupBy(*cols).agg(F.min(F.struct("_file", "_row")).alias("_pos"))
     if stored is not None:
-        variants = variants.join(stored.select(*cols).distinct(), cols, "left_anti")
+        # Nulls equal each other here, but log_id stays a plain join key.
+        old = stored.select(*[F.col(c).alias(f"_old_{c}") for c in cols]).distinct()
+        same = [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in cols if c != "log_id"]
+        variants = variants.join(old, [F.col("log_id") == F.col("_old_log_id"), *same], "left_anti")
         stored_ids = stored.select("log_id").distinct().withColumn("_stored", F.lit(True))
         variants = variants.join(stored_ids, "log_id", "left")
     else:

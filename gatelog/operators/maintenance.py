@@ -45,7 +45,7 @@ def judge_account_changes(changes: DataFrame, accounts: DataFrame) -> DataFrame:
 
     The new email and phone are the latest non-null values, else the stored
     ones. Email collisions come from one aggregate over the folded stored
-    emails of all accounts and the folded new emails of changed users: a key
+    emails of all accounts and all folded new emails, also those of unknown users: a key
     held by two different users (min and max user_id differ) collides.
     """
     latest = latest_changes(changes)
@@ -56,7 +56,7 @@ def judge_account_changes(changes: DataFrame, accounts: DataFrame) -> DataFrame:
          .withColumn("_email", F.coalesce("new_email", "_old_email"))
          .withColumn("_phone", F.coalesce("new_phone", "_old_phone")))
     keys = (accounts.select(fold_email("email").alias("_key"), "user_id")
-            .unionByName(j.where(F.col("_k") & F.col("new_email").isNotNull())
+            .unionByName(j.where(F.col("new_email").isNotNull())
                          .select(fold_email("new_email").alias("_key"), "user_id"))
             .where(F.col("_key").isNotNull())
             .groupBy("_key").agg((F.min("user_id") != F.max("user_id")).alias("_clash")))

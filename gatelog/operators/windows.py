@@ -108,14 +108,37 @@ def trailing_count(rows: DataFrame, keys: Sequence[str], width_us: int, is_event
                    bucket_us: int | None = None, out: str = "window_count") -> DataFrame:
     """For each probe row, count event rows of the same key in a trailing window.
 
-    See :func:`trailing_window` for the layout; returns the probe rows with
-    ``out``.
+    ``rows``, the window and the result are those of :func:`trailing_window`,
+    with the count in ``out``. An event covers the probe times for which it
+    is in the window: it adds 1 where its cover starts and takes 1 away
+    behind its end, so a running sum counts the covers that hold a probe.
+    The work grows with the rows, however many fall into one window. A cover
+    that crosses a bucket border is copied whole into the next bucket.
     """
-    def count(w: WindowSpec) -> Column:
-        return F.count(F.when(F.col("_ev"), F.lit(1))).over(w)
+    ev = F.lit(True) if is_event is None else is_event
+    pr = F.lit(True) if is_probe is None else is_probe
+    keys = list(keys)
+    bucket = max(bucket_us or DEFAULT_BUCKET_US, 2 * width_us)
+    home = F.floor(F.col("_t") / F.lit(bucket))
+    begin = F.col("_t") if include_probe_instant else F.col("_t") + 1
+    end = F.col("_t") + F.lit(width_us + 1)
+
+    def mark(at: Column, time: Column, delta: int, probe: bool) -> Column:
+        return F.struct(at.alias("b"), time.cast("long").alias("x"), F.lit(delta).alias("d"),
+                        F.lit(probe).alias("p"))
+
+    def cover(at: Column) -> Column:
+        return F.array(mark(at, begin, 1, False), mark(at, end, -1, False))
 
-    return trailing_window(rows, keys, width_us, {out: count}, is_event, is_probe,
-                           include_probe_instant, bucket_us)
+    none = F.filter(cover(home), lambda m: F.lit(False))
+    crosses = ev & (end > (home + 1) * F.lit(bucket))
+    marks = F.concat(F.when(pr, F.array(mark(home, F.col("_t"), 0, True))).otherwise(none),
+                     F.when(ev, cover(home)).otherwise(none),
+                     F.when(crosses, cover(home + 1)).otherwise(none))
+    staged = rows.withColumn("_m", F.explode(marks)).select("*", "_m.*").drop("_m")
+    upto = Window.partitionBy(*keys, "b").orderBy("x").rangeBetween(Window.unboundedPreceding, 0)
+    return (staged.withColumn(out, F.sum("d").over(upto).cast("long")).where("p")
+            .drop("b", "x", "d", "p"))
 
 
 def trailing_distinct(events: DataFrame, probes: DataFrame, keys: Sequence[str],
@@ -136,7 +159,7 @@ def trailing_distinct(events: DataFrame, probes: DataFrame, keys: Sequence[str],
     from each bucket's start counts the covers holding a probe.
     """
     keys = list(keys)
-    bucket = max(bucket_us or DEFAULT_BUCKET_US, 8 * width_us)
+    bucket = max(bucket_us or DEFAULT_BUCKET_US, 2 * width_us)
     ev = events.select(*keys, member, "_t").distinct()
     home = F.floor(F.col("_t") / F.lit(bucket))
     head = F.col("_t") < home * F.lit(bucket) + F.lit(width_us + 1)

@@ -9,7 +9,7 @@ j AS (SELECT u.user_id, le.new_email, u.last_changed_at, a.user_id IS NOT NULL A
              coalesce(le.new_email, a.email) AS e, coalesce(lp.new_phone, a.phone_number) AS p
       FROM u LEFT JOIN le USING (user_id) LEFT JOIN lp USING (user_id) LEFT JOIN accounts a ON a.user_id = u.user_id),
 keys AS (SELECT rtrim(lower(email)) AS k, user_id FROM accounts WHERE email IS NOT NULL
-         UNION ALL SELECT rtrim(lower(new_email)), user_id FROM j WHERE known AND new_email IS NOT NULL),
+         UNION ALL SELECT rtrim(lower(new_email)), user_id FROM j WHERE new_email IS NOT NULL),
 v AS (SELECT j.*, CASE WHEN NOT known THEN 'unknown_user'
                        WHEN coalesce(length(e) > 255, false) OR coalesce(length(p) > 20, false)
                          OR EXISTS (SELECT 1 FROM keys WHERE keys.k = rtrim(lower(j.e)) AND keys.user_id <> j.user_id) THEN 'rejected'

@@ -13,8 +13,6 @@ refers to the event-time column, which keeps it above the watermark.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,8 +21,9 @@ from gatelog.functions.columns import EPOCH, micros
 from gatelog.schema import LOGIN_LOGS
 from gatelog.sources.tables import stream_table
 
-# Event time of the end-of-input marker; real rows are all earlier.
-END_OF_INPUT = dt.datetime(9000, 1, 1)
+# Event time of the end-of-input marker in microseconds: after the year 9999,
+# the last one that a row can be dated.
+END_OF_INPUT_US = 320_000_000_000_000_000
 
 
 def event_time(ts: str = "attempted_at") -> Column:
@@ -59,9 +58,12 @@ def log_stream(spark: SparkSession, source: str, checkpoint: str | None = None,
 
 
 def without_marker(df: DataFrame) -> DataFrame:
-    """Drop the end-of-input marker (a filter on event time, kept after the watermark)."""
-    return df.where(F.col("_et") < F.timestamp_micros(micros(F.lit(END_OF_INPUT).cast(
-        "timestamp_ntz"))))
+    """Drop the end-of-input marker: the row from no log file, whatever dates real rows have.
+
+    The condition also names the event time, which keeps it above the watermark.
+    """
+    return df.where(F.col("_file").isNotNull()
+                    | (F.col("_et") != F.timestamp_micros(F.lit(END_OF_INPUT_US))))
 
 
 def prepare_marker_folder(spark: SparkSession, checkpoint: str) -> None:
@@ -71,8 +73,11 @@ def prepare_marker_folder(spark: SparkSession, checkpoint: str) -> None:
 
 def mark_end_of_input(spark: SparkSession, checkpoint: str) -> None:
     """Write the marker row that closes every open window of the job."""
-    row = [(None, None, None, None, END_OF_INPUT, None)]
-    spark.createDataFrame(row, LOGIN_LOGS).write.mode("append").parquet(marker_path(checkpoint))
+    end = wall_clock(F.timestamp_micros(F.lit(END_OF_INPUT_US)))
+    row = spark.range(1).select(*[
+        (end if f.name == "attempted_at" else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in LOGIN_LOGS])
+    row.write.mode("append").parquet(marker_path(checkpoint))
 
 
 def run_to_end(query: StreamingQuery) -> None:

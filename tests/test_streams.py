@@ -7,12 +7,14 @@ restarted from its checkpoint half way through.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
 from pyspark.sql import functions as F
 
 from gatelog.plans import jobs, reports
+from gatelog.schema import LOGIN_LOGS
 from gatelog.sources import tables as src
 from gatelog.streaming import jobs as sj
 from tests.conftest import data_dir
@@ -194,3 +196,12 @@ def test_stream_load_odd_rows_across_batches(spark, scratch):
     pk = [r for r in quarantine.collect() if "primary_key" in r.rules]
     assert [(r.log_id, r.ip_address) for r in pk] == [(1, "10.0.0.9")]
     assert spark.read.parquet(f"{scratch}/out/store").count() == 2
+
+
+def test_row_of_the_last_year_is_counted(spark, scratch):
+    rows = [(1, 7, "192.0.2.1", "a@example.com", dt.datetime(2026, 5, 1), True),
+            (2, 7, "192.0.2.1", "a@example.com", dt.datetime(9999, 12, 31, 12), False)]
+    spark.createDataFrame(rows, LOGIN_LOGS).coalesce(1).write.parquet(f"{scratch}/in")
+    days = sj.run_login_trend(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck",
+                              end_of_input=True)
+    assert sorted(days.select("attempts", "failures").collect()) == [(1, 0), (1, 1)]
