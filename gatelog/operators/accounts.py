@@ -14,6 +14,7 @@ from gatelog.functions.columns import (
     ntz,
     strip_ws,
 )
+from gatelog.operators.loading import hash_secrets
 
 
 def usable_at(t: Column) -> Column:
@@ -159,3 +160,21 @@ def verification_funnel(accounts: DataFrame, logs: DataFrame) -> DataFrame:
                  F.count_if("_used").alias("logged_in"),
                  F.count_if(F.col("_ver") & F.col("_used")).alias("verified_logged_in"))
             .withColumn("logged_in_share", F.col("logged_in") / F.col("accounts")))
+
+
+def digest_mismatches(accounts: DataFrame, secrets: DataFrame) -> DataFrame:
+    """Accounts whose stored digest is not that of any secret known for them.
+
+    To be read before digests are migrated: these accounts use another scheme
+    or another secret. Secrets are hashed right after the join with their
+    salts; only digests are aggregated, and none is returned.
+    """
+    known = (secrets.where(F.col("secret").isNotNull())
+             .join(accounts.select("user_id", "password_hash", "salt"), "user_id")
+             .withColumn("_tried", F.sha2("secret", 256)))
+    matches = F.coalesce(F.col("_digest") == F.col("password_hash"), F.lit(False))
+    return (hash_secrets(known, out="_digest").groupBy("user_id")
+            .agg(F.count_distinct("_tried").alias("secrets_tried"),
+                 F.max(F.char_length("password_hash")).alias("hash_length"),
+                 F.max(matches).alias("_match"))
+            .where(~F.col("_match")).drop("_match"))

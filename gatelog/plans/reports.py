@@ -300,3 +300,9 @@ def verification_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_login_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Attempts and failures per hour with running totals."""
     return lg.login_trend(_logs(spark, folder), grain="hour").withColumnRenamed("day", "hour")
+
+
+def hash_migration_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose stored digest matches none of the secrets known for them."""
+    secrets = src.read_known_secrets(spark, src.table_path(folder, "known_secrets"))
+    return acc.digest_mismatches(_accounts(spark, folder), secrets)

@@ -55,6 +55,8 @@ TOKEN_REDEMPTIONS = _struct(("token", _S), ("redeemed_at", _TS))
 
 DELETE_REQUESTS = _struct(("user_id", _L), ("requested_at", _TS), ("reason", _S))
 
+KNOWN_SECRETS = _struct(("user_id", _L), ("secret", _S))
+
 SCHEMAS = {
     "accounts": ACCOUNTS,
     "login_logs": LOGIN_LOGS,
@@ -63,6 +65,7 @@ SCHEMAS = {
     "account_changes": ACCOUNT_CHANGES,
     "token_redemptions": TOKEN_REDEMPTIONS,
     "delete_requests": DELETE_REQUESTS,
+    "known_secrets": KNOWN_SECRETS,
 }
 
 

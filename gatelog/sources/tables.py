@@ -18,6 +18,7 @@ from gatelog.schema import (
     ACCOUNT_CHANGES,
     ACCOUNTS,
     DELETE_REQUESTS,
+    KNOWN_SECRETS,
     LOGIN_ATTEMPTS,
     LOGIN_LOGS,
     SCHEMAS,
@@ -95,6 +96,10 @@ def read_account_changes(spark: SparkSession, path: str, fmt: str = "parquet") -
     return read_table(spark, path, ACCOUNT_CHANGES, fmt)
 
 
+def read_known_secrets(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    return read_table(spark, path, KNOWN_SECRETS, fmt)
+
+
 def read_token_redemptions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return read_table(spark, path, TOKEN_REDEMPTIONS, fmt)
 

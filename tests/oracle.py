@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("accounts", "login_logs", "signups", "login_attempts", "account_changes",
-          "token_redemptions", "delete_requests")
+          "token_redemptions", "delete_requests", "known_secrets")
 
 
 def duck(folder: str, sql: str) -> list[tuple]:

@@ -30,7 +30,7 @@ def test_approx_daily_active_users_within_five_percent(spark, folder):
         assert (got[day] == 0) if n == 0 else abs(got[day] - n) <= 0.05 * n
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("folder", [*FOLDERS, "sf0.001"])
 def test_approx_top_ips_bounds(spark, folder):
     path = data_dir(folder)
     got = {r.ip_address: r.failures_estimate for r in reports.approx_top_ips(spark, path).collect()}

@@ -23,7 +23,7 @@ REPORTS = [
     "password_spray_ips", "credential_stuffing_targets", "new_ip_successes", "top_failing_ips",
     "unverified_successes", "blocked_account_successes", "login_outcome_cube",
     "failure_rate_by_country", "login_sessions", "login_intervals", "late_log_rows",
-    "verification_funnel", "hourly_login_trend",
+    "verification_funnel", "hourly_login_trend", "hash_migration_check",
 ]
 
 
