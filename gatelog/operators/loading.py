@@ -168,16 +168,20 @@ def judge_log_batch(batch: DataFrame, accounts: DataFrame,
     return judged
 
 
-def judge_attempts(attempts: DataFrame, accounts: DataFrame,
-                   last_log_id: Column | int = 0) -> DataFrame:
-    """Turn raw attempts into log rows, one verdict per distinct seq.
+# Columns of a numbered attempt verdict.
+ATTEMPT_VERDICT = ["seq", "outcome", "log_id", "user_id", "ip_address", "email", "attempted_at",
+                   "is_success"]
+
+
+def judge_attempts(attempts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One verdict per distinct seq on whether a raw attempt becomes a log row.
 
     The typed email is folded (and stripped of leading spaces) and matched
     to the account with the smallest user_id among those with that folded
     email. The account side is reduced to one row per folded email before
     the join. Outcomes: unknown (no match or null email), rejected (over
-    width), logged. Logged rows are numbered by seq after ``last_log_id``.
-    The secret never leaves this function.
+    width), logged; only logged rows have ``user_id`` and ``is_success``.
+    The secret never leaves this function. The frame is checkpointed.
     """
     a = attempts.distinct().withColumn("_key", fold_typed_email("email"))
     owners = (accounts.where(F.col("email").isNotNull())
@@ -196,18 +200,21 @@ def judge_attempts(attempts: DataFrame, accounts: DataFrame,
              & F.coalesce(F.col("_acc.is_verified"), F.lit(False))
              & F.coalesce(F.col("_acc.is_active"), F.lit(False))
              & (F.col("_acc.valid_to").isNull() | (F.col("_acc.valid_to") > t)))
-    judged = j.select("seq", outcome.alias("outcome"), F.col("_acc.user_id").alias("user_id"),
-                      "ip_address", "email", "attempted_at",
-                      F.coalesce(ok_secret & state, F.lit(False)).alias("is_success"))
-    logged = number_rows(judged.where(F.col("outcome") == "logged"), "seq", last_log_id,
+    logged = outcome == "logged"
+    return j.select("seq", outcome.alias("outcome"),
+                    F.when(logged, F.col("_acc.user_id")).alias("user_id"),
+                    "ip_address", "email", "attempted_at",
+                    F.when(logged, F.coalesce(ok_secret & state, F.lit(False))).alias("is_success")
+                    ).checkpoint(eager=True)
+
+
+def number_attempts(verdicts: DataFrame, last_log_id: Column | int = 0) -> DataFrame:
+    """Add ``log_id``: the rank of seq among the logged rows, after ``last_log_id``."""
+    logged = number_rows(verdicts.where(F.col("outcome") == "logged"), "seq", last_log_id,
                          "log_id")
-    other = judged.where(F.col("outcome") != "logged").select(
-        "seq", "outcome", F.lit(None).cast("long").alias("user_id"), "ip_address", "email",
-        "attempted_at", F.lit(None).cast("boolean").alias("is_success"),
-        F.lit(None).cast("long").alias("log_id"))
-    cols = ["seq", "outcome", "log_id", "user_id", "ip_address", "email", "attempted_at",
-            "is_success"]
-    return logged.select(*cols).unionByName(other.select(*cols)).checkpoint(eager=True)
+    other = verdicts.where(F.col("outcome") != "logged").withColumn(
+        "log_id", F.lit(None).cast("long"))
+    return logged.select(*ATTEMPT_VERDICT).unionByName(other.select(*ATTEMPT_VERDICT))
 
 
 def assign_account_ids(signups: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ writes under the output folder:
 * ``quarantine/``  rows set aside, with the rules they broke
 * ``verdicts/``    one row per input unit saying what happened to it
 * ``report/``      a dated report, partitioned by ``report_date``
+* ``batches/``     the batches that an appending job has finished
 
 Each returns its verdicts (or report), read back from what it wrote. The
 query functions at the end run a job over a folder of tables into a fresh
@@ -19,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelog.functions.columns import ntz
@@ -49,13 +50,53 @@ def _write(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _existing_store(spark: SparkSession, path: str) -> DataFrame | None:
+def _written(spark: SparkSession, path: str) -> DataFrame | None:
+    """What earlier batches appended to ``path``, with their ``batch`` keys."""
     try:
-        return src.read_log_store(spark, path)
-    except AnalysisException:
+        return spark.read.parquet(path)
+    except AnalysisException:  # nothing has been written there yet
         return None
 
 
+def _other_batches(spark: SparkSession, store: str, key: str) -> DataFrame | None:
+    found = _written(spark, store)
+    if found is None:
+        return None
+    if "batch" in found.columns:
+        found = found.where(F.col("batch").isNull() | (F.col("batch") != key))
+    return found.select(*LOGIN_LOGS.fieldNames())
+
+
+def _missing(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """The batch's ``rows`` that an interrupted run has not appended to ``path`` yet."""
+    found = _written(rows.sparkSession, path)
+    if found is not None and "batch" in found.columns:
+        found = found.where(F.col("batch") == key).select(*rows.columns)
+        if not found.isEmpty():
+            rows = rows.exceptAll(found)
+    return rows.withColumn("batch", F.lit(key))
+
+
+def _append(rows: DataFrame, path: str, key: str, **stamps: Column) -> None:
+    (_missing(rows, path, key).withColumns(stamps)
+     .write.mode("append").partitionBy("batch").parquet(path))
+
+
+def _is_done(spark: SparkSession, output: str, key: str) -> bool:
+    done = _written(spark, _out(output, "batches"))
+    return done is not None and not done.where(F.col("batch") == key).isEmpty()
+
+
+def _mark_done(spark: SparkSession, output: str, key: str, now: dt.datetime) -> None:
+    (spark.range(1).select(F.lit(key).alias("batch"), ntz(now).alias("finished_at"))
+     .write.mode("append").parquet(_out(output, "batches")))
+
+
+def _verdicts(spark: SparkSession, output: str, key: str, schema: str) -> DataFrame:
+    return (spark.read.schema(f"{schema}, batch string").parquet(_out(output, "verdicts"))
+            .where(F.col("batch") == key).drop("batch"))
+
+
 def load_signups_job(spark: SparkSession, signups_path: str, accounts_path: str, output: str,
                      now: dt.datetime) -> DataFrame:
     """Load the sign-up feed into a new account snapshot under the declared rules."""
@@ -73,20 +114,25 @@ def load_login_logs_job(spark: SparkSession, batch_path: str, accounts_path: str
                         now: dt.datetime) -> DataFrame:
     """Append a log batch to ``output/store`` under the declared rules.
 
-    Rows already in the store are recognised, so running the same batch
-    again adds nothing.
+    A batch is known by its contents. Once it is listed in
+    ``output/batches``, loading it again only returns its verdicts; after an
+    interrupted run, the next one adds just what is missing.
     """
     _check_new(output, batch_path, accounts_path)
-    store = _out(output, "store")
-    judged = ld.judge_log_batch(src.read_login_logs(spark, batch_path),
-                                src.read_accounts(spark, accounts_path),
-                                _existing_store(spark, store)).checkpoint(eager=True)
-    src.write_log_store(judged.where(F.col("outcome") == "accepted").select(*LOGIN_LOGS.fieldNames()),
-                        store)
-    (judged.where(F.col("outcome") == "rejected").withColumn("loaded_at", ntz(now))
-     .write.mode("append").parquet(_out(output, "quarantine")))
-    return _write(judged.where("first").select("log_id", "outcome", "rules"),
-                  _out(output, "verdicts"), "append")
+    batch = src.read_login_logs(spark, batch_path)
+    key = src.batch_key(batch)
+    if not _is_done(spark, output, key):
+        store = _out(output, "store")
+        judged = ld.judge_log_batch(batch, src.read_accounts(spark, accounts_path),
+                                    _other_batches(spark, store, key)).checkpoint(eager=True)
+        accepted = judged.where(F.col("outcome") == "accepted").select(*LOGIN_LOGS.fieldNames())
+        src.write_log_store(_missing(accepted, store, key), store, partition_by=("batch",))
+        _append(judged.where(F.col("outcome") == "rejected"), _out(output, "quarantine"), key,
+                loaded_at=ntz(now))
+        _append(judged.where("first").select("log_id", "outcome", "rules"),
+                _out(output, "verdicts"), key)
+        _mark_done(spark, output, key, now)
+    return _verdicts(spark, output, key, "log_id long, outcome string, rules array<string>")
 
 
 def record_login_attempts_job(spark: SparkSession, attempts_path: str, accounts_path: str,
@@ -94,19 +140,29 @@ def record_login_attempts_job(spark: SparkSession, attempts_path: str, accounts_
     """Turn raw attempts into log rows appended to ``output/store``.
 
     Unknown and rejected attempts go to ``output/set_aside``; secrets are
-    never written.
+    never written. Repeated and interrupted runs are handled as in
+    :func:`load_login_logs_job`. New rows are numbered after those of all
+    other batches, so repeat an interrupted run before recording the next batch.
     """
     _check_new(output, attempts_path, accounts_path)
-    store = _out(output, "store")
-    stored = _existing_store(spark, store)
-    start = last_id(stored, "log_id") if stored is not None else 0
-    verdicts = ld.judge_attempts(src.read_login_attempts(spark, attempts_path),
-                                 src.read_accounts(spark, accounts_path), start)
-    src.write_log_store(verdicts.where(F.col("outcome") == "logged")
-                        .select(*LOGIN_LOGS.fieldNames()), store)
-    (verdicts.where(F.col("outcome") != "logged").drop("log_id", "user_id", "is_success")
-     .withColumn("recorded_at", ntz(now)).write.mode("append").parquet(_out(output, "set_aside")))
-    return _write(verdicts, _out(output, "verdicts"), "append")
+    attempts = src.read_login_attempts(spark, attempts_path)
+    key = src.batch_key(attempts, without=("secret",))
+    if not _is_done(spark, output, key):
+        store = _out(output, "store")
+        others = _other_batches(spark, store, key)
+        verdicts = ld.number_attempts(
+            ld.judge_attempts(attempts, src.read_accounts(spark, accounts_path)),
+            0 if others is None else last_id(others, "log_id")).checkpoint(eager=True)
+        logged = verdicts.where(F.col("outcome") == "logged").select(*LOGIN_LOGS.fieldNames())
+        src.write_log_store(_missing(logged, store, key), store, partition_by=("batch",))
+        _append(verdicts.where(F.col("outcome") != "logged")
+                .drop("log_id", "user_id", "is_success"), _out(output, "set_aside"), key,
+                recorded_at=ntz(now))
+        _append(verdicts, _out(output, "verdicts"), key)
+        _mark_done(spark, output, key, now)
+    return _verdicts(spark, output, key,
+                     "seq long, outcome string, log_id long, user_id long, ip_address string, "
+                     "email string, attempted_at timestamp_ntz, is_success boolean")
 
 
 def apply_account_changes_job(spark: SparkSession, changes_path: str, accounts_path: str,

@@ -68,4 +68,5 @@ def stream_load_login_logs(spark: SparkSession, folder: str) -> DataFrame:
 def stream_record_login_attempts(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = _paths(spark, "stream_record_login_attempts")
     return sj.run_record_login_attempts(spark, table_path(folder, "login_attempts"),
-                                        table_path(folder, "accounts"), out, ck)
+                                        table_path(folder, "accounts"), out, ck,
+                                        end_of_input=True)

@@ -54,9 +54,9 @@ def read_login_logs(spark: SparkSession, path: str, fmt: str = "parquet",
                     last_day: dt.date | None = None) -> DataFrame:
     """Typed scan of a flat login log, every stored row kept, replays included.
 
-    A day range becomes a filter on ``attempted_at`` that the Parquet
-    reader uses to skip row groups outside it; for a store partitioned by
-    day use :func:`read_log_store`, which skips whole folders.
+    A day range becomes a filter on ``attempted_at``. In a flat log, whose
+    rows come in arrival order, most row groups span many days, so it saves
+    little reading; :func:`read_log_store` opens only the requested days.
     """
     df = read_table(spark, path, LOGIN_LOGS, fmt)
     if first_day is not None:
@@ -140,17 +140,33 @@ def day_of(ts: Column | str) -> Column:
     return F.to_date(F.col(ts) if isinstance(ts, str) else ts)
 
 
-def write_log_store(df: DataFrame, path: str, mode: str = "append") -> None:
+def batch_key(batch: DataFrame, without: tuple[str, ...] = ()) -> str:
+    """Name for a batch by its rows and their order: the same one wherever it lies.
+
+    ``batch`` must be a direct Parquet scan. Columns in ``without`` (secrets)
+    do not enter the name; the others must still tell batches apart.
+    """
+    cols = [F.col(c) for c in batch.columns if c not in without]
+    # Nulls leave a hash as it is, so their places are hashed too.
+    h = F.xxhash64(*cols, *[c.isNull() for c in cols], F.col("_row"))
+    total, rows = with_file_order(batch).agg(
+        F.sum(h.cast("decimal(20,0)")), F.count("*")).first()
+    return f"b{rows}_{int(total) % 2**64:016x}" if rows else "b0"
+
+
+def write_log_store(df: DataFrame, path: str, mode: str = "append",
+                    partition_by: tuple[str, ...] = ()) -> None:
     """Write log rows to a store partitioned by day of ``attempted_at``.
 
     Rows are range-partitioned and sorted on ``attempted_at`` first: each
     task then covers one stretch of time and writes one or two day folders,
     a busy day is split over several tasks by the sampled range bounds, and
     every file's row groups carry tight time bounds for later pruning.
+    Columns in ``partition_by`` split each day's folder further.
     """
     out = (df.repartitionByRange(F.col("attempted_at")).sortWithinPartitions("attempted_at")
            .withColumn(DAY, day_of("attempted_at")))
-    out.write.mode(mode).partitionBy(DAY).parquet(path)
+    out.write.mode(mode).partitionBy(DAY, *partition_by).parquet(path)
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:

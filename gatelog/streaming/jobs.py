@@ -10,21 +10,17 @@ resumes where it stopped: sinks are Spark's exactly-once file sink, or
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gatelog.functions.columns import address_key
 from gatelog.operators import loading as ld
-from gatelog.operators.logins import failed, succeeded
+from gatelog.operators.logins import failed, failure_bursts, succeeded
 from gatelog.schema import LOGIN_LOGS
 from gatelog.sources import tables as src
 from gatelog.streaming.common import (
@@ -37,15 +33,11 @@ from gatelog.streaming.common import (
     without_marker,
 )
 
-
-# Ship this module's functions to Python workers by value, so workers need
-# no copy of the package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 LOG_COLUMNS = LOGIN_LOGS.fieldNames()
-# Consecutive log_ids per partition of a load's key table.
-ID_BLOCK = 1_000_000
-MINUTE_US = 60_000_000
+# Consecutive ids per partition of the tables in which earlier rows are looked up.
+ID_BLOCK = 10_000_000
+# Partition under which results are written once the whole input has arrived.
+FINAL_BATCH = -1
 
 
 def _trigger(writer):
@@ -129,182 +121,179 @@ def run_login_sessions(spark: SparkSession, source: str, output: str, checkpoint
                      F.count_if(failed()).alias("failures"))
                 .drop("session_window"))
 
-    return _windowed(spark, source, output, checkpoint, build, end_of_input,
-                     max_files_per_trigger, delay)
+    # Merge a user's rows into sessions before the shuffle, so that a hot user
+    # sends sessions, not rows, to one task.
+    merge = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "true")
+    try:
+        return _windowed(spark, source, output, checkpoint, build, end_of_input,
+                         max_files_per_trigger, delay)
+    finally:
+        spark.conf.set(merge, before)
 
 
-BURST_OUT = T.StructType([
+BURSTS = T.StructType([
     T.StructField("log_id", T.LongType()), T.StructField("user_id", T.LongType()),
     T.StructField("attempted_at", T.TimestampNTZType()),
     T.StructField("window_failures", T.LongType())])
-BURST_STATE = T.StructType([
-    T.StructField("user_ids", T.ArrayType(T.LongType())),
-    T.StructField("log_ids", T.ArrayType(T.LongType())),
-    T.StructField("times", T.ArrayType(T.LongType())),
-    T.StructField("primary", T.ArrayType(T.BooleanType()))])
-_BURST_COLS = ["user_id", "log_id", "_t", "_primary"]
-
-
-def _burst_group(threshold: int, within_us: int, bucket_us: int):
-    """Stateful function for one (user hash, time bucket) group.
-
-    The group buffers the failures of its users in its time bucket (plus
-    the context copies from the previous bucket's tail) and judges them
-    once the watermark passes the bucket's end, when every failure that can
-    count for them has arrived; the state is then removed. Rows arriving
-    after that are behind the watermark and ignored.
+
+
+def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What batches before ``batch_id`` wrote to ``path``."""
+    try:
+        return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+    except AnalysisException:  # no batch has written there yet
+        return None
+
+
+def _block(column: str, size: int) -> Column:
+    return F.floor(F.col(column) / F.lit(size)).alias("id_block")
+
+
+def _earlier_in_blocks(spark: SparkSession, path: str, batch_id: int, batch: DataFrame,
+                       column: str, size: int) -> DataFrame | None:
+    """Rows of earlier batches in the id blocks that this batch touches.
+
+    Ids are given in arrival order, so a batch touches few blocks. They are
+    listed first: as a constant filter on the partition column they keep
+    Spark from opening any other block's files.
     """
-    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-           ) -> Iterator[pd.DataFrame]:
-        bucket = int(key[1])
-        end_ms = (bucket + 1) * bucket_us // 1000
-        held = (pd.DataFrame(dict(zip(_BURST_COLS, [list(x) for x in state.get])))
-                if state.exists else pd.DataFrame(columns=_BURST_COLS))
-        if state.hasTimedOut:
-            state.remove()
-            judged = _judge_bucket(held, threshold, within_us)
-            if len(judged):
-                yield judged
-            return
-        if state.getCurrentWatermarkMs() >= end_ms:
-            return
-        frames = [held] + [b[_BURST_COLS] for b in batches]
-        allrows = pd.concat([f for f in frames if len(f)], ignore_index=True) if any(
-            len(f) for f in frames) else held
-        state.update(tuple(allrows[c].tolist() for c in _BURST_COLS))
-        state.setTimeoutTimestamp(end_ms)
-
-    return fn
-
-
-def _judge_bucket(rows: pd.DataFrame, threshold: int, within_us: int) -> pd.DataFrame:
-    """Failures of a bucket with at least ``threshold`` same-user failures in [t - w, t]."""
-    out = []
-    for user, g in rows.groupby("user_id", sort=False):
-        ts = np.sort(g["_t"].to_numpy(dtype="int64"))
-        t = g["_t"].to_numpy(dtype="int64")
-        n = np.searchsorted(ts, t, "right") - np.searchsorted(ts, t - within_us, "left")
-        keep = g["_primary"].to_numpy(dtype=bool) & (n >= threshold)
-        if keep.any():
-            out.append(pd.DataFrame({"log_id": g["log_id"].to_numpy(dtype="int64")[keep],
-                                     "user_id": int(user),
-                                     "attempted_at": pd.to_datetime(t[keep], unit="us"),
-                                     "window_failures": n[keep].astype("int64")}))
-    if not out:
-        return pd.DataFrame(columns=["log_id", "user_id", "attempted_at", "window_failures"])
-    return pd.concat(out, ignore_index=True)
+    earlier = _earlier(spark, path, batch_id)
+    if earlier is None:
+        return None
+    blocks = [r.id_block for r in batch.select(_block(column, size)).distinct().collect()]
+    return earlier.where(F.col("id_block").isin([b for b in blocks if b is not None]))
 
 
 def run_failure_bursts(spark: SparkSession, source: str, output: str, checkpoint: str,
-                       threshold: int = 5, within_minutes: int = 15, delay: str = "7 days",
-                       bucket_minutes: int = 1440, user_buckets: int = 16,
+                       threshold: int = 5, within_minutes: int = 15, delay_days: int = 7,
                        end_of_input: bool = False,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Each failure completing ``threshold`` failures of its user within the window.
 
-    State is kept per (user hash bucket, time bucket), so no group holds more
-    than one time bucket of a hot user, and small users share groups instead
-    of paying one Python call each. A failure in the last ``within`` minutes
-    of a time bucket is also copied into the next bucket as context, so every
-    bucket sees all failures that can count for its own. At larger scale,
-    raise ``user_buckets`` and lower ``bucket_minutes``.
+    Failures are staged by day. A day is judged once, by the batch operator,
+    when the latest attempt seen is ``delay_days`` past its end; rows that
+    come later than that are ignored. Only the days judged and the one before
+    them are read, so no state grows with the stream and a hot user's day is
+    split like in the batch job. ``end_of_input=True`` judges the days left.
     """
-    within_us = within_minutes * MINUTE_US
-    bucket_us = bucket_minutes * MINUTE_US
+    out = output.rstrip("/")
+    paths = {k: f"{out}/{k}" for k in ("failures", "progress", "bursts")}
+    context = dt.timedelta(days=-(-within_minutes // 1440))
+
+    def closed_day(progress: DataFrame | None) -> dt.date | None:
+        """The last day that the attempts seen so far have closed."""
+        return None if progress is None else progress.agg(
+            F.date_sub(F.to_date(F.max("latest")), delay_days + 1)).first()[0]
+
+    def judge(after: dt.date | None, upto: dt.date | None, batch_id: int) -> None:
+        """Write the bursts of the days after ``after``, up to and including ``upto``."""
+        try:
+            staged = spark.read.parquet(paths["failures"])
+        except AnalysisException:  # no failure has arrived yet
+            return
+        if upto is not None:
+            staged = staged.where(F.col("day") <= F.lit(upto))
+        if after is not None:
+            staged = staged.where(F.col("day") > F.lit(after - context))
+        found = failure_bursts(staged.select(*LOG_COLUMNS), threshold, within_minutes)
+        if after is not None:
+            found = found.where(src.day_of("attempted_at") > F.lit(after))
+        batch_writer(paths["bursts"])(found.withColumn("batch_id", F.lit(batch_id)))
 
-    def build(s: DataFrame) -> DataFrame:
-        f = (s.where(failed() & F.col("user_id").isNotNull())
-             .withColumn("_t", F.unix_micros("_et")))
-        b = F.floor(F.col("_t") / F.lit(bucket_us))
-        tail = F.col("_t") >= (b + 1) * F.lit(bucket_us) - F.lit(within_us)
-        copies = f.withColumn("_home", b).withColumn(
-            "_bucket", F.explode(F.when(tail, F.array(b, b + 1)).otherwise(F.array(b))))
-        keyed = copies.select(F.pmod(F.xxhash64("user_id"), F.lit(user_buckets)).alias("_ub"),
-                              "_bucket", "user_id", "log_id", "_t",
-                              (F.col("_bucket") == F.col("_home")).alias("_primary"), "_et")
-        return keyed.groupBy("_ub", "_bucket").applyInPandasWithState(
-            _burst_group(threshold, within_us, bucket_us), BURST_OUT, BURST_STATE, "append",
-            GroupStateTimeout.EventTimeTimeout)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        before = closed_day(_earlier(spark, paths["progress"], batch_id))
+        fails = batch.where(failed() & F.col("user_id").isNotNull()
+                            & F.col("attempted_at").isNotNull())
+        batch_writer(paths["failures"], ("day",))(
+            fails.select(*LOG_COLUMNS, src.day_of("attempted_at").alias("day"),
+                         F.lit(batch_id).alias("batch_id")))
+        batch_writer(paths["progress"])(batch.agg(F.max("attempted_at").alias("latest"))
+                                        .withColumn("batch_id", F.lit(batch_id)))
+        now = closed_day(_earlier(spark, paths["progress"], batch_id + 1))
+        if now is not None and (before is None or now > before):
+            judge(before, now, batch_id)
 
-    return _windowed(spark, source, output, checkpoint, build, end_of_input,
-                     max_files_per_trigger, delay)
+    s = log_stream(spark, source, None, max_files_per_trigger)
+    q = _trigger(s.writeStream.option("checkpointLocation", f"{checkpoint}/query")
+                 .foreachBatch(handle)).start()
+    run_to_end(q)
+    if end_of_input:
+        judge(closed_day(_earlier(spark, paths["progress"], sys.maxsize)), None, FINAL_BATCH)
+    try:
+        return spark.read.schema(BURSTS).parquet(paths["bursts"]).select(*BURSTS.fieldNames())
+    except AnalysisException:  # no day has been judged yet
+        return spark.createDataFrame([], BURSTS)
 
 
-def run_user_login_summary(spark: SparkSession, source: str, output: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running per-user summary; every micro-batch publishes the users it changed.
+def _new_first_copies(spark: SparkSession, batch: DataFrame, batch_id: int, seen: str,
+                      block_size: int) -> DataFrame:
+    """Rows of a micro-batch whose log_id no earlier batch wrote to ``seen``.
 
-    Replays are dropped however far apart they arrive (the seen log_ids are
-    streaming state), and no row is ever late. ``output`` holds the changed
-    rows of each batch under ``batch_id``; :func:`current_user_login_summary`
-    reads the latest row per user.
+    Within the batch the first copy in file order wins (a per-log_id
+    minimum over file position). Adds ``id_block`` and ``batch_id``, by which
+    ``seen`` is partitioned.
     """
-    s = (log_stream(spark, source, None, max_files_per_trigger)
-         .dropDuplicates(["log_id"]).where(F.col("user_id").isNotNull()))
-    agg = s.groupBy("user_id").agg(
-        F.count("*").alias("attempts"), F.count_if(succeeded()).alias("successes"),
-        F.count_if(failed()).alias("failures"),
-        F.max(F.when(succeeded(), F.col("attempted_at"))).alias("last_success_at"),
-        F.max(F.when(failed(), F.col("attempted_at"))).alias("last_failure_at"),
-        F.max("log_id").alias("last_seen_log_id"))
-    write = batch_writer(output)
-    q = (_trigger(agg.writeStream.outputMode("update")
-                  .option("checkpointLocation", f"{checkpoint}/query")
-                  .foreachBatch(lambda df, bid: write(df.withColumn("batch_id", F.lit(bid)))))
-         .start())
-    run_to_end(q)
-    return current_user_login_summary(spark, output)
+    first = (batch.groupBy("log_id")
+             .agg(F.min(F.struct("_file", "_row", *LOG_COLUMNS[1:])).alias("_f"))
+             .select("log_id", *[F.col(f"_f.{c}").alias(c) for c in LOG_COLUMNS[1:]],
+                     _block("log_id", block_size), F.lit(batch_id).alias("batch_id")))
+    earlier = _earlier_in_blocks(spark, seen, batch_id, batch, "log_id", block_size)
+    return first if earlier is None else first.join(earlier.select("log_id"), "log_id", "left_anti")
 
 
-def current_user_login_summary(spark: SparkSession, output: str) -> DataFrame:
-    """The latest published row of every user."""
-    rows = spark.read.parquet(output)
-    cols = [c for c in rows.columns if c not in ("user_id", "batch_id")]
-    latest = rows.groupBy("user_id").agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
-    return latest.select("user_id", *[F.col(f"r.{c}").alias(c) for c in cols])
+def run_user_login_summary(spark: SparkSession, source: str, output: str, checkpoint: str,
+                           max_files_per_trigger: int | None = None,
+                           block_size: int = ID_BLOCK) -> DataFrame:
+    """Running per-user summary; every micro-batch publishes its share for the users it saw.
 
+    Replays are dropped however far apart they arrive, by looking their
+    log_ids up in ``seen``, and no row is ever late. ``summary`` holds each
+    batch's counts per user; :func:`current_user_login_summary` adds them up.
+    """
+    out = output.rstrip("/")
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-    except AnalysisException:  # no batch has written there yet
-        return None
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = _new_first_copies(spark, batch, batch_id, f"{out}/seen",
+                                  block_size).checkpoint(eager=True)
+        batch_writer(f"{out}/seen", ("id_block",))(fresh.select("log_id", "id_block", "batch_id"))
+        batch_writer(f"{out}/summary")(
+            fresh.where(F.col("user_id").isNotNull()).groupBy("user_id", "batch_id").agg(
+                F.count("*").alias("attempts"), F.count_if(succeeded()).alias("successes"),
+                F.count_if(failed()).alias("failures"),
+                F.max(F.when(succeeded(), F.col("attempted_at"))).alias("last_success_at"),
+                F.max(F.when(failed(), F.col("attempted_at"))).alias("last_failure_at"),
+                F.max("log_id").alias("last_seen_log_id")))
 
+    s = log_stream(spark, source, None, max_files_per_trigger)
+    q = _trigger(s.writeStream.option("checkpointLocation", f"{checkpoint}/query")
+                 .foreachBatch(handle)).start()
+    run_to_end(q)
+    return current_user_login_summary(spark, output)
 
-def _new_first_copies(spark: SparkSession, batch: DataFrame, batch_id: int,
-                      store: str) -> DataFrame:
-    """Rows of a micro-batch whose log_id was not written by an earlier batch.
 
-    Within the batch the first copy in file order wins (a per-log_id
-    minimum over file position). A replay repeats its attempted_at, so
-    earlier output is searched only in the day partitions this batch
-    touches. Adds ``day``.
-    """
-    first = (batch.groupBy("log_id")
-             .agg(F.min(F.struct("_file", "_row", *LOG_COLUMNS[1:])).alias("_f"))
-             .select("log_id", *[F.col(f"_f.{c}").alias(c) for c in LOG_COLUMNS[1:]])
-             .withColumn("day", src.day_of("attempted_at")))
-    seen = _earlier(spark, store, batch_id)
-    if seen is None:
-        return first
-    days = first.select("day").distinct()
-    seen = seen.join(F.broadcast(days), "day", "left_semi").select("log_id", "day")
-    return first.join(seen, ["log_id", "day"], "left_anti")
+def current_user_login_summary(spark: SparkSession, output: str) -> DataFrame:
+    """One row per user over all batches published so far."""
+    return spark.read.parquet(f"{output.rstrip('/')}/summary").groupBy("user_id").agg(
+        *[F.sum(c).alias(c) for c in ("attempts", "successes", "failures")],
+        *[F.max(c).alias(c) for c in ("last_success_at", "last_failure_at", "last_seen_log_id")])
 
 
 def run_dedupe_login_logs(spark: SparkSession, source: str, output: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None,
+                          block_size: int = ID_BLOCK) -> DataFrame:
     """Pass each log_id through once, the first copy in file order.
 
-    Replays are found in earlier output of the same day, so no state grows
-    with the stream; each batch writes under its own ``batch_id``.
+    Replays are found in earlier output, which is partitioned by blocks of
+    log_ids, so no state grows with the stream; each batch writes under its
+    own ``batch_id``.
     """
     store = f"{output.rstrip('/')}/store"
-    write = batch_writer(store, ("day",))
+    write = batch_writer(store, ("id_block",))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_first_copies(spark, batch, batch_id, store)
-        write(fresh.withColumn("batch_id", F.lit(batch_id)))
+        write(_new_first_copies(spark, batch, batch_id, store, block_size))
 
     s = log_stream(spark, source, None, max_files_per_trigger)
     q = _trigger(s.writeStream.option("checkpointLocation", f"{checkpoint}/query")
@@ -314,8 +303,8 @@ def run_dedupe_login_logs(spark: SparkSession, source: str, output: str, checkpo
 
 
 def run_enrich_login_logs(spark: SparkSession, source: str, accounts_path: str, output: str,
-                          checkpoint: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          checkpoint: str, max_files_per_trigger: int | None = None,
+                          block_size: int = ID_BLOCK) -> DataFrame:
     """Log rows joined as they arrive to the static account table, each once.
 
     Replays are dropped as in :func:`run_dedupe_login_logs`, against this
@@ -324,17 +313,16 @@ def run_enrich_login_logs(spark: SparkSession, source: str, accounts_path: str,
     when its measured size allows.
     """
     store = f"{output.rstrip('/')}/store"
-    write = batch_writer(store, ("day",))
+    write = batch_writer(store, ("id_block",))
     accounts = src.read_accounts(spark, accounts_path).select(
         "user_id", F.col("email").alias("account_email"), "role", "country")
     cols = ["log_id", "user_id", "attempted_at", "is_success", "ip_address", "logged_email",
             "account_email", "role", "country"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_first_copies(spark, batch, batch_id, store)
-        enriched = (fresh.withColumnRenamed("email", "logged_email")
-                    .join(accounts, "user_id", "left").select(*cols, "day"))
-        write(enriched.withColumn("batch_id", F.lit(batch_id)))
+        fresh = _new_first_copies(spark, batch, batch_id, store, block_size)
+        write(fresh.withColumnRenamed("email", "logged_email")
+              .join(accounts, "user_id", "left").select(*cols, "id_block", "batch_id"))
 
     s = log_stream(spark, source, None, max_files_per_trigger)
     q = _trigger(s.writeStream.option("checkpointLocation", f"{checkpoint}/query")
@@ -344,8 +332,8 @@ def run_enrich_login_logs(spark: SparkSession, source: str, accounts_path: str,
 
 
 def run_load_login_logs(spark: SparkSession, source: str, accounts_path: str, output: str,
-                        checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        checkpoint: str, max_files_per_trigger: int | None = None,
+                        block_size: int = ID_BLOCK) -> DataFrame:
     """The declared-rule log load, one micro-batch at a time.
 
     Each batch is judged against the accounts and every row stored or
@@ -360,18 +348,13 @@ def run_load_login_logs(spark: SparkSession, source: str, accounts_path: str, ou
     out = output.rstrip("/")
     paths = {k: f"{out}/{k}" for k in ("store", "quarantine", "verdicts", "keys")}
     accounts = src.read_accounts(spark, accounts_path)
-    block = F.floor(F.col("log_id") / F.lit(ID_BLOCK)).alias("id_block")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = _earlier(spark, paths["keys"], batch_id)
-        stored = None
-        if earlier is not None:
-            blocks = batch.select(block).distinct()
-            stored = earlier.join(blocks, "id_block", "left_semi").select(*LOG_COLUMNS)
+        stored = _earlier_in_blocks(spark, paths["keys"], batch_id, batch, "log_id", block_size)
         judged = ld.judge_log_batch(batch, accounts, stored, ordered=True).withColumn(
             "batch_id", F.lit(batch_id)).checkpoint(eager=True)
         batch_writer(paths["keys"], ("id_block",))(
-            judged.select(*LOG_COLUMNS, block, "batch_id"))
+            judged.select(*LOG_COLUMNS, _block("log_id", block_size), "batch_id"))
         batch_writer(paths["store"], ("day",))(
             judged.where(F.col("outcome") == "accepted")
             .select(*LOG_COLUMNS, src.day_of("attempted_at").alias("day"), "batch_id"))
@@ -387,51 +370,43 @@ def run_load_login_logs(spark: SparkSession, source: str, accounts_path: str, ou
 
 
 def run_record_login_attempts(spark: SparkSession, source: str, accounts_path: str,
-                              output: str, checkpoint: str,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw attempts turned into log rows as they arrive.
-
-    A seq already judged by an earlier batch is skipped; logged rows are
-    numbered after the largest log_id written so far, which equals the
-    batch numbering when seqs arrive in increasing order.
-
-    Judged seqs are kept in the job's ``seqs`` table, partitioned by blocks
-    of consecutive seqs, so a batch reads only the blocks it touches; the
-    largest log_id so far is one row per batch in ``progress``.
+                              output: str, checkpoint: str, end_of_input: bool = False,
+                              max_files_per_trigger: int | None = None,
+                              block_size: int = ID_BLOCK) -> DataFrame:
+    """Raw attempts judged as they arrive and numbered once all are there.
+
+    Each micro-batch writes its verdicts to ``judged``, by blocks of
+    consecutive seqs, and skips the seqs that an earlier batch judged. A
+    log_id is the rank of its seq among all logged rows, and seqs may arrive
+    in any order: ``end_of_input=True`` therefore numbers the logged rows and
+    writes them to ``store``, by day. Until then ``log_id`` is null.
     """
     out = output.rstrip("/")
-    paths = {k: f"{out}/{k}" for k in ("store", "set_aside", "verdicts", "seqs", "progress")}
+    paths = {k: f"{out}/{k}" for k in ("store", "set_aside", "judged")}
     accounts = src.read_accounts(spark, accounts_path)
-    block = F.floor(F.col("seq") / F.lit(ID_BLOCK)).alias("seq_block")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.drop("_file", "_row")
-        seen = _earlier(spark, paths["seqs"], batch_id)
-        start = 0
+        seen = _earlier_in_blocks(spark, paths["judged"], batch_id, batch, "seq", block_size)
         if seen is not None:
-            blocks = batch.select(block).distinct()
-            batch = batch.join(seen.join(blocks, "seq_block", "left_semi").select("seq"),
-                               "seq", "left_anti")
-            start = _earlier(spark, paths["progress"], batch_id).agg(
-                F.coalesce(F.max("last_log_id"), F.lit(0))).first()[0]
-        verdicts = ld.judge_attempts(batch, accounts, int(start)).withColumn(
-            "batch_id", F.lit(batch_id))
-        batch_writer(paths["seqs"], ("seq_block",))(
-            verdicts.select("seq", block, "batch_id").distinct())
-        batch_writer(paths["progress"])(verdicts.agg(
-            F.coalesce(F.max("log_id"), F.lit(start)).cast("long").alias("last_log_id"))
-            .withColumn("batch_id", F.lit(batch_id)))
-        batch_writer(paths["store"], ("day",))(
-            verdicts.where(F.col("outcome") == "logged")
-            .select(*LOG_COLUMNS, src.day_of("attempted_at").alias("day"), "batch_id"))
+            batch = batch.join(seen.select("seq"), "seq", "left_anti")
+        judged = ld.judge_attempts(batch, accounts).withColumn("batch_id", F.lit(batch_id))
+        batch_writer(paths["judged"], ("id_block",))(
+            judged.select("*", _block("seq", block_size)))
         batch_writer(paths["set_aside"])(
-            verdicts.where(F.col("outcome") != "logged")
+            judged.where(F.col("outcome") != "logged")
             .select("seq", "outcome", "ip_address", "email", "attempted_at", "batch_id"))
-        batch_writer(paths["verdicts"])(verdicts)
 
-    s = src.stream_table(spark, source, "login_attempts", max_files_per_trigger).select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    s = src.stream_table(spark, source, "login_attempts", max_files_per_trigger)
     q = _trigger(s.writeStream.option("checkpointLocation", f"{checkpoint}/query")
                  .foreachBatch(handle)).start()
     run_to_end(q)
-    return spark.read.parquet(paths["verdicts"]).drop("batch_id")
+    judged = spark.read.parquet(paths["judged"]).drop("id_block", "batch_id")
+    if not end_of_input:
+        return judged.select(*ld.ATTEMPT_VERDICT[:2], F.lit(None).cast("long").alias("log_id"),
+                             *ld.ATTEMPT_VERDICT[3:])
+    numbered = ld.number_attempts(judged)
+    batch_writer(paths["store"], ("day",))(
+        numbered.where(F.col("outcome") == "logged")
+        .select(*LOG_COLUMNS, src.day_of("attempted_at").alias("day"),
+                F.lit(FINAL_BATCH).alias("batch_id")))
+    return numbered

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import re
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gatelog.functions.columns import canonical_token
 from gatelog.plans import jobs, reference_sql
+from gatelog.schema import ACCOUNTS, LOGIN_LOGS
 from gatelog.sources import tables as src
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck, spark_rows
@@ -56,16 +58,72 @@ def test_load_signups_writes_snapshot_and_quarantine(spark, scratch):
     assert ids == list(range(top + 1, top + 1 + len(ids)))
 
 
-def test_load_login_logs_rerun_adds_nothing(spark, scratch):
+def _files(folder: str) -> set[str]:
+    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names
+            if f.endswith(".parquet")}
+
+
+APPENDING = {"login_logs": (jobs.load_login_logs_job, "log_id", "quarantine"),
+             "login_attempts": (jobs.record_login_attempts_job, "seq", "set_aside")}
+
+
+@pytest.mark.parametrize("table", APPENDING)
+def test_repeated_batch_changes_nothing(spark, scratch, table):
+    job, key, _ = APPENDING[table]
+    folder, out = data_dir("odd"), f"{scratch}/out"
+    args = (spark, src.table_path(folder, table), src.table_path(folder, "accounts"), out, NOW)
+    first = spark_rows(job(*args))
+    files = _files(out)
+    again = job(*args)
+    assert_same(spark_rows(again), first, again.columns)
+    assert again.select(key).distinct().count() == len(first)
+    assert _files(out) == files
+
+
+@pytest.mark.parametrize("table", APPENDING)
+def test_interrupted_batch_is_completed(spark, scratch, table, monkeypatch):
+    job, _, aside = APPENDING[table]
     folder = data_dir("odd")
-    out = f"{scratch}/out"
-    args = (spark, src.table_path(folder, "login_logs"), src.table_path(folder, "accounts"), out,
-            NOW)
-    first = jobs.load_login_logs_job(*args)
-    stored = src.read_log_store(spark, f"{out}/store").count()
-    assert stored == first.where("outcome = 'accepted'").count()
-    jobs.load_login_logs_job(*args)
-    assert src.read_log_store(spark, f"{out}/store").count() == stored
+    inputs = (spark, src.table_path(folder, table), src.table_path(folder, "accounts"))
+    whole = job(*inputs, f"{scratch}/whole", NOW)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped between two writes")
+
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "_append", stop)
+        with pytest.raises(RuntimeError):
+            job(*inputs, f"{scratch}/out", NOW)
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "_mark_done", stop)
+        with pytest.raises(RuntimeError):
+            job(*inputs, f"{scratch}/out", NOW)
+    done = job(*inputs, f"{scratch}/out", NOW)
+    assert_same(spark_rows(done), spark_rows(whole), done.columns)
+    for part in ("store", aside, "verdicts"):
+        a, b = (spark.read.parquet(f"{scratch}/{run}/{part}") for run in ("out", "whole"))
+        assert_same(spark_rows(a), spark_rows(b), a.columns)
+
+
+def test_second_batch_is_judged_against_the_first(spark, scratch):
+    rows = [(1, 7, "192.0.2.1", "a@example.com", NOW, True),
+            (2, 7, "192.0.2.1", "a@example.com", NOW, False)]
+    later = [rows[0], (2, 7, "192.0.2.9", "a@example.com", NOW, False),
+             (3, 7, "192.0.2.1", "a@example.com", NOW, True)]
+    spark.createDataFrame([(7,) + (None,) * 19], ACCOUNTS).write.parquet(f"{scratch}/accounts")
+    for name, part in (("one", rows), ("two", later), ("none", [])):
+        spark.createDataFrame(part, LOGIN_LOGS).coalesce(1).write.parquet(f"{scratch}/{name}")
+
+    def load(name):
+        got = jobs.load_login_logs_job(spark, f"{scratch}/{name}", f"{scratch}/accounts",
+                                       f"{scratch}/out", NOW)
+        return sorted((r.log_id, r.outcome) for r in got.collect())
+
+    assert load("none") == []
+    assert load("one") == [(1, "accepted"), (2, "accepted")]
+    assert load("two") == [(3, "accepted")]
+    assert src.read_log_store(spark, f"{scratch}/out/store").count() == 3
+    assert [r.log_id for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()] == [2]
 
 
 def test_record_login_attempts_writes_no_secret(spark, scratch):

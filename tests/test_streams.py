@@ -11,6 +11,7 @@ import datetime as dt
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from gatelog.plans import jobs, reports
@@ -48,10 +49,10 @@ def _release(paths, start: int, stop: int) -> None:
         os.utime(dst, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
-def _stream_twice(spark, scratch, table: str, run) -> object:
+def _stream_twice(spark, scratch, table: str, run, folder: str = "sf0.01") -> object:
     """Stream the first half, restart, stream the rest; return the last result."""
     inbox = f"{scratch}/inbox"
-    paths = _cut(spark, src.table_path(data_dir(FOLDER), table), inbox)
+    paths = _cut(spark, src.table_path(data_dir(folder), table), inbox)
     _release(paths, 0, PIECES // 2)
     run(inbox, False)
     _release(paths, PIECES // 2, PIECES)
@@ -145,28 +146,62 @@ def test_stream_dedupe_login_logs(spark, scratch):
     assert_same(spark_rows(got), spark_rows(batch), got.columns)
 
 
-def test_stream_load_login_logs(spark, scratch):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_load_login_logs(spark, scratch, folder):
     def run(inbox, last):
-        return sj.run_load_login_logs(spark, inbox, src.table_path(data_dir(FOLDER), "accounts"),
+        return sj.run_load_login_logs(spark, inbox, src.table_path(data_dir(folder), "accounts"),
                                       f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
 
-    got = _stream_twice(spark, scratch, "login_logs", run)
-    batch = jobs.load_login_logs(spark, data_dir(FOLDER))
+    got = _stream_twice(spark, scratch, "login_logs", run, folder)
+    batch = jobs.load_login_logs_job(spark, src.table_path(data_dir(folder), "login_logs"),
+                                     src.table_path(data_dir(folder), "accounts"),
+                                     f"{scratch}/batch", dt.datetime(2026, 7, 1))
     assert_same(spark_rows(got), spark_rows(batch), got.columns)
+    aside, expected = (spark.read.parquet(f"{scratch}/{run}/quarantine")
+                       .select(*LOGIN_LOGS.fieldNames(), "rules") for run in ("out", "batch"))
+    assert_same(spark_rows(aside), spark_rows(expected), aside.columns)
 
 
-def test_stream_record_login_attempts(spark, scratch):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_record_login_attempts(spark, scratch, folder):
     def run(inbox, last):
         return sj.run_record_login_attempts(
-            spark, inbox, src.table_path(data_dir(FOLDER), "accounts"), f"{scratch}/out",
-            f"{scratch}/ck", max_files_per_trigger=1)
+            spark, inbox, src.table_path(data_dir(folder), "accounts"), f"{scratch}/out",
+            f"{scratch}/ck", end_of_input=last, max_files_per_trigger=1)
 
-    got = _stream_twice(spark, scratch, "login_attempts", run)
-    batch = jobs.record_login_attempts(spark, data_dir(FOLDER))
+    got = _stream_twice(spark, scratch, "login_attempts", run, folder)
+    batch = jobs.record_login_attempts(spark, data_dir(folder))
     assert_same(spark_rows(got.select(*batch.columns)), spark_rows(batch), batch.columns)
+    logged = batch.where("outcome = 'logged'").count()
+    assert src.read_log_store(spark, f"{scratch}/out/store").count() == logged
     assert "secret" not in spark.read.parquet(f"{scratch}/out/set_aside").columns
 
 
+def test_replays_are_sought_only_in_the_blocks_of_a_batch(spark, scratch):
+    t = dt.datetime(2026, 3, 1)
+
+    def release(ids):
+        rows = [(n, 7, "192.0.2.1", "a@example.com", t, True) for n in ids]
+        spark.createDataFrame(rows, LOGIN_LOGS).coalesce(1).write.mode("append").parquet(
+            f"{scratch}/inbox")
+
+    def run():
+        return sj.run_dedupe_login_logs(spark, f"{scratch}/inbox", f"{scratch}/out",
+                                        f"{scratch}/ck", block_size=10)
+
+    release([1, 11, 21])
+    run()
+    # Spoil the middle block's file for this test: opening it would fail.
+    block = f"{scratch}/out/store/id_block=1/batch_id=0"
+    for name in os.listdir(block):
+        with open(f"{block}/{name}", "wb") as f:
+            f.write(b"not a Parquet file")
+    release([21, 22])
+    run()
+    kept = spark.read.parquet(f"{scratch}/out/store").where("id_block = 2")
+    assert sorted(r.log_id for r in kept.collect()) == [21, 22]
+
+
 def test_stream_load_odd_rows_across_batches(spark, scratch):
     import datetime as dt
 
