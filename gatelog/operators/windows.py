@@ -10,9 +10,9 @@ no partition holds more than one bucket of one key.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -65,59 +65,30 @@ def previous_time(df: DataFrame, keys: Sequence[str], order: str, out: str,
             .drop("_b", "_in", "_carry"))
 
 
-def trailing_window(rows: DataFrame, keys: Sequence[str], width_us: int,
-                    aggregates: dict[str, Callable[[WindowSpec], Column]],
-                    is_event: Column | None = None, is_probe: Column | None = None,
-                    include_probe_instant: bool = True,
-                    bucket_us: int | None = None) -> DataFrame:
-    """Aggregate, for each probe row, the event rows of its key in a trailing window.
-
-    ``rows`` carries ``keys`` and ``_t`` (microseconds); ``is_event`` and
-    ``is_probe`` mark which rows are aggregated and which get results (all
-    rows by default; a row may be both), exposed to the aggregates as the
-    boolean columns ``_ev`` and ``_pr``. Each aggregate is built from the
-    window spec, e.g. ``lambda w: F.count(F.when("_ev", 1)).over(w)``. The
-    window is [t - width, t], or [t - width, t) without
-    ``include_probe_instant``. Returns the probe rows with the aggregates.
-
-    Rows are split into (key, time bucket) partitions at least four window
-    widths wide; an event in the last ``width`` of its bucket is also
-    copied into the next bucket, so every probe finds all its events in its
-    own bucket and one range-frame window computes the aggregates, with no
-    other shuffle and no task holding more than one bucket of a key.
-    """
-    keys = list(keys)
-    ev = F.lit(True) if is_event is None else is_event
-    pr = F.lit(True) if is_probe is None else is_probe
-    bucket = max(bucket_us or DEFAULT_BUCKET_US, 4 * width_us)
-    home = F.floor(F.col("_t") / F.lit(bucket))
-    staged = rows.select("*", home.alias("_home"), ev.alias("_ev"), pr.alias("_pr"))
-    tail = F.col("_ev") & (F.col("_t") >= (F.col("_home") + 1) * F.lit(bucket) - F.lit(width_us))
-    staged = staged.withColumn(
-        "_bk", F.explode(F.when(tail, F.array(F.col("_home"), F.col("_home") + 1))
-                         .otherwise(F.array(F.col("_home")))))
-    last = 0 if include_probe_instant else -1
-    w = Window.partitionBy(*keys, "_bk").orderBy("_t").rangeBetween(-width_us, last)
-    done = staged.select("*", *[make(w).alias(name) for name, make in aggregates.items()])
-    return (done.where(F.col("_pr") & (F.col("_bk") == F.col("_home")))
-            .drop("_home", "_ev", "_pr", "_bk"))
-
-
-def trailing_count(rows: DataFrame, keys: Sequence[str], width_us: int, is_event: Column,
-                   is_probe: Column, include_probe_instant: bool = True,
-                   bucket_us: int | None = None, out: str = "window_count") -> DataFrame:
+def trailing_counts(rows: DataFrame, keys: Sequence[str], width_us: int,
+                    events: dict[str, Column], is_probe: Column | None = None,
+                    include_probe_instant: bool = True, bucket_us: int | None = None,
+                    latest: str | None = None) -> DataFrame:
     """For each probe row, count event rows of the same key in a trailing window.
 
-    ``rows``, the window and the result are those of :func:`trailing_window`,
-    with the count in ``out``. An event covers the probe times for which it
-    is in the window: it adds 1 where its cover starts and takes 1 away
-    behind its end, so a running sum counts the covers that hold a probe.
-    The work grows with the rows, however many fall into one window. A cover
-    that crosses a bucket border is copied whole into the next bucket.
+    ``rows`` carries ``keys`` and ``_t`` (microseconds). ``events`` names each
+    count and the rows it counts; ``is_probe`` marks the rows that get results
+    (all by default; a row may be both). The window is [t - width, t], or
+    [t - width, t) without ``include_probe_instant``. ``latest`` names a column
+    for the time of the last event of any kind in the window, null if none.
+    Returns the probe rows with the new columns.
+
+    An event covers the probe times for which it is in the window: it adds 1
+    where its cover starts and takes 1 away behind its end, so a running sum
+    counts the covers that hold a probe. The work grows with the rows,
+    however many fall into one window. Rows are split into (key, time bucket)
+    partitions; a cover that crosses a bucket border is copied whole into the
+    next bucket.
     """
-    ev = F.lit(True) if is_event is None else is_event
     pr = F.lit(True) if is_probe is None else is_probe
     keys = list(keys)
+    flags = {f"_ev{i}": F.coalesce(c, F.lit(False)) for i, c in enumerate(events.values())}
+    ev = F.array_contains(F.array(*[F.col(f) for f in flags]), True)
     bucket = max(bucket_us or DEFAULT_BUCKET_US, 2 * width_us)
     home = F.floor(F.col("_t") / F.lit(bucket))
     begin = F.col("_t") if include_probe_instant else F.col("_t") + 1
@@ -135,10 +106,24 @@ def trailing_count(rows: DataFrame, keys: Sequence[str], width_us: int, is_event
     marks = F.concat(F.when(pr, F.array(mark(home, F.col("_t"), 0, True))).otherwise(none),
                      F.when(ev, cover(home)).otherwise(none),
                      F.when(crosses, cover(home + 1)).otherwise(none))
-    staged = rows.withColumn("_m", F.explode(marks)).select("*", "_m.*").drop("_m")
+    staged = (rows.withColumns(flags).withColumn("_m", F.explode(marks))
+              .select("*", "_m.*").drop("_m"))
     upto = Window.partitionBy(*keys, "b").orderBy("x").rangeBetween(Window.unboundedPreceding, 0)
-    return (staged.withColumn(out, F.sum("d").over(upto).cast("long")).where("p")
-            .drop("b", "x", "d", "p"))
+    found = {name: F.sum(F.when(F.col(flag), F.col("d")).otherwise(0)).over(upto).cast("long")
+             for name, flag in zip(events, flags)}
+    if latest:
+        last = F.max(F.when(F.col("d") == 1, F.col("_t"))).over(upto)
+        found[latest] = F.when(last >= F.col("_t") - F.lit(width_us), last)
+    return (staged.select("*", *[c.alias(name) for name, c in found.items()]).where("p")
+            .drop("b", "x", "d", "p", *flags))
+
+
+def trailing_count(rows: DataFrame, keys: Sequence[str], width_us: int, is_event: Column,
+                   is_probe: Column, include_probe_instant: bool = True,
+                   bucket_us: int | None = None, out: str = "window_count") -> DataFrame:
+    """:func:`trailing_counts` of one kind of event, in ``out``."""
+    return trailing_counts(rows, keys, width_us, {out: is_event}, is_probe,
+                           include_probe_instant, bucket_us)
 
 
 def trailing_distinct(events: DataFrame, probes: DataFrame, keys: Sequence[str],

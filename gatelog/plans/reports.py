@@ -280,12 +280,13 @@ def ip_user_components(spark: SparkSession, folder: str, crowd: int = 50) -> Dat
 def login_failure_model(spark: SparkSession, folder: str,
                         split: dt.datetime = SCORING_FROM) -> DataFrame:
     """Train on history, save the model, reload it and score attempts from ``split``."""
-    logs = _logs(spark, folder)
     path = scratch_path(spark, "failure_model")
-    rows = lg.distinct_logs(logs).where(F.col("is_success").isNotNull())
+    # Training and scoring read these rows many times: drop replays only once.
+    rows = (lg.distinct_logs(_logs(spark, folder)).where(F.col("is_success").isNotNull())
+            .checkpoint(eager=True))
     recent = ml.recency_features(rows).checkpoint(eager=True)
-    ml.train_failure_model(logs, split, model_path=path, recent=recent)
-    return ml.score_failures(logs, split, path, recent=recent)
+    ml.train_failure_model(rows, split, model_path=path, recent=recent, replays=False)
+    return ml.score_failures(rows, split, path, recent=recent, replays=False)
 
 
 def ip_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:

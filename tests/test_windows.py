@@ -15,6 +15,7 @@ from gatelog.operators.windows import (
     previous_time,
     running_sum,
     trailing_count,
+    trailing_counts,
     trailing_distinct,
 )
 
@@ -50,6 +51,19 @@ def test_trailing_count(spark, seed, inclusive):
         assert got[i] == want
 
 
+def test_trailing_counts_of_two_kinds_and_latest_event(spark):
+    rows = _rows(8)
+    out = trailing_counts(_df(spark, rows), ["k"], WIDTH,
+                          {"evs": F.col("ev"), "ones": F.col("m") == "u1"},
+                          include_probe_instant=False, bucket_us=BUCKET, latest="last")
+    got = {r.id: (r.evs, r.ones, r["last"]) for r in out.collect()}
+    for i, k, t, _, _ in rows:
+        near = [r for r in rows if r[1] == k and t - WIDTH <= r[2] < t]
+        times = [r[2] for r in near if r[4] or r[3] == "u1"]
+        assert got[i] == (sum(r[4] for r in near), sum(r[3] == "u1" for r in near),
+                          max(times, default=None))
+
+
 @pytest.mark.parametrize("seed", [4, 5])
 def test_trailing_distinct(spark, seed):
     rows = _rows(seed)
