@@ -171,3 +171,39 @@ def test_expire_old_logs_store_holds_only_kept_days(spark, scratch):
     kept = report.where("action = 'kept'").agg(F.sum("log_rows")).first()[0]
     assert store.count() == kept
     assert store.agg(F.min("attempted_at")).first()[0] >= dt.datetime(2026, 4, 2)
+
+
+# Job, its input table, the outcome that changes an account (None: every verdict does),
+# and what holds for a changed row (None: the row is gone).
+SNAPSHOTS = {
+    "apply": (jobs.apply_account_changes_job, ["account_changes", "accounts"], "applied",
+              "email <=> v.email AND phone_number <=> v.phone_number"),
+    "redeem": (jobs.redeem_verification_tokens_job, ["token_redemptions", "accounts"], "redeemed",
+               "is_verified AND is_active AND verification_token IS NULL"),
+    "lock": (jobs.lock_out_accounts_job, ["login_logs", "accounts"], None, "is_locked_out"),
+    "purge": (jobs.purge_expired_tokens_job, ["accounts"], None,
+              "verification_token IS NULL AND verification_token_expiry IS NULL"),
+    "delete": (jobs.delete_accounts_job, ["delete_requests", "accounts", "login_logs"], "deleted",
+               None),
+}
+
+
+@pytest.mark.parametrize("name", SNAPSHOTS)
+def test_snapshot_changes_only_the_judged_accounts(spark, scratch, name):
+    job, tables, outcome, holds = SNAPSHOTS[name]
+    folder = data_dir("sf0.01")
+    verdicts = job(spark, *[src.table_path(folder, t) for t in tables], f"{scratch}/out", NOW)
+    changed = verdicts if outcome is None else verdicts.where(F.col("outcome") == outcome)
+    ids = changed.select("user_id").distinct()
+    before = src.read_accounts(spark, src.table_path(folder, "accounts"))
+    after = src.read_accounts(spark, f"{scratch}/out/accounts")
+    same = before.join(ids, "user_id", "left_anti").select(*before.columns)
+    rest = after.join(ids, "user_id", "left_anti").select(*before.columns)
+    assert same.exceptAll(rest).isEmpty() and rest.exceptAll(same).isEmpty()
+    touched = after.alias("a").join(changed.alias("v"), F.col("a.user_id") == F.col("v.user_id"))
+    assert ids.count() > 0
+    assert touched.count() == (0 if holds is None else ids.count())
+    if holds is not None:
+        columns = [F.col(f"a.{c}").alias(c) for c in after.columns]
+        assert touched.select(*columns, F.struct("v.*").alias("v")).where(
+            f"NOT coalesce({holds}, false)").isEmpty()
