@@ -268,17 +268,20 @@ def credential_stuffing_targets(logs: DataFrame, addresses: int = 10) -> DataFra
             .where(F.col("distinct_ips") >= addresses))
 
 
+def first_uses(logs: DataFrame) -> DataFrame:
+    """First log row ``f`` of each (user, address key) by (attempted_at, log_id)."""
+    return (logs.where(F.col("user_id").isNotNull())
+            .groupBy("user_id", address_key("ip_address").alias("ip_address"))
+            .agg(F.min(F.struct("attempted_at", "log_id", "is_success")).alias("f")))
+
+
 def new_ip_successes(logs: DataFrame) -> DataFrame:
     """Successes from an address key the user had not used in any earlier row.
 
     Only the first row of each (user, address) pair by (attempted_at, log_id)
     can qualify, so this is one aggregate, with no window over the user.
     """
-    rows = (logs.where(F.col("user_id").isNotNull())
-            .withColumn("ip_address", address_key("ip_address")))
-    first = (rows.groupBy("user_id", "ip_address")
-             .agg(F.min(F.struct("attempted_at", "log_id", "is_success")).alias("f")))
-    return (first.where(F.col("f.is_success") == F.lit(True))
+    return (first_uses(logs).where(F.col("f.is_success") == F.lit(True))
             .select(F.col("f.log_id").alias("log_id"), "user_id", "ip_address",
                     F.col("f.attempted_at").alias("attempted_at")))
 
@@ -329,25 +332,30 @@ def failure_rate_by_country(logs: DataFrame, accounts: DataFrame) -> DataFrame:
                     F.col("users").cast("long")))
 
 
-def login_sessions(logs: DataFrame, gap_minutes: int = 30,
-                   bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
-    """Sessions per user: a new one starts after more than ``gap`` of silence.
+def numbered_sessions(rows: DataFrame, gap_minutes: int,
+                      bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+    """Add ``_session``: a user's next number after more than ``gap`` of silence.
 
-    Session starts come from a trailing count (no earlier row within the
-    gap) and the session number is a running count of starts, both
-    skew-safe; the sessions themselves are an ordinary aggregate. Rows at the
-    same instant share their start flag, and a running count includes ties,
-    so they share a session.
+    ``rows`` carry ``user_id`` and ``_t`` (microseconds). Session starts come
+    from a trailing count (no earlier row within the gap) and the number is a
+    running count of starts, both skew-safe. Rows at the same instant share
+    their start flag, and a running count includes ties, so they share a
+    session.
     """
-    rows = (distinct_logs(logs, "user_id", "attempted_at", "is_success")
-            .where(F.col("user_id").isNotNull())
-            .withColumn("_t", micros("attempted_at")))
     # An instant starts a session when no row of the user lies in [t - gap, t).
     quiet = trailing_count(rows, ["user_id"], gap_minutes * MINUTE_US, F.lit(True), F.lit(True),
                            include_probe_instant=False, out="_before")
     starts = quiet.withColumn("_start", (F.col("_before") == 0).cast("long"))
-    numbered = running_sum(starts, ["user_id"], "_t", "_start", "_session", bucket_us)
-    return (numbered.groupBy("user_id", "_session")
+    return running_sum(starts, ["user_id"], "_t", "_start", "_session", bucket_us)
+
+
+def login_sessions(logs: DataFrame, gap_minutes: int = 30,
+                   bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+    """Sessions per user: a new one starts after more than ``gap`` of silence."""
+    rows = (distinct_logs(logs, "user_id", "attempted_at", "is_success")
+            .where(F.col("user_id").isNotNull())
+            .withColumn("_t", micros("attempted_at")))
+    return (numbered_sessions(rows, gap_minutes, bucket_us).groupBy("user_id", "_session")
             .agg(F.min("attempted_at").alias("session_start"),
                  F.max("attempted_at").alias("session_end"),
                  F.count("*").alias("attempts"), F.count_if(succeeded()).alias("successes"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gatelog.operators import accounts as acc
 from gatelog.operators import approx as ax
+from gatelog.operators import attacks as at
 from gatelog.operators import constraints as con
 from gatelog.operators import graph as gr
 from gatelog.operators import logins as lg
@@ -307,3 +308,19 @@ def hash_migration_check(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts whose stored digest matches none of the secrets known for them."""
     secrets = src.read_known_secrets(spark, src.table_path(folder, "known_secrets"))
     return acc.digest_mismatches(_accounts(spark, folder), secrets)
+
+
+def account_takeover_suspects(spark: SparkSession, folder: str) -> DataFrame:
+    """Email changes within a day after a success from an address new to the user."""
+    return at.account_takeover_suspects(_logs(spark, folder), _changes(spark, folder))
+
+
+def attack_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods with far more failures than usual, their size, main target and source."""
+    return at.attack_incidents(_logs(spark, folder))
+
+
+def lockout_policy_comparison(spark: SparkSession, folder: str,
+                              thresholds: tuple[int, ...] = (3, 5, 10)) -> DataFrame:
+    """What each lockout threshold would have stopped, and which good logins refused."""
+    return at.lockout_policy_comparison(_logs(spark, folder), thresholds)
