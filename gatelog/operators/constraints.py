@@ -7,6 +7,9 @@ aggregates and semi or anti joins. All are driven by a ``TableSpec``.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -198,3 +201,40 @@ def account_null_violations(accounts: DataFrame) -> DataFrame:
 
 def account_length_violations(accounts: DataFrame) -> DataFrame:
     return length_violations(accounts, ACCOUNT_SPEC)
+
+
+def _broken(rules: dict[str, list[Column]]) -> Column:
+    """Sorted names of the rules of which any check is true."""
+    hit = {name: reduce(or_, [F.coalesce(c, F.lit(False)) for c in checks]) for name, checks in rules.items()}
+    return F.array_compact(F.array(*[F.when(hit[name], F.lit(name)) for name in sorted(hit)]))
+
+
+def _row_rules(spec: TableSpec) -> dict[str, list[Column]]:
+    return {"not_null": [F.col(c).isNull() for c in spec.required],
+            "length": [code_points(c) > n for c, n in spec.widths.items()]}
+
+
+def judge_stored_accounts(accounts: DataFrame) -> DataFrame:
+    """Accounts with ``rules``, the sorted names of the declared rules that each breaks.
+
+    Of accounts that are fine by themselves and share a folded email, all but
+    the smallest user_id break ``unique``.
+    """
+    alone = _broken({**_row_rules(ACCOUNT_SPEC), "type": [~is_guid("verification_token")],
+                     "domain": [domain_violation(c, v) for c, v in ACCOUNT_SPEC.domains.items()]})
+    judged = accounts.withColumn("rules", alone).withColumn("_key", F.when(F.size("rules") == 0, fold_email("email")))
+    first = (judged.where(F.col("_key").isNotNull()).groupBy("_key")
+             .agg(F.min("user_id").alias("_first")))
+    return (judged.join(first, "_key", "left")
+            .withColumn("rules", F.when(F.col("user_id") != F.col("_first"), F.array(F.lit("unique")))
+                        .otherwise(F.col("rules")))
+            .select(*accounts.columns, "rules"))
+
+
+def judge_stored_logs(logs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Distinct log rows with ``rules``; their users must be in ``accounts``."""
+    known = accounts.select("user_id", F.lit(True).alias("_known"))
+    unknown = F.col("user_id").isNotNull() & F.col("_known").isNull()
+    return (logs.distinct().join(known, "user_id", "left")
+            .withColumn("rules", _broken({**_row_rules(LOGIN_LOG_SPEC), "foreign_key": [unknown]}))
+            .select(*logs.columns, "rules"))

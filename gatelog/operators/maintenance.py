@@ -192,3 +192,43 @@ def first_copies(logs: DataFrame) -> DataFrame:
     first = ordered.groupBy("log_id").agg(F.min(F.struct("_file", "_row", *cols)).alias("_f"))
     return first.select(*[F.col(f"_f.{c}").alias(c) for c in cols])
 
+
+def log_rows_per_user(logs: DataFrame) -> DataFrame:
+    """Distinct log_ids of each user that the log names."""
+    return (logs.where(F.col("user_id").isNotNull()).select("user_id", "log_id").distinct()
+            .groupBy("user_id").agg(F.count("*").alias("log_rows")))
+
+
+def absorbed_accounts(accounts: DataFrame, logs: DataFrame) -> DataFrame:
+    """Accounts whose folded email an account with a smaller user_id holds, its survivor."""
+    keyed = accounts.select("user_id", fold_email("email").alias("_key")).where(F.col("_key").isNotNull())
+    survivors = keyed.groupBy("_key").agg(F.min("user_id").alias("survivor_id"))
+    return (keyed.join(survivors, "_key").where("user_id <> survivor_id")
+            .join(log_rows_per_user(logs), "user_id", "left")
+            .select("user_id", "survivor_id", F.coalesce("log_rows", F.lit(0)).alias("log_rows")))
+
+
+def erasure_targets(requests: DataFrame, accounts: DataFrame, logs: DataFrame) -> DataFrame:
+    """Requested accounts that log rows still refer to, each with a placeholder for its email.
+
+    Placeholders end in a numbered domain under ``.invalid``, which no mail
+    reaches. The number is above all that stored emails use, those of earlier
+    erasures included, so no placeholder equals another address.
+    """
+    used = F.regexp_extract(fold_email("email"), r"@erased-(\d{1,18})\.invalid$", 1)
+    last = accounts.agg(F.coalesce(F.max(F.when(used != "", used.cast("long"))), F.lit(0))).scalar()
+    email = F.concat(F.lit("user-"), F.col("user_id").cast("string"), F.lit("@erased-"),
+                     (last + 1).cast("string"), F.lit(".invalid"))
+    return (requests.select("user_id").distinct().join(accounts.select("user_id"), "user_id", "left_semi")
+            .join(log_rows_per_user(logs), "user_id").select("user_id", email.alias("email"), "log_rows"))
+
+
+def replace_log_values(logs: DataFrame, changed: DataFrame, **values: Column) -> DataFrame:
+    """Every row of ``logs``, with ``values`` in place where ``changed`` lists its user_id.
+
+    ``values`` are columns of ``changed``, which has one row per user_id.
+    """
+    new = changed.select("user_id", F.struct(*[v.alias(c) for c, v in values.items()]).alias("_new"))
+    return logs.join(new, "user_id", "left").select(*[
+        F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c)
+        if c in values else F.col(c) for c in logs.columns])

@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatelog.functions.columns import ntz
+from gatelog.functions.columns import add_valid_months, canonical_token, ntz
 from gatelog.operators import constraints as con
 from gatelog.operators import loading as ld
 from gatelog.operators import maintenance as mt
@@ -271,6 +271,59 @@ def deduplicate_login_logs_job(spark: SparkSession, logs_path: str, output: str,
     return src.read_log_store(spark, _out(output, "store"))
 
 
+def merge_duplicate_accounts_job(spark: SparkSession, accounts_path: str, logs_path: str,
+                                 output: str) -> DataFrame:
+    """Merge accounts that share an email into the oldest one and hand it their log rows."""
+    _check_new(output, accounts_path, logs_path)
+    accounts, logs = src.read_accounts(spark, accounts_path), src.read_login_logs(spark, logs_path)
+    absorbed = mt.absorbed_accounts(accounts, logs).checkpoint(eager=True)
+    src.write_snapshot(accounts.join(absorbed, "user_id", "left_anti"), _out(output, "accounts"))
+    src.write_log_store(mt.replace_log_values(logs, absorbed, user_id=F.col("survivor_id")),
+                        _out(output, "store"), "errorifexists")
+    return _write(absorbed, _out(output, "verdicts"))
+
+
+def erase_personal_data_job(spark: SparkSession, requests_path: str, accounts_path: str,
+                            logs_path: str, output: str, now: dt.datetime) -> DataFrame:
+    """Erase the person from requested accounts that can't be deleted, and from their log rows.
+
+    Account and log rows stay, so ids, times and outcomes can still be counted.
+    """
+    _check_new(output, requests_path, accounts_path, logs_path)
+    accounts, logs = src.read_accounts(spark, accounts_path), src.read_login_logs(spark, logs_path)
+    targets = mt.erasure_targets(src.read_delete_requests(spark, requests_path), accounts,
+                                 logs).checkpoint(eager=True)
+    neutral = {c: F.lit("erased") for c in ("first_name", "last_name", "password_hash", "salt")}
+    cleared = {c: F.lit(None).cast(accounts.schema[c].dataType)
+               for c in ("phone_number", "address", "postal_code", "city", "country",
+                         "verification_token", "verification_token_expiry")}
+    erased = targets.select("user_id", "email").withColumns(
+        {**neutral, **cleared, "is_active": F.lit(False), "updated_at": ntz(now)})
+    src.write_snapshot(mt.replace_rows(accounts, erased, erased.columns[1:]), _out(output, "accounts"))
+    src.write_log_store(mt.replace_log_values(logs, targets, email=F.col("email"), ip_address=F.lit("0.0.0.0")),
+                        _out(output, "store"), "errorifexists")
+    return _write(targets, _out(output, "verdicts"))
+
+
+def export_constrained_tables_job(spark: SparkSession, accounts_path: str, logs_path: str,
+                                  output: str) -> DataFrame:
+    """Write the rows that a database with all declared rules accepts; quarantine the others."""
+    _check_new(output, accounts_path, logs_path)
+    accounts = con.judge_stored_accounts(src.read_accounts(spark, accounts_path)).checkpoint(eager=True)
+    fine = F.size("rules") == 0
+    accepted = accounts.where(fine)
+    logs = con.judge_stored_logs(src.read_login_logs(spark, logs_path), accepted).checkpoint(eager=True)
+    src.write_snapshot(accepted.withColumns({
+        "verification_token": canonical_token("verification_token"),
+        "valid_to": add_valid_months("created_at")}), _out(output, "accounts"))
+    src.write_log_store(logs.where(fine).drop("rules"), _out(output, "store"), "errorifexists")
+    refused = []
+    for name, rows, key in (("accounts", accounts, "user_id"), ("login_logs", logs, "log_id")):
+        found = _write(rows.where(~fine), _out(output, f"quarantine/{name}"))
+        refused.append(found.select(F.lit(name).alias("table_name"), F.col(key).alias("row_id"), "rules"))
+    return refused[0].unionByName(refused[1])
+
+
 def _dated_report(report: DataFrame, output: str, now: dt.datetime) -> DataFrame:
     path = _out(output, "report")
     (report.withColumn("report_date", F.lit(now.date()))
@@ -359,6 +412,21 @@ def deduplicate_login_logs(spark: SparkSession, folder: str) -> DataFrame:
                                       scratch_path(spark, "dedupe_logs"))
 
 
+def merge_duplicate_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return merge_duplicate_accounts_job(spark, _t(folder, "accounts"), _t(folder, "login_logs"),
+                                        scratch_path(spark, "merge_accounts"))
+
+
+def erase_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    return erase_personal_data_job(spark, _t(folder, "delete_requests"), _t(folder, "accounts"),
+                                   _t(folder, "login_logs"), scratch_path(spark, "erase"), AS_OF)
+
+
+def export_constrained_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return export_constrained_tables_job(spark, _t(folder, "accounts"), _t(folder, "login_logs"),
+                                         scratch_path(spark, "export"))
+
+
 def audit_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return audit_accounts_job(spark, _t(folder, "accounts"), scratch_path(spark, "audit"), AS_OF)
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatelog.functions.columns import canonical_token
+from gatelog.operators import constraints as con
 from gatelog.plans import jobs, reference_sql
 from gatelog.schema import ACCOUNTS, LOGIN_LOGS
 from gatelog.sources import tables as src
@@ -22,7 +23,8 @@ VERDICT_JOBS = [
     "conform_signup_types", "assign_account_ids", "load_signups", "load_login_logs",
     "record_login_attempts", "apply_account_changes", "redeem_verification_tokens",
     "delete_accounts", "lock_out_accounts", "purge_expired_tokens", "expire_old_login_logs",
-    "deduplicate_login_logs", "audit_accounts", "audit_login_logs",
+    "deduplicate_login_logs", "audit_accounts", "audit_login_logs", "merge_duplicate_accounts",
+    "export_constrained_tables",
 ]
 
 
@@ -188,6 +190,65 @@ SNAPSHOTS = {
 }
 
 
+def _paths(folder: str, *names: str) -> list[str]:
+    return [src.table_path(folder, n) for n in names]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_merged_accounts_have_unique_emails(spark, scratch, folder):
+    accounts, logs = _paths(data_dir(folder), "accounts", "login_logs")
+    merged = {r.user_id: r.survivor_id for r in jobs.merge_duplicate_accounts_job(
+        spark, accounts, logs, f"{scratch}/out").collect()}
+    after = src.read_accounts(spark, f"{scratch}/out/accounts")
+    assert con.duplicate_emails(after).isEmpty()
+    assert after.count() == src.read_accounts(spark, accounts).count() - len(merged)
+    before = src.read_login_logs(spark, logs).collect()
+    moved = [(r.log_id, merged.get(r.user_id, r.user_id), *r[2:]) for r in before]
+    got = src.read_log_store(spark, f"{scratch}/out/store").collect()
+    assert sorted(map(str, moved)) == sorted(str(tuple(r)) for r in got)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_erased_people_leave_no_trace(spark, scratch, folder):
+    requests, accounts, logs = _paths(data_dir(folder), "delete_requests", "accounts", "login_logs")
+    found = jobs.erase_personal_data_job(spark, requests, accounts, logs, f"{scratch}/out", NOW)
+    expected = duck(data_dir(folder), """
+        SELECT user_id, count(DISTINCT log_id) FROM login_logs WHERE user_id IN (SELECT user_id FROM accounts)
+          AND user_id IN (SELECT user_id FROM delete_requests) GROUP BY user_id""")
+    assert sorted((r.user_id, r.log_rows) for r in found.collect()) == sorted(expected)
+    email = {r.user_id: r.email for r in found.collect()}
+    personal = {"phone_number", "address", "postal_code", "city", "country", "verification_token",
+                "verification_token_expiry"}
+    neutral = dict.fromkeys(("first_name", "last_name", "password_hash", "salt"), "erased")
+    want = [{**r.asDict(), **(dict.fromkeys(personal) | neutral | {
+        "email": email[r.user_id], "is_active": False, "updated_at": NOW} if r.user_id in email else {})}
+        for r in src.read_accounts(spark, accounts).collect()]
+    after = src.read_accounts(spark, f"{scratch}/out/accounts")
+    assert sorted(map(str, want)) == sorted(str(r.asDict()) for r in after.collect())
+    want = [(*r[:2], "0.0.0.0", email[r.user_id], *r[4:]) if r.user_id in email else tuple(r)
+            for r in src.read_login_logs(spark, logs).collect()]
+    store = src.read_log_store(spark, f"{scratch}/out/store").collect()
+    assert sorted(map(str, want)) == sorted(str(tuple(r)) for r in store)
+    # Erasing again, after new requests, uses new placeholders.
+    again = jobs.erase_personal_data_job(spark, requests, f"{scratch}/out/accounts", logs,
+                                         f"{scratch}/again", NOW).collect()
+    assert not {r.email for r in again} & set(email.values())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_exported_tables_keep_every_rule(spark, scratch, folder):
+    tables = _paths(data_dir(folder), "accounts", "login_logs")
+    refused = jobs.export_constrained_tables_job(spark, *tables, f"{scratch}/out").collect()
+    accounts = src.read_accounts(spark, f"{scratch}/out/accounts")
+    logs = src.read_log_store(spark, f"{scratch}/out/store")
+    for report in (con.audit_accounts(accounts), con.audit_login_logs(logs, accounts)):
+        assert report.where("violations > 0").isEmpty()
+    assert accounts.where(canonical_token("verification_token") != F.col("verification_token")).isEmpty()
+    distinct = (src.read_accounts(spark, tables[0]).distinct().count()
+                + src.read_login_logs(spark, tables[1]).distinct().count())
+    assert accounts.count() + logs.count() + len(refused) == distinct
+
+
 @pytest.mark.parametrize("name", SNAPSHOTS)
 def test_snapshot_changes_only_the_judged_accounts(spark, scratch, name):
     job, tables, outcome, holds = SNAPSHOTS[name]
