@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,8 +40,6 @@ NUMERIC = frozenset("0123456789+/-_")
 #: Known credentials of each kind to learn from, and how many characters of each.
 PER_KIND = 300
 MAX_LENGTH = 64
-#: Characters read of each ordinary text to learn how common each one is.
-ORDINARY_LENGTH = 200
 #: How much likelier than ordinary text a credential must be, as a natural logarithm.
 EVIDENCE = 12.0
 CONFIDENCE = 0.05
@@ -153,18 +152,21 @@ class SecretModel:
     ordinary: dict[str, float]
 
     def evidence(self, token: str) -> float:
-        """Log-likelihood ratio of the best automaton against ordinary text or numbers."""
-        plain = sum(self.ordinary.get(c, -9.0) for c in token[:MAX_LENGTH])
-        numeric = sum(-2.5 if c in NUMERIC else -9.0 for c in token[:MAX_LENGTH])
+        """Log-likelihood ratio of the best automaton against ordinary text or numbers.
+
+        A token longer than ``MAX_LENGTH`` counts by its average over that length.
+        """
+        plain = sum(self.ordinary.get(c, -9.0) for c in token)
+        numeric = sum(-2.5 if c in NUMERIC else -9.0 for c in token)
         best = -math.inf
         for states in self.automata.values():
             at, log = 0, 0.0
-            for c in token[:MAX_LENGTH]:
+            for c in token:
                 s = states[at]
                 log += math.log((s.counts[c] + 0.01) / (s.total + 1))
                 at = s.next.get(c, at)
             best = max(best, log)
-        return best - max(plain, numeric)
+        return (best - max(plain, numeric)) * min(1.0, MAX_LENGTH / len(token))
 
     def spans(self, text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
         """``known`` spans and those that only the automata find, by start."""
@@ -180,42 +182,50 @@ class SecretModel:
         return sorted(known + more, key=lambda s: s[0]) if more else known
 
 
-def learn_model(known: dict[str, list[str]], ordinary: Iterable[str]) -> SecretModel:
-    """Learn from known credentials by kind, and from ordinary texts."""
-    letters = Counter(c for text in ordinary for c in text if not c.isspace())
+def learn_model(known: dict[str, list[str]], letters: dict[str, int]) -> SecretModel:
+    """Learn from known credentials by kind, and from how often each character occurs."""
     total = sum(letters.values()) + 100
     chars = "0123456789+/_=-ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
     return SecretModel({kind: learn_automaton(sorted(s[:MAX_LENGTH] for s in found))
                         for kind, found in sorted(known.items()) if len(found) >= 10},
-                       {c: math.log((letters[c] + 1) / total) for c in chars})
+                       {c: math.log((letters.get(c, 0) + 1) / total) for c in chars})
 
 
-def train(docs: DataFrame, per_kind: int = PER_KIND, id_col: str = "doc_id", text_col: str = "text") -> SecretModel:
+def train(docs: DataFrame, per_kind: int = PER_KIND, text_col: str = "text") -> SecretModel:
     """Learn from at most ``per_kind`` credentials of each kind that the patterns find.
 
-    Which ones is decided by their hash. As many ordinary texts (their first
-    words) show how common each character is.
+    Which ones is decided by their hash. How common each character is in
+    ordinary text is counted over all documents.
     """
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bytes_seen = np.zeros(256, np.int64)
         for batch in batches:
-            kinds, values = [], []
+            found = []
             for text in batch[0]:
                 text = text.as_py() or ""
+                bytes_seen += np.bincount(np.frombuffer(text.encode("utf-8", "replace"), np.uint8), minlength=256)
                 for start, end, kind in pattern_spans(text):
                     value = text[start:end]
-                    kinds.append(kind)
-                    values.append(PATTERNS[kind][0].match(value)[PATTERNS[kind][1]][:MAX_LENGTH])
-            yield pa.record_batch([pa.array(kinds, pa.string()), pa.array(values, pa.string())],
-                                  names=["kind", "value"])
-
-    rank = F.xxhash64("value")
-    found = map_arrow(docs.select(text_col), known, "kind string, value string").distinct().checkpoint()
-    credentials = {kind: [r.value for r in found.where(F.col("kind") == kind).orderBy(rank, "value")
-                          .limit(per_kind).collect()] for kind in PATTERNS}
-    start = F.substring(F.coalesce(F.col(text_col), F.lit("")), 1, ORDINARY_LENGTH)
-    ordinary = docs.select(F.xxhash64(id_col).alias("h"), start.alias("t")).orderBy("h", "t").limit(per_kind)
-    return learn_model(credentials, [r.t for r in ordinary.collect()])
+                    found.append((kind, PATTERNS[kind][0].match(value)[PATTERNS[kind][1]][:MAX_LENGTH], 1))
+            yield rows(found)
+        # Behind ASCII, a character counts by its first byte.
+        bytes_seen[0x80:0xC0] = 0
+        yield rows([(None, chr(i), int(n)) for i, n in enumerate(bytes_seen) if n and not chr(i).isspace()])
+
+    def rows(found: list[tuple]) -> pa.RecordBatch:
+        kinds, values, counts = zip(*found) if found else ((), (), ())
+        return pa.record_batch([pa.array(kinds, pa.string()), pa.array(values, pa.string()),
+                                pa.array(counts, pa.int64())], names=["kind", "value", "n"])
+
+    found = (map_arrow(docs.select(text_col), known, "kind string, value string, n long")
+             .groupBy("kind", "value").agg(F.sum("n").alias("n")).checkpoint())
+    credentials = {kind: [r.value for r in found.where(F.col("kind") == kind)
+                          .orderBy(F.xxhash64("value"), "value").limit(per_kind).collect()]
+                   for kind in PATTERNS}
+    # One row for each value of a byte, at most.
+    letters = {r.value: r.n for r in found.where(F.col("kind").isNull()).collect()}
+    return learn_model(credentials, letters)
 
 
 def find_secrets(docs: DataFrame, model: SecretModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
