@@ -13,6 +13,9 @@ conversations; ``queries`` applies them to a folder of tables:
 * ``secret_scan``    credentials by pattern and by learned automata
 * ``mixing``         source mixing on a low-discrepancy schedule
 * ``chats``          collapsing cumulative conversation snapshots
+* ``neighbours``     approximate nearest neighbours by a forest of projection trees
+* ``chat_repair``    cheapest edits that restore the order of roles, by auction
+* ``merkle``         manifest of digests with a proof for every row
 
 ``text_hashing`` and ``linking`` hold what several of them share.
 """

@@ -19,6 +19,7 @@ from gatelog.llm import (
     lattice,
     line_dedup,
     mixing,
+    neighbours,
     packing,
     quality,
     secret_scan,
@@ -106,3 +107,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation that no other one continues, as one training text."""
     return chats.format_chats(read(spark, folder, "conversations"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings nearest to every fiftieth one."""
+    vectors = read(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
