@@ -152,8 +152,8 @@ def email_drift(logs: DataFrame, accounts: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _failures(logs: DataFrame) -> DataFrame:
-    return (distinct_logs(logs, "user_id", "attempted_at", "is_success", "ip_address")
+def _failures(logs: DataFrame, *more: str) -> DataFrame:
+    return (distinct_logs(logs, "user_id", "attempted_at", "is_success", *more)
             .where(failed() & F.col("user_id").isNotNull())
             .withColumn("_t", micros("attempted_at")))
 
@@ -245,7 +245,7 @@ def hourly_login_pattern(logs: DataFrame) -> DataFrame:
 def password_spray_ips(logs: DataFrame, users: int = 10, within_minutes: int = 60,
                        bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
     """Addresses whose failures reach ``users`` distinct users within the window."""
-    fails = _failures(logs).withColumn("ip_address", address_key("ip_address"))
+    fails = _failures(logs, "ip_address").withColumn("ip_address", address_key("ip_address"))
     spread = trailing_distinct(fails.select("ip_address", "user_id", "_t"),
                                fails.select("ip_address", "_t", "attempted_at").distinct(),
                                ["ip_address"], "user_id", within_minutes * MINUTE_US)
@@ -261,7 +261,7 @@ def password_spray_ips(logs: DataFrame, users: int = 10, within_minutes: int = 6
 
 def credential_stuffing_targets(logs: DataFrame, addresses: int = 10) -> DataFrame:
     """(user, day) pairs whose failures come from at least ``addresses`` addresses."""
-    return (_failures(logs)
+    return (_failures(logs, "ip_address")
             .groupBy("user_id", day_of("attempted_at").alias("day"))
             .agg(F.count_distinct(address_key("ip_address")).alias("distinct_ips"),
                  F.count("*").alias("failures"))

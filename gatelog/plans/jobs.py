@@ -9,6 +9,8 @@ writes under the output folder:
 * ``verdicts/``    one row per input unit saying what happened to it
 * ``report/``      a dated report, partitioned by ``report_date``
 * ``batches/``     the batches that an appending job has finished
+* ``keys/``        stored log rows by blocks of ids, to find repeated ones
+* ``ids/``         the ids set aside for a batch of attempts
 
 Each returns its verdicts (or report), read back from what it wrote. The
 query functions at the end run a job over a folder of tables into a fresh
@@ -19,7 +21,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,6 @@ from gatelog.functions.columns import add_valid_months, canonical_token, ntz
 from gatelog.operators import constraints as con
 from gatelog.operators import loading as ld
 from gatelog.operators import maintenance as mt
-from gatelog.operators.identity import last_id
 from gatelog.schema import LOGIN_LOGS
 from gatelog.session import scratch_path
 from gatelog.sources import tables as src
@@ -50,30 +50,14 @@ def _write(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _written(spark: SparkSession, path: str) -> DataFrame | None:
-    """What earlier batches appended to ``path``, with their ``batch`` keys."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:  # nothing has been written there yet
-        return None
+def _missing(rows: DataFrame, path: str, key: str, above: str = "") -> DataFrame:
+    """The batch's ``rows`` that an interrupted run has not appended to ``path`` yet.
 
-
-def _other_batches(spark: SparkSession, store: str, key: str) -> DataFrame | None:
-    found = _written(spark, store)
-    if found is None:
-        return None
-    if "batch" in found.columns:
-        found = found.where(F.col("batch").isNull() | (F.col("batch") != key))
-    return found.select(*LOGIN_LOGS.fieldNames())
-
-
-def _missing(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """The batch's ``rows`` that an interrupted run has not appended to ``path`` yet."""
-    found = _written(rows.sparkSession, path)
-    if found is not None and "batch" in found.columns:
-        found = found.where(F.col("batch") == key).select(*rows.columns)
-        if not found.isEmpty():
-            rows = rows.exceptAll(found)
+    ``above`` names the partitions between ``path`` and those of the batches.
+    """
+    found = src.read_written(rows.sparkSession, path, f"{above}batch={key}")
+    if found is not None:
+        rows = rows.exceptAll(found.select(*rows.columns))
     return rows.withColumn("batch", F.lit(key))
 
 
@@ -82,19 +66,41 @@ def _append(rows: DataFrame, path: str, key: str, **stamps: Column) -> None:
      .write.mode("append").partitionBy("batch").parquet(path))
 
 
+def _store_logs(rows: DataFrame, store: str, key: str) -> None:
+    src.write_log_store(_missing(rows, store, key, f"{src.DAY}=*/"), store, partition_by=("batch",))
+
+
 def _is_done(spark: SparkSession, output: str, key: str) -> bool:
-    done = _written(spark, _out(output, "batches"))
-    return done is not None and not done.where(F.col("batch") == key).isEmpty()
+    return src.read_written(spark, _out(output, "batches"), f"batch={key}") is not None
 
 
-def _mark_done(spark: SparkSession, output: str, key: str, now: dt.datetime) -> None:
-    (spark.range(1).select(F.lit(key).alias("batch"), ntz(now).alias("finished_at"))
-     .write.mode("append").parquet(_out(output, "batches")))
+def _mark_done(stored: DataFrame, output: str, key: str, now: dt.datetime) -> None:
+    """List the batch as finished, with the largest log_id that it stored."""
+    (stored.agg(F.max("log_id").alias("last_log_id"))
+     .select(F.lit(key).alias("batch"), "last_log_id", ntz(now).alias("finished_at"))
+     .write.mode("append").partitionBy("batch").parquet(_out(output, "batches")))
+
+
+def _set_ids_aside(logged: DataFrame, output: str, key: str) -> int:
+    """The log_id after which the batch's rows are numbered.
+
+    It follows the ids of all earlier batches, which are known without
+    reading the store, and stays the same when the batch is run again.
+    """
+    spark, path = logged.sparkSession, _out(output, "ids")
+    own = src.read_written(spark, path, f"batch={key}")
+    if own is None:
+        taken = [src.read_written(spark, p) for p in (path, _out(output, "batches"))]
+        after = max([t.agg(F.max("last_log_id")).first()[0] or 0 for t in taken if t is not None], default=0)
+        own = spark.createDataFrame([(after, after + logged.count(), key)],
+                                    "after long, last_log_id long, batch string")
+        own.write.mode("append").partitionBy("batch").parquet(path)
+    return own.first().after
 
 
 def _verdicts(spark: SparkSession, output: str, key: str, schema: str) -> DataFrame:
-    return (spark.read.schema(f"{schema}, batch string").parquet(_out(output, "verdicts"))
-            .where(F.col("batch") == key).drop("batch"))
+    found = src.read_written(spark, _out(output, "verdicts"), f"batch={key}")
+    return spark.createDataFrame([], schema) if found is None else found.drop("batch")
 
 
 def load_signups_job(spark: SparkSession, signups_path: str, accounts_path: str, output: str,
@@ -111,9 +117,13 @@ def load_signups_job(spark: SparkSession, signups_path: str, accounts_path: str,
 
 
 def load_login_logs_job(spark: SparkSession, batch_path: str, accounts_path: str, output: str,
-                        now: dt.datetime) -> DataFrame:
+                        now: dt.datetime, block_size: int = src.ID_BLOCK) -> DataFrame:
     """Append a log batch to ``output/store`` under the declared rules.
 
+    Rows stored by earlier batches are looked up in ``output/keys``, of which
+    only the blocks of ids that the batch touches are read, so the work does
+    not grow with the store.
+
     A batch is known by its contents. Once it is listed in
     ``output/batches``, loading it again only returns its verdicts; after an
     interrupted run, the next one adds just what is missing.
@@ -122,16 +132,22 @@ def load_login_logs_job(spark: SparkSession, batch_path: str, accounts_path: str
     batch = src.read_login_logs(spark, batch_path)
     key = src.batch_key(batch)
     if not _is_done(spark, output, key):
-        store = _out(output, "store")
+        keys = _out(output, "keys")
+        stored = src.read_same_blocks(batch, "log_id", keys, block_size)
+        if stored is not None:
+            stored = stored.where(F.col("batch") != key)
         judged = ld.judge_log_batch(batch, src.read_accounts(spark, accounts_path),
-                                    _other_batches(spark, store, key)).checkpoint(eager=True)
+                                    stored).checkpoint(eager=True)
         accepted = judged.where(F.col("outcome") == "accepted").select(*LOGIN_LOGS.fieldNames())
-        src.write_log_store(_missing(accepted, store, key), store, partition_by=("batch",))
+        _store_logs(accepted, _out(output, "store"), key)
+        (_missing(accepted, keys, key, "id_block=*/")
+         .withColumn("id_block", src.id_block("log_id", block_size)).hint("rebalance", "id_block")
+         .write.mode("append").partitionBy("id_block", "batch").parquet(keys))
         _append(judged.where(F.col("outcome") == "rejected"), _out(output, "quarantine"), key,
                 loaded_at=ntz(now))
         _append(judged.where("first").select("log_id", "outcome", "rules"),
                 _out(output, "verdicts"), key)
-        _mark_done(spark, output, key, now)
+        _mark_done(accepted, output, key, now)
     return _verdicts(spark, output, key, "log_id long, outcome string, rules array<string>")
 
 
@@ -142,24 +158,22 @@ def record_login_attempts_job(spark: SparkSession, attempts_path: str, accounts_
     Unknown and rejected attempts go to ``output/set_aside``; secrets are
     never written. Repeated and interrupted runs are handled as in
     :func:`load_login_logs_job`. New rows are numbered after those of all
-    other batches, so repeat an interrupted run before recording the next batch.
+    earlier batches; a batch keeps its ids in ``output/ids`` until it is complete.
     """
     _check_new(output, attempts_path, accounts_path)
     attempts = src.read_login_attempts(spark, attempts_path)
     key = src.batch_key(attempts, without=("secret",))
     if not _is_done(spark, output, key):
-        store = _out(output, "store")
-        others = _other_batches(spark, store, key)
-        verdicts = ld.number_attempts(
-            ld.judge_attempts(attempts, src.read_accounts(spark, accounts_path)),
-            0 if others is None else last_id(others, "log_id")).checkpoint(eager=True)
+        judged = ld.judge_attempts(attempts, src.read_accounts(spark, accounts_path))
+        after = _set_ids_aside(judged.where(F.col("outcome") == "logged"), output, key)
+        verdicts = ld.number_attempts(judged, after).checkpoint(eager=True)
         logged = verdicts.where(F.col("outcome") == "logged").select(*LOGIN_LOGS.fieldNames())
-        src.write_log_store(_missing(logged, store, key), store, partition_by=("batch",))
+        _store_logs(logged, _out(output, "store"), key)
         _append(verdicts.where(F.col("outcome") != "logged")
                 .drop("log_id", "user_id", "is_success"), _out(output, "set_aside"), key,
                 recorded_at=ntz(now))
         _append(verdicts, _out(output, "verdicts"), key)
-        _mark_done(spark, output, key, now)
+        _mark_done(logged, output, key, now)
     return _verdicts(spark, output, key,
                      "seq long, outcome string, log_id long, user_id long, ip_address string, "
                      "email string, attempted_at timestamp_ntz, is_success boolean")

@@ -43,9 +43,14 @@ def read_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return _accounts(spark, folder)
 
 
-def read_login_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed scan of the stored login log, replays included."""
-    return _logs(spark, folder)
+def read_login_logs(spark: SparkSession, folder: str, first_day: dt.date | None = None,
+                    last_day: dt.date | None = None) -> DataFrame:
+    """Typed scan of the stored login log, or of a range of its days, replays included.
+
+    Of a log stored by day, only the files of those days are read.
+    """
+    return src.read_login_logs(spark, src.table_path(folder, "login_logs"), first_day=first_day,
+                               last_day=last_day)
 
 
 def login_logs_with_accounts(spark: SparkSession, folder: str) -> DataFrame:

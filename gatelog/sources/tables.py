@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +29,10 @@ from gatelog.schema import (
 
 # Column added to the log store: the calendar day of attempted_at.
 DAY = "day"
+# Consecutive ids per partition of the tables in which earlier rows are looked up.
+ID_BLOCK = 10_000_000
+# Spark's error conditions for a path where no file lies.
+NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -52,13 +57,15 @@ def read_accounts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 def read_login_logs(spark: SparkSession, path: str, fmt: str = "parquet",
                     first_day: dt.date | None = None,
                     last_day: dt.date | None = None) -> DataFrame:
-    """Typed scan of a flat login log, every stored row kept, replays included.
+    """Typed scan of a login log, every stored row kept, replays included.
 
-    A day range becomes a filter on ``attempted_at``. In a flat log, whose
-    rows come in arrival order, most row groups span many days, so it saves
-    little reading; :func:`read_log_store` opens only the requested days.
+    For a range of days, a log stored by day (see :func:`write_log_store`) opens
+    only the files of those days. In a flat log, whose rows come in arrival order,
+    the range is a filter on ``attempted_at`` that saves little reading.
     """
-    df = read_table(spark, path, LOGIN_LOGS, fmt)
+    if (first_day or last_day) and read_written(spark, path, f"{DAY}=*") is not None:
+        return read_log_store(spark, path, first_day, last_day)
+    df = read_table(spark, path, LOGIN_LOGS, fmt).select(*LOGIN_LOGS.fieldNames())
     if first_day is not None:
         df = df.where(F.col("attempted_at") >= F.lit(first_day).cast("timestamp_ntz"))
     if last_day is not None:
@@ -71,10 +78,16 @@ def read_log_store(spark: SparkSession, path: str, first_day: dt.date | None = N
                    last_day: dt.date | None = None) -> DataFrame:
     """Typed scan of a log store written by :func:`write_log_store`.
 
-    The store is partitioned by ``day``; a day range prunes whole folders
-    before any file is opened. Returns the six log columns.
+    The store is partitioned by ``day``. With both ends of a range given, only
+    the folders of its days are listed; with one, the others are skipped before
+    any of their files is opened. Returns the six log columns.
     """
     schema = T.StructType(LOGIN_LOGS.fields + [T.StructField(DAY, T.DateType(), True)])
+    if first_day and last_day:
+        days = [first_day + dt.timedelta(days=n) for n in range((last_day - first_day).days + 1)]
+        found = read_written(spark, path, f"{DAY}={{{','.join(map(str, days))}}}") if days else None
+        return (spark.createDataFrame([], LOGIN_LOGS) if found is None
+                else found.select(*[F.col(f.name).cast(f.dataType) for f in LOGIN_LOGS]))
     df = spark.read.schema(schema).option("basePath", path).parquet(path)
     if first_day is not None:
         df = df.where(F.col(DAY) >= F.lit(first_day))
@@ -83,6 +96,37 @@ def read_log_store(spark: SparkSession, path: str, first_day: dt.date | None = N
     return df.select(*LOGIN_LOGS.fieldNames())
 
 
+def read_written(spark: SparkSession, path: str, part: str = "") -> DataFrame | None:
+    """What lies under ``path``, or in those of its partitions that match ``part``; None if nothing does.
+
+    ``part`` is a pattern like ``batch=b1`` or ``id_block={3,4}``. What lies in other
+    partitions is neither listed nor opened, however much it is.
+    """
+    try:
+        return spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/{part}" if part else path)
+    except AnalysisException as error:
+        if error.getCondition() in NO_FILES:
+            return None
+        raise
+
+
+def id_block(column: str, size: int = ID_BLOCK) -> Column:
+    """Number of the block of ``size`` consecutive ids, by which lookup tables are partitioned."""
+    return F.floor(F.col(column) / F.lit(size)).alias("id_block")
+
+
+def read_same_blocks(rows: DataFrame, column: str, path: str, size: int = ID_BLOCK) -> DataFrame | None:
+    """Stored rows in the blocks of ids that ``rows`` touches; None if there are none.
+
+    Ids are given in arrival order, so a batch touches few blocks. Their
+    numbers, one per ``size`` ids of the batch at the most, are listed first.
+    """
+    touched = rows.where(F.col(column).isNotNull()).select(id_block(column, size)).distinct().collect()
+    if not touched:
+        return None
+    return read_written(rows.sparkSession, path, f"id_block={{{','.join(str(r.id_block) for r in touched)}}}")
+
+
 def read_signups(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw sign-up feed; every value but ``seq`` and ``received_at`` is text."""
     return read_table(spark, path, SIGNUPS, fmt)

@@ -66,6 +66,14 @@ def without_marker(df: DataFrame) -> DataFrame:
                     | (F.col("_et") != F.timestamp_micros(F.lit(END_OF_INPUT_US))))
 
 
+def above_watermark(condition: Column) -> Column:
+    """The condition, tested only once a row's event time has moved the watermark.
+
+    Spark would otherwise leave out rows before they are seen.
+    """
+    return F.when(condition, F.col("_et")).isNotNull()
+
+
 def prepare_marker_folder(spark: SparkSession, checkpoint: str) -> None:
     """Create the (empty) marker folder so the marker stream has a source."""
     spark.createDataFrame([], LOGIN_LOGS).write.mode("append").parquet(marker_path(checkpoint))
@@ -94,12 +102,14 @@ def batch_writer(path: str, partition_by: tuple[str, ...] = ()):
     replayed batch overwrites exactly what its earlier attempt wrote. Rows
     of a day-partitioned output are first range-clustered on
     ``attempted_at``, so each task writes one stretch of time to few day
-    folders.
+    folders; rows of a lookup table are gathered by their block of ids.
     """
     def write(df: DataFrame) -> None:
         if "day" in partition_by:
             df = (df.repartitionByRange(F.col("attempted_at"))
                   .sortWithinPartitions("attempted_at"))
+        elif "id_block" in partition_by:
+            df = df.hint("rebalance", "id_block")
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by, "batch_id").parquet(path))
 

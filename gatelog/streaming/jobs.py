@@ -11,19 +11,19 @@ resumes where it stopped: sinks are Spark's exactly-once file sink, or
 from __future__ import annotations
 
 import datetime as dt
-import sys
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gatelog.functions.columns import address_key
+from gatelog.functions.columns import address_key, ntz
 from gatelog.operators import loading as ld
 from gatelog.operators.logins import failed, failure_bursts, succeeded
 from gatelog.schema import LOGIN_LOGS
 from gatelog.sources import tables as src
 from gatelog.streaming.common import (
+    above_watermark,
     batch_writer,
     log_stream,
     mark_end_of_input,
@@ -34,8 +34,6 @@ from gatelog.streaming.common import (
 )
 
 LOG_COLUMNS = LOGIN_LOGS.fieldNames()
-# Consecutive ids per partition of the tables in which earlier rows are looked up.
-ID_BLOCK = 10_000_000
 # Partition under which results are written once the whole input has arrived.
 FINAL_BATCH = -1
 
@@ -45,20 +43,17 @@ def _trigger(writer):
     return writer.trigger(availableNow=True)
 
 
-def _windowed(spark: SparkSession, source: str, output: str, checkpoint: str, build,
-              end_of_input: bool, max_files_per_trigger: int | None, delay: str,
-              mode: str = "append") -> DataFrame:
-    """Run a watermarked query into a Parquet file sink, flushing at end of input."""
+def _windowed(spark: SparkSession, source: str, checkpoint: str,
+              build: Callable[[DataFrame], DataFrame], sink: Callable, end_of_input: bool,
+              max_files_per_trigger: int | None, delay: str) -> None:
+    """Run a watermarked query into ``sink``, flushing at end of input."""
     prepare_marker_folder(spark, checkpoint)
 
     def once() -> None:
         s = log_stream(spark, source, checkpoint, max_files_per_trigger)
         s = without_marker(s.withWatermark("_et", delay))
-        s = s.dropDuplicatesWithinWatermark(["log_id"])
-        q = (_trigger(build(s).writeStream.format("parquet").outputMode(mode)
-                      .option("path", output)
-                      .option("checkpointLocation", f"{checkpoint}/query")).start())
-        run_to_end(q)
+        run_to_end(_trigger(sink(build(s).writeStream.outputMode("append").option(
+            "checkpointLocation", f"{checkpoint}/query"))).start())
 
     if end_of_input and max_files_per_trigger is None:
         # Everything left and the marker arrive in one micro-batch, which is
@@ -70,6 +65,13 @@ def _windowed(spark: SparkSession, source: str, output: str, checkpoint: str, bu
         if end_of_input:
             mark_end_of_input(spark, checkpoint)
             once()
+
+
+def _window_files(spark: SparkSession, source: str, output: str, checkpoint: str,
+                  build: Callable[[DataFrame], DataFrame], *how) -> DataFrame:
+    """Write closed windows of distinct log rows to Parquet files and return all written so far."""
+    _windowed(spark, source, checkpoint, lambda s: build(s.dropDuplicatesWithinWatermark(["log_id"])),
+              lambda w: w.format("parquet").option("path", output), *how)
     return spark.read.parquet(output)
 
 
@@ -84,8 +86,8 @@ def run_login_trend(spark: SparkSession, source: str, output: str, checkpoint: s
                           wall_clock(F.col("window.end")).alias("window_end"),
                           "attempts", "failures")
 
-    return _windowed(spark, source, output, checkpoint, build, end_of_input,
-                     max_files_per_trigger, delay)
+    return _window_files(spark, source, output, checkpoint, build, end_of_input,
+                         max_files_per_trigger, delay)
 
 
 def run_ip_failure_alerts(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -100,8 +102,8 @@ def run_ip_failure_alerts(spark: SparkSession, source: str, output: str, checkpo
         return agg.where(F.col("failures") >= threshold).select(
             "ip_address", wall_clock(F.col("window.start")).alias("window_start"), "failures")
 
-    return _windowed(spark, source, output, checkpoint, build, end_of_input,
-                     max_files_per_trigger, delay)
+    return _window_files(spark, source, output, checkpoint, build, end_of_input,
+                         max_files_per_trigger, delay)
 
 
 def run_login_sessions(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -127,8 +129,8 @@ def run_login_sessions(spark: SparkSession, source: str, output: str, checkpoint
     before = spark.conf.get(merge)
     spark.conf.set(merge, "true")
     try:
-        return _windowed(spark, source, output, checkpoint, build, end_of_input,
-                         max_files_per_trigger, delay)
+        return _window_files(spark, source, output, checkpoint, build, end_of_input,
+                             max_files_per_trigger, delay)
     finally:
         spark.conf.set(merge, before)
 
@@ -139,96 +141,53 @@ BURSTS = T.StructType([
     T.StructField("window_failures", T.LongType())])
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """What batches before ``batch_id`` wrote to ``path``."""
-    try:
-        return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-    except AnalysisException:  # no batch has written there yet
-        return None
-
-
-def _block(column: str, size: int) -> Column:
-    return F.floor(F.col(column) / F.lit(size)).alias("id_block")
-
-
-def _earlier_in_blocks(spark: SparkSession, path: str, batch_id: int, batch: DataFrame,
-                       column: str, size: int) -> DataFrame | None:
-    """Rows of earlier batches in the id blocks that this batch touches.
-
-    Ids are given in arrival order, so a batch touches few blocks. They are
-    listed first: as a constant filter on the partition column they keep
-    Spark from opening any other block's files.
-    """
-    earlier = _earlier(spark, path, batch_id)
-    if earlier is None:
-        return None
-    blocks = [r.id_block for r in batch.select(_block(column, size)).distinct().collect()]
-    return earlier.where(F.col("id_block").isin([b for b in blocks if b is not None]))
+def _earlier_in_blocks(batch: DataFrame, batch_id: int, path: str, column: str,
+                       size: int) -> DataFrame | None:
+    """Rows that earlier batches wrote to ``path``, in the id blocks that this batch touches."""
+    found = src.read_same_blocks(batch, column, path, size)
+    return None if found is None else found.where(F.col("batch_id") < batch_id)
 
 
 def run_failure_bursts(spark: SparkSession, source: str, output: str, checkpoint: str,
-                       threshold: int = 5, within_minutes: int = 15, delay_days: int = 7,
+                       threshold: int = 5, within_minutes: int = 15, delay: str = "7 days",
                        end_of_input: bool = False,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Each failure completing ``threshold`` failures of its user within the window.
 
-    Failures are staged by day. A day is judged once, by the batch operator,
-    when the latest attempt seen is ``delay_days`` past its end; rows that
-    come later than that are ignored. Only the days judged and the one before
-    them are read, so no state grows with the stream and a hot user's day is
-    split like in the batch job. ``end_of_input=True`` judges the days left.
+    Failures wait in the stream's state until the watermark has passed their
+    stretch of time (an hour, or ``within_minutes`` if that is longer) and are
+    then judged together by the batch operator. A stretch also
+    holds the ``within_minutes`` before it, so it can be judged on its own.
+    Spark drops it from the state as it hands it over. The state has one entry per
+    failure and spreads by log_id, also for a user who is under attack.
     """
-    out = output.rstrip("/")
-    paths = {k: f"{out}/{k}" for k in ("failures", "progress", "bursts")}
-    context = dt.timedelta(days=-(-within_minutes // 1440))
-
-    def closed_day(progress: DataFrame | None) -> dt.date | None:
-        """The last day that the attempts seen so far have closed."""
-        return None if progress is None else progress.agg(
-            F.date_sub(F.to_date(F.max("latest")), delay_days + 1)).first()[0]
-
-    def judge(after: dt.date | None, upto: dt.date | None, batch_id: int) -> None:
-        """Write the bursts of the days after ``after``, up to and including ``upto``."""
-        try:
-            staged = spark.read.parquet(paths["failures"])
-        except AnalysisException:  # no failure has arrived yet
-            return
-        if upto is not None:
-            staged = staged.where(F.col("day") <= F.lit(upto))
-        if after is not None:
-            staged = staged.where(F.col("day") > F.lit(after - context))
-        found = failure_bursts(staged.select(*LOG_COLUMNS), threshold, within_minutes)
-        if after is not None:
-            found = found.where(src.day_of("attempted_at") > F.lit(after))
-        batch_writer(paths["bursts"])(found.withColumn("batch_id", F.lit(batch_id)))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        before = closed_day(_earlier(spark, paths["progress"], batch_id))
-        fails = batch.where(failed() & F.col("user_id").isNotNull()
-                            & F.col("attempted_at").isNotNull())
-        batch_writer(paths["failures"], ("day",))(
-            fails.select(*LOG_COLUMNS, src.day_of("attempted_at").alias("day"),
-                         F.lit(batch_id).alias("batch_id")))
-        batch_writer(paths["progress"])(batch.agg(F.max("attempted_at").alias("latest"))
-                                        .withColumn("batch_id", F.lit(batch_id)))
-        now = closed_day(_earlier(spark, paths["progress"], batch_id + 1))
-        if now is not None and (before is None or now > before):
-            judge(before, now, batch_id)
+    stretch = max(60, within_minutes)
 
-    s = log_stream(spark, source, None, max_files_per_trigger)
-    q = _trigger(s.writeStream.option("checkpointLocation", f"{checkpoint}/query")
-                 .foreachBatch(handle)).start()
-    run_to_end(q)
-    if end_of_input:
-        judge(closed_day(_earlier(spark, paths["progress"], sys.maxsize)), None, FINAL_BATCH)
-    try:
-        return spark.read.schema(BURSTS).parquet(paths["bursts"]).select(*BURSTS.fieldNames())
-    except AnalysisException:  # no day has been judged yet
-        return spark.createDataFrame([], BURSTS)
-
-
-def _new_first_copies(spark: SparkSession, batch: DataFrame, batch_id: int, seen: str,
-                      block_size: int) -> DataFrame:
+    def build(s: DataFrame) -> DataFrame:
+        window = F.window("_et", f"{stretch + within_minutes} minutes", f"{stretch} minutes",
+                          f"{-within_minutes % stretch} minutes")
+        # Replays share a log_id and fall into one group.
+        return (s.where(above_watermark(failed() & F.col("user_id").isNotNull())).groupBy("log_id", window)
+                .agg(F.first(F.struct("user_id", "attempted_at", "is_success")).alias("_f")))
+
+    def judge(closed: DataFrame, batch_id: int) -> None:
+        # Judging reads the rows several times.
+        closed = closed.select("log_id", "_f.*", wall_clock(F.col("window.end")).alias("_end")).checkpoint(eager=True)
+        first_end = closed.agg(F.min("_end")).first()[0]
+        if first_end is not None:
+            # What lies before the first stretch is only there to be counted.
+            start = ntz(first_end - dt.timedelta(minutes=stretch))
+            found = failure_bursts(closed.drop("_end"), threshold, within_minutes)
+            batch_writer(output)(found.where(F.col("attempted_at") >= start)
+                                 .withColumn("batch_id", F.lit(batch_id)))
+
+    _windowed(spark, source, checkpoint, build, lambda w: w.foreachBatch(judge), end_of_input,
+              max_files_per_trigger, delay)
+    found = src.read_written(spark, output)
+    return spark.createDataFrame([], BURSTS) if found is None else found.select(*BURSTS.fieldNames())
+
+
+def _new_first_copies(batch: DataFrame, batch_id: int, seen: str, block_size: int) -> DataFrame:
     """Rows of a micro-batch whose log_id no earlier batch wrote to ``seen``.
 
     Within the batch the first copy in file order wins (a per-log_id
@@ -238,51 +197,64 @@ def _new_first_copies(spark: SparkSession, batch: DataFrame, batch_id: int, seen
     first = (batch.groupBy("log_id")
              .agg(F.min(F.struct("_file", "_row", *LOG_COLUMNS[1:])).alias("_f"))
              .select("log_id", *[F.col(f"_f.{c}").alias(c) for c in LOG_COLUMNS[1:]],
-                     _block("log_id", block_size), F.lit(batch_id).alias("batch_id")))
-    earlier = _earlier_in_blocks(spark, seen, batch_id, batch, "log_id", block_size)
+                     src.id_block("log_id", block_size), F.lit(batch_id).alias("batch_id")))
+    earlier = _earlier_in_blocks(batch, batch_id, seen, "log_id", block_size)
     return first if earlier is None else first.join(earlier.select("log_id"), "log_id", "left_anti")
 
 
+SUMMARY = ("user_id long, attempts long, successes long, failures long, last_success_at timestamp_ntz, "
+           "last_failure_at timestamp_ntz, last_seen_log_id long")
+
+
 def run_user_login_summary(spark: SparkSession, source: str, output: str, checkpoint: str,
                            max_files_per_trigger: int | None = None,
-                           block_size: int = ID_BLOCK) -> DataFrame:
-    """Running per-user summary; every micro-batch publishes its share for the users it saw.
-
-    Replays are dropped however far apart they arrive, by looking their
-    log_ids up in ``seen``, and no row is ever late. ``summary`` holds each
-    batch's counts per user; :func:`current_user_login_summary` adds them up.
+                           block_size: int = src.ID_BLOCK) -> DataFrame:
+    """Running per-user summary; every micro-batch publishes the new totals of the users it saw.
+
+    One stream passes each log_id through once, however far apart its copies
+    arrive, by looking it up in ``rows``. A second one reads ``rows`` as they are
+    written and keeps one total per user in its state; no row is ever late.
+    ``summary`` holds what it publishes, and :func:`current_user_login_summary`
+    picks the latest totals.
     """
     out = output.rstrip("/")
+    needed = ["log_id", "user_id", "attempted_at", "is_success"]
+    write = batch_writer(f"{out}/rows", ("id_block",))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_first_copies(spark, batch, batch_id, f"{out}/seen",
-                                  block_size).checkpoint(eager=True)
-        batch_writer(f"{out}/seen", ("id_block",))(fresh.select("log_id", "id_block", "batch_id"))
-        batch_writer(f"{out}/summary")(
-            fresh.where(F.col("user_id").isNotNull()).groupBy("user_id", "batch_id").agg(
-                F.count("*").alias("attempts"), F.count_if(succeeded()).alias("successes"),
-                F.count_if(failed()).alias("failures"),
-                F.max(F.when(succeeded(), F.col("attempted_at"))).alias("last_success_at"),
-                F.max(F.when(failed(), F.col("attempted_at"))).alias("last_failure_at"),
-                F.max("log_id").alias("last_seen_log_id")))
-
-    s = log_stream(spark, source, None, max_files_per_trigger)
-    q = _trigger(s.writeStream.option("checkpointLocation", f"{checkpoint}/query")
-                 .foreachBatch(handle)).start()
-    run_to_end(q)
+        write(_new_first_copies(batch, batch_id, f"{out}/rows", block_size)
+              .select(*needed, "id_block", "batch_id"))
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        batch_writer(f"{out}/summary")(changed.withColumn("batch_id", F.lit(batch_id)))
+
+    run_to_end(_trigger(log_stream(spark, source, None, max_files_per_trigger).writeStream.option(
+        "checkpointLocation", f"{checkpoint}/rows").foreachBatch(handle)).start())
+    if src.read_written(spark, f"{out}/rows") is not None:
+        fresh = spark.readStream.schema(T.StructType([LOGIN_LOGS[c] for c in needed])).parquet(f"{out}/rows")
+        totals = fresh.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+            F.count("*").alias("attempts"), F.count_if(succeeded()).alias("successes"),
+            F.count_if(failed()).alias("failures"),
+            F.max(F.when(succeeded(), F.col("attempted_at"))).alias("last_success_at"),
+            F.max(F.when(failed(), F.col("attempted_at"))).alias("last_failure_at"),
+            F.max("log_id").alias("last_seen_log_id"))
+        run_to_end(_trigger(totals.writeStream.outputMode("update").option(
+            "checkpointLocation", f"{checkpoint}/summary").foreachBatch(publish)).start())
     return current_user_login_summary(spark, output)
 
 
 def current_user_login_summary(spark: SparkSession, output: str) -> DataFrame:
-    """One row per user over all batches published so far."""
-    return spark.read.parquet(f"{output.rstrip('/')}/summary").groupBy("user_id").agg(
-        *[F.sum(c).alias(c) for c in ("attempts", "successes", "failures")],
-        *[F.max(c).alias(c) for c in ("last_success_at", "last_failure_at", "last_seen_log_id")])
+    """The last totals published for every user."""
+    found = src.read_written(spark, f"{output.rstrip('/')}/summary")
+    if found is None:
+        return spark.createDataFrame([], SUMMARY)
+    totals = F.struct(*[c for c in found.columns if c not in ("user_id", "batch_id")])
+    return found.groupBy("user_id").agg(F.max_by(totals, "batch_id").alias("_last")).select("user_id", "_last.*")
 
 
 def run_dedupe_login_logs(spark: SparkSession, source: str, output: str, checkpoint: str,
                           max_files_per_trigger: int | None = None,
-                          block_size: int = ID_BLOCK) -> DataFrame:
+                          block_size: int = src.ID_BLOCK) -> DataFrame:
     """Pass each log_id through once, the first copy in file order.
 
     Replays are found in earlier output, which is partitioned by blocks of
@@ -293,7 +265,7 @@ def run_dedupe_login_logs(spark: SparkSession, source: str, output: str, checkpo
     write = batch_writer(store, ("id_block",))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write(_new_first_copies(spark, batch, batch_id, store, block_size))
+        write(_new_first_copies(batch, batch_id, store, block_size))
 
     s = log_stream(spark, source, None, max_files_per_trigger)
     q = _trigger(s.writeStream.option("checkpointLocation", f"{checkpoint}/query")
@@ -304,7 +276,7 @@ def run_dedupe_login_logs(spark: SparkSession, source: str, output: str, checkpo
 
 def run_enrich_login_logs(spark: SparkSession, source: str, accounts_path: str, output: str,
                           checkpoint: str, max_files_per_trigger: int | None = None,
-                          block_size: int = ID_BLOCK) -> DataFrame:
+                          block_size: int = src.ID_BLOCK) -> DataFrame:
     """Log rows joined as they arrive to the static account table, each once.
 
     Replays are dropped as in :func:`run_dedupe_login_logs`, against this
@@ -320,7 +292,7 @@ def run_enrich_login_logs(spark: SparkSession, source: str, accounts_path: str,
             "account_email", "role", "country"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_first_copies(spark, batch, batch_id, store, block_size)
+        fresh = _new_first_copies(batch, batch_id, store, block_size)
         write(fresh.withColumnRenamed("email", "logged_email")
               .join(accounts, "user_id", "left").select(*cols, "id_block", "batch_id"))
 
@@ -333,7 +305,7 @@ def run_enrich_login_logs(spark: SparkSession, source: str, accounts_path: str,
 
 def run_load_login_logs(spark: SparkSession, source: str, accounts_path: str, output: str,
                         checkpoint: str, max_files_per_trigger: int | None = None,
-                        block_size: int = ID_BLOCK) -> DataFrame:
+                        block_size: int = src.ID_BLOCK) -> DataFrame:
     """The declared-rule log load, one micro-batch at a time.
 
     Each batch is judged against the accounts and every row stored or
@@ -350,11 +322,11 @@ def run_load_login_logs(spark: SparkSession, source: str, accounts_path: str, ou
     accounts = src.read_accounts(spark, accounts_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = _earlier_in_blocks(spark, paths["keys"], batch_id, batch, "log_id", block_size)
+        stored = _earlier_in_blocks(batch, batch_id, paths["keys"], "log_id", block_size)
         judged = ld.judge_log_batch(batch, accounts, stored, ordered=True).withColumn(
             "batch_id", F.lit(batch_id)).checkpoint(eager=True)
         batch_writer(paths["keys"], ("id_block",))(
-            judged.select(*LOG_COLUMNS, _block("log_id", block_size), "batch_id"))
+            judged.select(*LOG_COLUMNS, src.id_block("log_id", block_size), "batch_id"))
         batch_writer(paths["store"], ("day",))(
             judged.where(F.col("outcome") == "accepted")
             .select(*LOG_COLUMNS, src.day_of("attempted_at").alias("day"), "batch_id"))
@@ -372,7 +344,7 @@ def run_load_login_logs(spark: SparkSession, source: str, accounts_path: str, ou
 def run_record_login_attempts(spark: SparkSession, source: str, accounts_path: str,
                               output: str, checkpoint: str, end_of_input: bool = False,
                               max_files_per_trigger: int | None = None,
-                              block_size: int = ID_BLOCK) -> DataFrame:
+                              block_size: int = src.ID_BLOCK) -> DataFrame:
     """Raw attempts judged as they arrive and numbered once all are there.
 
     Each micro-batch writes its verdicts to ``judged``, by blocks of
@@ -386,12 +358,12 @@ def run_record_login_attempts(spark: SparkSession, source: str, accounts_path: s
     accounts = src.read_accounts(spark, accounts_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = _earlier_in_blocks(spark, paths["judged"], batch_id, batch, "seq", block_size)
+        seen = _earlier_in_blocks(batch, batch_id, paths["judged"], "seq", block_size)
         if seen is not None:
             batch = batch.join(seen.select("seq"), "seq", "left_anti")
         judged = ld.judge_attempts(batch, accounts).withColumn("batch_id", F.lit(batch_id))
         batch_writer(paths["judged"], ("id_block",))(
-            judged.select("*", _block("seq", block_size)))
+            judged.select("*", src.id_block("seq", block_size)))
         batch_writer(paths["set_aside"])(
             judged.where(F.col("outcome") != "logged")
             .select("seq", "outcome", "ip_address", "email", "attempted_at", "batch_id"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gatelog.functions.columns import canonical_token
 from gatelog.operators import constraints as con
 from gatelog.plans import jobs, reference_sql
-from gatelog.schema import ACCOUNTS, LOGIN_LOGS
+from gatelog.schema import ACCOUNTS, LOGIN_ATTEMPTS, LOGIN_LOGS
 from gatelog.sources import tables as src
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck, spark_rows
@@ -268,3 +268,48 @@ def test_snapshot_changes_only_the_judged_accounts(spark, scratch, name):
         columns = [F.col(f"a.{c}").alias(c) for c in after.columns]
         assert touched.select(*columns, F.struct("v.*").alias("v")).where(
             f"NOT coalesce({holds}, false)").isEmpty()
+
+
+def test_a_batch_opens_only_the_blocks_of_its_ids(spark, scratch):
+    spark.createDataFrame([(7,) + (None,) * 19], ACCOUNTS).write.parquet(f"{scratch}/accounts")
+
+    def load(name, ids):
+        rows = [(n, 7, "192.0.2.1", "a@example.com", NOW, True) for n in ids]
+        spark.createDataFrame(rows, LOGIN_LOGS).coalesce(1).write.parquet(f"{scratch}/{name}")
+        got = jobs.load_login_logs_job(spark, f"{scratch}/{name}", f"{scratch}/accounts", f"{scratch}/out", NOW,
+                                       block_size=10)
+        return sorted(r.log_id for r in got.collect())
+
+    assert load("one", [1, 11, 21]) == [1, 11, 21]
+    # Spoil the store and the middle block for this test: opening them would fail.
+    for path in _files(f"{scratch}/out/store") | _files(f"{scratch}/out/keys/id_block=1"):
+        with open(path, "wb") as f:
+            f.write(b"not a Parquet file")
+    assert load("two", [21, 22]) == [22]
+
+
+def test_attempts_continue_after_all_earlier_batches(spark, scratch, monkeypatch):
+    """Also after one that was interrupted."""
+    secret = "made up for this test"
+    accounts = [(7, "a@example.com", "x") + (None,) * 17]
+    spark.createDataFrame(accounts, ACCOUNTS).write.parquet(f"{scratch}/accounts")
+
+    def record(name, seqs):
+        path = f"{scratch}/{name}"
+        if not os.path.exists(path):
+            rows = [(n, "a@example.com", secret, "192.0.2.1", NOW) for n in seqs]
+            spark.createDataFrame(rows, LOGIN_ATTEMPTS).coalesce(1).write.parquet(path)
+        got = jobs.record_login_attempts_job(spark, path, f"{scratch}/accounts", f"{scratch}/out", NOW)
+        return sorted((r.seq, r.log_id) for r in got.collect())
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped between two writes")
+
+    assert record("one", [5, 3]) == [(3, 1), (5, 2)]
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "_append", stop)
+        with pytest.raises(RuntimeError):
+            record("two", [8, 9])
+    assert record("three", [1]) == [(1, 5)]
+    assert record("two", [8, 9]) == [(8, 3), (9, 4)]
+    assert src.read_log_store(spark, f"{scratch}/out/store").count() == 5

@@ -122,6 +122,10 @@ def test_stream_user_login_summary(spark, scratch):
                max(log_id)
         FROM (SELECT DISTINCT * FROM login_logs) WHERE user_id IS NOT NULL GROUP BY user_id""")
     assert_same(spark_rows(got), expected, got.columns)
+    # Each run published whole totals, of the users it saw only.
+    published = spark.read.parquet(f"{scratch}/out/summary").where("batch_id = 1")
+    same = published.select(*got.columns).intersect(got)
+    assert 0 < published.count() == same.count() < len(expected)
 
 
 def test_stream_enrich_login_logs(spark, scratch):
@@ -240,3 +244,25 @@ def test_row_of_the_last_year_is_counted(spark, scratch):
     days = sj.run_login_trend(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck",
                               end_of_input=True)
     assert sorted(days.select("attempts", "failures").collect()) == [(1, 0), (1, 1)]
+
+
+def test_judged_failures_leave_the_state(spark, scratch):
+    # Made up: a burst in March, then a quiet success a month later.
+    t = dt.datetime(2026, 3, 1, 23, 55)
+    rows = [(n, 7, "192.0.2.1", "a@example.com", t + dt.timedelta(minutes=n), False) for n in range(12)]
+    rows.append((99, 8, "192.0.2.1", "b@example.com", dt.datetime(2026, 4, 1), True))
+    for i, part in enumerate((rows[:12], rows[12:], [])):
+        spark.createDataFrame(part, LOGIN_LOGS).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        got = sj.run_failure_bursts(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+        held = spark.read.format("statestore").load(f"{scratch}/ck/query").count()
+        assert (got.count(), held > 0) == ((0, True), (8, False), (8, False))[i]
+    assert sorted(r.window_failures for r in got.collect()) == [5, 6, 7, 8, 9, 10, 11, 12]
+
+
+def test_other_causes_than_missing_files_are_raised(spark, scratch):
+    assert src.read_written(spark, f"{scratch}/nothing") is None
+    os.makedirs(f"{scratch}/mixed/day=1/x=1")
+    spark.range(1).write.mode("append").parquet(f"{scratch}/mixed/day=1/x=1")
+    spark.range(1).write.mode("append").parquet(f"{scratch}/mixed/day=1")
+    with pytest.raises(Exception, match="CONFLICTING"):
+        src.read_written(spark, f"{scratch}/mixed")

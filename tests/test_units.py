@@ -85,17 +85,18 @@ def test_hash_secrets_drops_the_secret(spark):
     assert out.first().password_hash == hashlib.sha256(b"pwsalt").hexdigest()
 
 
-def test_log_store_day_range_prunes_folders(spark, scratch, capsys):
+def test_log_store_day_range_opens_only_its_days(spark, scratch):
     from gatelog.sources import tables as src
 
     rows = [(i, 1, "a", "e", dt.datetime(2026, 3, 1 + i, 12), True) for i in range(5)]
     src.write_log_store(spark.createDataFrame(rows, LOGIN_LOGS), f"{scratch}/store")
     df = src.read_log_store(spark, f"{scratch}/store", dt.date(2026, 3, 2), dt.date(2026, 3, 3))
     assert sorted(r.log_id for r in df.collect()) == [1, 2]
-    capsys.readouterr()
-    df.explain()
-    plan = capsys.readouterr().out
-    assert "PartitionFilters: [isnotnull(day" in plan
+    assert {path.split("day=")[1][:10] for path in df.inputFiles()} == {"2026-03-02", "2026-03-03"}
+    assert src.read_log_store(spark, f"{scratch}/store", dt.date(2027, 1, 1), dt.date(2027, 1, 2)).count() == 0
+    ranged = src.read_login_logs(spark, f"{scratch}/store", first_day=dt.date(2026, 3, 5))
+    assert [r.log_id for r in ranged.collect()] == [4] and ranged.columns == LOGIN_LOGS.fieldNames()
+    assert src.read_login_logs(spark, f"{scratch}/store").count() == 5
     flat = spark.createDataFrame(rows, LOGIN_LOGS)
     flat.write.parquet(f"{scratch}/flat")
     got = src.read_login_logs(spark, f"{scratch}/flat", first_day=dt.date(2026, 3, 4))
