@@ -77,6 +77,25 @@ def shared_groups(keyed: DataFrame) -> DataFrame:
     return members.unionByName(members.select("hub", F.col("hub").alias("id")).distinct())
 
 
+def ranked(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``rank`` in the group by ``order``, from 0, and ``n``, the rows of the group.
+
+    Rows are sorted over all tasks, so that no group has to fit one of them.
+    Columns in ``groups`` are never null; there may be none.
+    """
+    placed = (rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+              .withColumn("_at", F.monotonically_increasing_id()).checkpoint())
+    part = F.shiftright("_at", 33).alias("_part")
+    runs = placed.groupBy(*groups, part).agg(F.min("_at").alias("_start"), F.count("*").alias("_rows"))
+    whole = Window.partitionBy(*groups)
+    before = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(*groups, "_part", (F.coalesce(F.sum("_rows").over(before), F.lit(0))
+                                          - F.col("_start")).alias("_shift"),
+                       F.sum("_rows").over(whole).alias("n"))
+    return (placed.withColumn("_part", part).join(runs, [*groups, "_part"])
+            .withColumn("rank", F.col("_at") + F.col("_shift")).drop("_at", "_part", "_shift"))
+
+
 def clusters(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[tuple[tuple, pa.Table]]:
     """Yield (key, rows) for each run of equal values in the first ``n_keys`` columns."""
     held: list[pa.Table] = []

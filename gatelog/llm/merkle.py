@@ -18,9 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatelog.llm.linking import ranked
+
 #: Binary digits of the rank that one nested struct covers: blocks of 256 nodes.
 DIGITS = 8
 
@@ -47,24 +49,6 @@ def siblings(steps: Column | str) -> Column:
     return F.array_join(F.transform(steps, lambda step: F.concat(step["left"], step["right"])), "")
 
 
-def _ranked(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``rank`` in ``tree`` by ``order``, from 0, and ``n``, the rows of the tree.
-
-    Rows are sorted over all tasks, so that no tree has to fit one of them.
-    """
-    placed = (rows.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
-              .withColumn("_at", F.monotonically_increasing_id()).checkpoint())
-    part = F.shiftright("_at", 33).alias("_part")
-    runs = placed.groupBy("tree", part).agg(F.min("_at").alias("_start"), F.count("*").alias("_rows"))
-    whole = Window.partitionBy("tree")
-    before = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.select("tree", "_part", (F.coalesce(F.sum("_rows").over(before), F.lit(0))
-                                         - F.col("_start")).alias("_shift"),
-                       F.sum("_rows").over(whole).alias("n"))
-    return (placed.withColumn("_part", part).join(runs, ["tree", "_part"])
-            .withColumn("rank", F.col("_at") + F.col("_shift")).drop("_at", "_part", "_shift"))
-
-
 def _joined(level: int) -> Column:
     """Whether the nodes of this level of a tree of ``n`` still have to be joined."""
     return F.col("n") > (1 << level)
@@ -158,10 +142,10 @@ def manifest(rows: DataFrame, columns: Sequence[str], id_col: str, group_col: st
         tree.alias("tree"), F.col(id_col).alias("_id"), leaf_digest(*columns).alias("digest"),
         F.struct(F.col(id_col).alias("id"), F.struct(F.lit(0).alias("_none"), *carry).alias("carried"))
         .alias("item")).checkpoint()
-    rounds, tops = _grow(_ranked(leaves, ["_id", "digest"]).drop("_id"))
+    rounds, tops = _grow(ranked(leaves, ["tree"], ["_id", "digest"]).drop("_id"))
     groups = tops.select(F.lit("").alias("tree"), "digest", F.col("tree").alias("_group"),
                          "item")
-    last, root = _grow(_ranked(groups, ["_group"]).drop("_group"))
+    last, root = _grow(ranked(groups, ["tree"], ["_group"]).drop("_group"))
     no_steps = F.array().cast("array<struct<left string, right string>>")
     above = root.select("item.*", F.struct(no_steps.alias("steps"), F.lit(None).cast("string").alias("subroot"),
                                            F.col("digest").alias("root")).alias("above"))

@@ -133,7 +133,8 @@ def mix_blocks(sized: DataFrame, max_repeats: int, block_words: int = 1024) -> D
 
     Takes the result of :func:`sized_documents`. Returns ``position`` (order
     in the mix), ``row``, ``doc_id``, ``from_word`` and ``n_words``; inside a
-    position, rows follow each other by ``offset``.
+    position, rows follow each other by ``offset``. ``lap`` counts the copies
+    of a document from 0.
     """
     sources = (sized.groupBy("_source").agg(F.first("target").alias("target"))
                .select("_source", F.ceil(F.floor("target") / block_words).alias("_slots")).checkpoint())
@@ -147,11 +148,11 @@ def mix_blocks(sized: DataFrame, max_repeats: int, block_words: int = 1024) -> D
         F.floor(F.col("_from") / block_words), F.floor((F.col("_to") - 1) / block_words))))
     low = F.greatest(F.col("_from"), F.col("_block") * block_words)
     high = F.least(F.col("_to"), (F.col("_block") + 1) * block_words)
-    return (pieces.select("_source", "_block", "row", "doc_id", (low - F.col("_from")).alias("from_word"),
+    return (pieces.select("_source", "_block", "row", "doc_id", F.col("_lap").alias("lap"), (low - F.col("_from")).alias("from_word"),
                           (high - low).alias("n_words"),
                           (low - F.col("_block") * block_words).alias("offset"))
             .join(_schedule(sources, slots), ["_source", "_block"])
-            .select("position", "offset", "row", "doc_id", "from_word", "n_words"))
+            .select("position", "offset", "row", "doc_id", "lap", "from_word", "n_words"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: int = 3,
@@ -160,7 +161,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_rep
     """How many words of each document the mix takes, repeats counted.
 
     Returns one row per row of ``docs``: ``doc_id``, ``size`` in words,
-    ``source_size``, ``target`` (words wanted of its source) and ``taken``. A
+    ``source_size``, ``target`` (words wanted of its source), ``taken`` and
+    ``position``, the slot of the mix in which its first word stands, null if none
+    does. Any stretch of slots is close to the target weights. A
     null text has no words and is never taken; null sources form one source,
     the last. Rows that repeat each other are separate documents. Other
     columns of ``docs`` are not read, and an empty table gives no rows.
@@ -168,26 +171,38 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_rep
     """
     sized = sized_documents(docs, weights, max_repeats, id_col, text_col, source_col, seed)
     taken = mix_blocks(sized, max_repeats, block_words).groupBy("row").agg(
-        F.sum("n_words").alias("taken"))
+        F.sum("n_words").alias("taken"),
+        F.min_by("position", F.struct("lap", "from_word")).alias("position"))
     return sized.join(taken, "row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+        "position")
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: int = 3,
                     block_words: int = 1024, id_col: str = "doc_id", text_col: str = "text",
                     source_col: str = "source", seed: int = 0) -> DataFrame:
-    """The rows of ``docs`` as the mix takes them, whole documents and all columns.
+    """The rows of ``docs`` as the mix takes them: whole documents, all columns, in its order.
 
     A row occurs as often as :func:`mix_sources` takes its words, rounded to
     whole documents; only the last document of each source is ever rounded.
+    Each copy stands where its first word does, so every stretch of the result is
+    close to the target weights, and so is every file it is written to.
+
+    Texts without words, null ones included, are in no mix and are left out. Rows
+    that share id and text count as one document. An empty table gives no rows.
     """
     sized = sized_documents(docs, weights, max_repeats, id_col, text_col, source_col, seed)
-    taken = mix_blocks(sized, max_repeats, block_words).groupBy("row").agg(F.sum("n_words").alias("_taken"))
+    place = F.struct("position", "offset")
+    laps = mix_blocks(sized, max_repeats, block_words).groupBy("row", "lap").agg(
+        F.sum("n_words").alias("_taken"), F.min_by(place, "from_word").alias("_place"))
+    taken = laps.groupBy("row").agg(  # at most max_repeats places
+        F.sum("_taken").alias("_taken"), F.array_sort(F.collect_list(F.struct("lap", "_place"))).alias("_places"))
     copies = (sized.join(taken, "row").withColumn("_copies", F.round(F.col("_taken") / F.col("size")).cast("int"))
               .where("_copies > 0").groupBy(F.col("doc_id").alias("_id"), F.col("_text"))
-              .agg(F.max("_copies").alias("_copies")))
+              .agg(F.max(F.struct("_copies", "_places")).alias("_most"))
+              .select("_id", "_text", F.slice("_most._places._place", 1, F.col("_most._copies")).alias("_places")))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"),
                        F.xxhash64(text_col).alias("_hash"))
     same = F.col("_row")[id_col].eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_text"))
-    return (rows.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select("_row.*"))
+    return (rows.join(copies, same).select("_row", F.explode("_places").alias("_place"))
+            .repartitionByRange("_place").sortWithinPartitions("_place").select("_row.*"))

@@ -83,7 +83,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Credentials in every document: counts by pattern, and where they stand."""
+    """Credentials in every document: counts by pattern, where they stand, and how likely they are ones."""
     docs = read(spark, folder, "documents")
     found = secret_scan.find_secrets(docs, secret_scan.train(docs))
 
@@ -96,7 +96,8 @@ def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
     by_pattern = F.filter("spans", lambda s: s["kind"] != secret_scan.LEARNED)
     return found.select(
         "doc_id", *[count(kind) for kind in secret_scan.PATTERNS],
-        F.sha2(joined(by_pattern), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+        F.sha2(joined(by_pattern), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
+        F.col("spans.evidence").alias("evidence"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

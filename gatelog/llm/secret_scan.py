@@ -3,10 +3,12 @@
 Patterns find assignments to names like ``password``, access keys and long
 hex strings. From a bounded sample of what they find, a probabilistic
 automaton is learned for each kind: the strings' prefix tree, in which states
-with statistically compatible futures are merged. Every other token that
-looks like no word is then scored by how much likelier these automata are to
-write it than ordinary text is, so a credential is found also where nothing
-names it.
+with statistically compatible futures are merged. Every candidate, found by a
+pattern or just holding a digit, is then scored by how much likelier these automata
+are to write it than ordinary text is. So each finding tells how much
+it looks like a credential, and one is found also where nothing names it.
+
+Credentials are never written anywhere: the sample goes straight to the model.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatelog.llm.workers import map_arrow
@@ -32,14 +34,14 @@ PATTERNS = {
     "hex": (re.compile(r"[0-9a-f]+"), 0, 24),
 }
 LEARNED = "format"
-#: Tokens that the automata judge.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Whole tokens with a digit, which the automata judge as well.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z+/_=-]*+[0-9][A-Za-z0-9+/_=-]*+")
 LONG_HEX = re.compile(r"[0-9a-f]{24}")
 #: Characters of dates, phone and account numbers.
 NUMERIC = frozenset("0123456789+/-_")
-#: Known credentials of each kind to learn from, and how many characters of each.
+#: Known credentials of each kind to learn from, and the length up to which they are chosen.
 PER_KIND = 300
-MAX_LENGTH = 64
+MAX_LENGTH = 256
 #: How much likelier than ordinary text a credential must be, as a natural logarithm.
 EVIDENCE = 12.0
 CONFIDENCE = 0.05
@@ -58,6 +60,12 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return [(start, end, kind) for start, _, end, kind in sorted(found)]
 
 
+def secret_of(kind: str, match: str) -> str:
+    """The credential itself in what a pattern matched."""
+    pattern, group, _ = PATTERNS[kind]
+    return pattern.match(match)[group]
+
+
 # --- grammar inference ----------------------------------------------------
 
 @dataclass
@@ -152,10 +160,7 @@ class SecretModel:
     ordinary: dict[str, float]
 
     def evidence(self, token: str) -> float:
-        """Log-likelihood ratio of the best automaton against ordinary text or numbers.
-
-        A token longer than ``MAX_LENGTH`` counts by its average over that length.
-        """
+        """Log-likelihood ratio of the best automaton against ordinary text or numbers, over the whole token."""
         plain = sum(self.ordinary.get(c, -9.0) for c in token)
         numeric = sum(-2.5 if c in NUMERIC else -9.0 for c in token)
         best = -math.inf
@@ -166,27 +171,32 @@ class SecretModel:
                 log += math.log((s.counts[c] + 0.01) / (s.total + 1))
                 at = s.next.get(c, at)
             best = max(best, log)
-        return (best - max(plain, numeric)) * min(1.0, MAX_LENGTH / len(token))
+        return best - max(plain, numeric)
+
+    def spans(self, text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str, float | None]]:
+        """``known`` spans and those that only the automata find, by start, with their evidence.
 
-    def spans(self, text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-        """``known`` spans and those that only the automata find, by start."""
+        It is null if there were too few credentials to learn from.
+        """
         if not self.automata:
-            return known
-        more = []
+            return [(*span, None) for span in known]
+        found = [(start, end, kind, self.evidence(secret_of(kind, text[start:end]))) for start, end, kind in known]
+        # Both lists ascend, so one pass tells which candidates a known span covers.
+        at, covered = 0, 0
         for m in CANDIDATE.finditer(text):
-            token = m.group()
-            if (not token.isalpha() and any(c.isdigit() for c in token)
-                    and not any(m.start() < end and start < m.end() for start, end, _ in known)
-                    and self.evidence(token) >= EVIDENCE):
-                more.append((m.start(), m.end(), LEARNED))
-        return sorted(known + more, key=lambda s: s[0]) if more else known
+            while at < len(known) and known[at][0] < m.end():
+                covered = max(covered, known[at][1])
+                at += 1
+            if covered <= m.start() and (evidence := self.evidence(m.group())) >= EVIDENCE:
+                found.append((m.start(), m.end(), LEARNED, evidence))
+        return sorted(found, key=lambda s: s[0]) if len(found) > len(known) else found
 
 
 def learn_model(known: dict[str, list[str]], letters: dict[str, int]) -> SecretModel:
     """Learn from known credentials by kind, and from how often each character occurs."""
     total = sum(letters.values()) + 100
     chars = "0123456789+/_=-ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
-    return SecretModel({kind: learn_automaton(sorted(s[:MAX_LENGTH] for s in found))
+    return SecretModel({kind: learn_automaton(sorted(found))
                         for kind, found in sorted(known.items()) if len(found) >= 10},
                        {c: math.log((letters.get(c, 0) + 1) / total) for c in chars})
 
@@ -194,8 +204,9 @@ def learn_model(known: dict[str, list[str]], letters: dict[str, int]) -> SecretM
 def train(docs: DataFrame, per_kind: int = PER_KIND, text_col: str = "text") -> SecretModel:
     """Learn from at most ``per_kind`` credentials of each kind that the patterns find.
 
-    Which ones is decided by their hash. How common each character is in
-    ordinary text is counted over all documents.
+    Which ones is decided by their hash, among those of up to ``MAX_LENGTH``
+    characters. How common each character is in ordinary text is counted
+    over all documents.
     """
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,9 +216,8 @@ def train(docs: DataFrame, per_kind: int = PER_KIND, text_col: str = "text") ->
             for text in batch[0]:
                 text = text.as_py() or ""
                 bytes_seen += np.bincount(np.frombuffer(text.encode("utf-8", "replace"), np.uint8), minlength=256)
-                for start, end, kind in pattern_spans(text):
-                    value = text[start:end]
-                    found.append((kind, PATTERNS[kind][0].match(value)[PATTERNS[kind][1]][:MAX_LENGTH], 1))
+                values = ((kind, secret_of(kind, text[start:end])) for start, end, kind in pattern_spans(text))
+                found += [(kind, value, 1) for kind, value in values if len(value) <= MAX_LENGTH]
             yield rows(found)
         # Behind ASCII, a character counts by its first byte.
         bytes_seen[0x80:0xC0] = 0
@@ -218,21 +228,22 @@ def train(docs: DataFrame, per_kind: int = PER_KIND, text_col: str = "text") ->
         return pa.record_batch([pa.array(kinds, pa.string()), pa.array(values, pa.string()),
                                 pa.array(counts, pa.int64())], names=["kind", "value", "n"])
 
+    # At most 256 values have no kind: one for each byte.
+    first = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
     found = (map_arrow(docs.select(text_col), known, "kind string, value string, n long")
-             .groupBy("kind", "value").agg(F.sum("n").alias("n")).checkpoint())
-    credentials = {kind: [r.value for r in found.where(F.col("kind") == kind)
-                          .orderBy(F.xxhash64("value"), "value").limit(per_kind).collect()]
-                   for kind in PATTERNS}
-    # One row for each value of a byte, at most.
-    letters = {r.value: r.n for r in found.where(F.col("kind").isNull()).collect()}
-    return learn_model(credentials, letters)
+             .groupBy("kind", "value").agg(F.sum("n").alias("n"))
+             .withColumn("_first", first).where(F.col("_first") <= max(per_kind, 256)).collect())
+    credentials = {kind: [r.value for r in found if r.kind == kind and r["_first"] <= per_kind] for kind in PATTERNS}
+    return learn_model(credentials, {r.value: r.n for r in found if r.kind is None})
 
 
 def find_secrets(docs: DataFrame, model: SecretModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All credentials of every whole text: ``doc_id`` and ``spans``.
 
-    A span has ``kind``, ``start`` and ``end`` (code points, end exclusive);
-    spans stand in order of their start. Kinds ``assign``, ``access`` and
+    A span has ``kind``, ``start`` and ``end`` (code points, end exclusive) and
+    ``evidence``: how much likelier the learned formats are to write it than
+    ordinary text is, as a natural logarithm, or null if there was nothing to learn
+    from. Spans stand in order of their start. Kinds ``assign``, ``access`` and
     ``hex`` are pattern matches, ``format`` those that only the automata find.
     Texts without credentials, empty and null ones get an empty list. Repeated
     rows get equal results, other columns are not read, and an empty table
@@ -242,11 +253,12 @@ def find_secrets(docs: DataFrame, model: SecretModel, id_col: str = "doc_id", te
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = shared.value.spans
-        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
+                                   ("evidence", pa.float64())]))
         for batch in batches:
-            spans = [[{"kind": k, "start": s, "end": e} for s, e, k in find(t, pattern_spans(t))]
+            spans = [[{"kind": k, "start": s, "end": e, "evidence": v} for s, e, k, v in find(t, pattern_spans(t))]
                      for t in (x.as_py() or "" for x in batch[1])]
             yield pa.record_batch([batch[0], pa.array(spans, kind)], names=["doc_id", "spans"])
 
     return map_arrow(docs.select(F.col(id_col).cast("long"), F.col(text_col)), work,
-                     "doc_id long, spans array<struct<kind: string, start: long, end: long>>")
+                     "doc_id long, spans array<struct<kind: string, start: long, end: long, evidence: double>>")

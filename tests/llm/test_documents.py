@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -13,6 +14,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from gatelog.llm import (
     exact_copies,
@@ -158,8 +160,9 @@ def test_packing_is_an_exact_round_trip(docs):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    small = docs.where("length(coalesce(text, '')) < 3000")
+    # One text holds the vocabulary's end-of-text mark, which is a token of its own.
+    marked = docs.limit(1).withColumns({"doc_id": F.lit(5000), "text": F.lit("one<|endoftext|> two <|endoftext|>")})
+    small = docs.where("length(coalesce(text, '')) < 3000 or doc_id = 6").unionByName(marked)
     limits = packing.Capacity(tokens=64, documents=6, attention=64 * 64)
     placed = packing.pack_documents(small, queries.rank_file(), limits).collect()
     ids = {r.doc_id: [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 2]
@@ -240,10 +243,54 @@ def test_patterns_and_learned_formats(spark):
     docs = spark.createDataFrame(list(enumerate(texts + odd)), "doc_id long, text string")
     model = secret_scan.train(docs)
     found = {r.doc_id: [tuple(s) for s in r.spans] for r in secret_scan.find_secrets(docs, model).collect()}
-    kinds = [[k for k, _, _ in found[i]] for i in range(len(texts + odd))]
+    kinds = [[k for k, *_ in found[i]] for i in range(len(texts + odd))]
     assert kinds[:40] == [["assign", "access"]] * 40
     assert kinds[40:] == [[], ["assign"], [], ["hex"], [], [], ["format"], [], []]
-    assert found[0][0][1:] == (2, 2 + len("password = '") + 18)
+    assert found[0][0][1:3] == (2, 2 + len("password = '") + 18)
+    # What looks like the known ones scores high, a word that was only named does not.
+    assert min(found[i][0][3] for i in range(40)) > found[41][0][3]
+
+
+def test_scan_time_grows_with_the_text():
+    # Made up: nothing but hex strings, each a match.
+    model = secret_scan.learn_model({"hex": [f"{i * 7919:032x}" for i in range(50)]}, {"a": 1})
+    seconds = []
+    for n in (2000, 16_000):
+        text = " ".join(f"{i * 104729:024x}" for i in range(n))
+        start = time.process_time()
+        assert len(model.spans(text, secret_scan.pattern_spans(text))) == n
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 20 * seconds[0]
+
+
+def test_any_stretch_of_the_mix_is_near_its_weights(spark):
+    # Made up: three equally large sources; the mix wants 5, 2 and 1 parts.
+    text = " ".join(WORDS[:10])
+    rows = [(i, text, "abc"[i % 3]) for i in range(6000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(7)
+    mixed = [r.source for r in mixing.mixed_documents(table, block_words=40).collect()]
+    target = {s: mixed.count(s) / len(mixed) for s in "abc"}
+    assert [round(8 * target[s]) for s in "abc"] == [5, 2, 1]
+    for start in range(0, len(mixed) - 400, 100):
+        stretch = mixed[start:start + 400]
+        assert all(abs(stretch.count(s) / 400 - target[s]) < 0.06 for s in "abc")
+    found = mixing.mix_sources(table, block_words=40).where("taken > 0")
+    assert found.where("position is null").count() == 0
+    by_slot = [found.where(f"position >= {a} and position < {a} + 100").count() for a in (0, 200, 400)]
+    assert min(by_slot) > 0
+
+
+def test_packing_keeps_an_order(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP", 50)
+    rows = [(i, " ".join(WORDS[:1 + i % 9]), (i * 37) % 400) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, at long").repartition(6)
+    limits = packing.Capacity(tokens=64, documents=64, attention=64 * 64)
+    placed = packing.pack_documents(table, queries.rank_file(), limits, order=["at"]).collect()
+    at = {i: a for i, _, a in rows}
+    groups = defaultdict(set)
+    for r in placed:
+        groups[r.sequence_id // 50].add(at[r.doc_id])
+    assert [sorted(groups[g]) for g in sorted(groups)] == [list(range(g * 50, g * 50 + 50)) for g in range(8)]
 
 
 def test_empty_tables_give_no_rows(spark, docs):
