@@ -4,6 +4,10 @@
 that the step before it kept and the folder of all tables, and returns
 documents with the same columns; the last one returns where each piece of each
 document stands in the packed sequences. ``run`` does all of them.
+
+Documents with null or empty texts pass all stages but the mix, which has no use
+for texts without words. Rows that repeat each other share their fate, and empty
+tables stay empty.
 """
 
 from __future__ import annotations
@@ -23,10 +27,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the long lines that at least five of them repeat."""
-    kept = line_dedup.drop_repeated_lines(docs)
+    # The counts of lines must not replace columns that the documents have already.
+    own = {name: f"_{name}" for name in ("n_lines", "n_dropped") if name in docs.columns}
+    kept = line_dedup.drop_repeated_lines(docs.withColumnsRenamed(own))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.drop("n_lines", "n_dropped")
+    return kept.drop("n_lines", "n_dropped").withColumnsRenamed({new: name for name, new in own.items()})
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,13 +41,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents left out or repeated until the sources have their target weights."""
+    """Documents left out or repeated until the sources have their target weights, in the order of the mix."""
     return mixing.mixed_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every piece's place in sequences of 1024 tokens."""
-    return packing.pack_documents(docs, rank_file())
+    """Every piece's place in sequences of 1024 tokens, which follow the order that the documents are stored in."""
+    stored = docs.withColumns({"_file": F.input_file_name(), "_place": F.monotonically_increasing_id()})
+    return packing.pack_documents(stored, rank_file(), order=["_file", "_place"])
 
 
 STAGES = [
@@ -53,11 +60,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents in ``folder``; each one's result is written and read again."""
+def run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``folder``; each one's result is written and read again.
+
+    The results lie in ``output``, a new folder for each stage: sequences are
+    made from the places in ``packing`` and the texts in ``source-mix``. Without it they
+    go to the session's work folder.
+    """
+    output = output or scratch_path(spark, "corpus")
     docs = read(spark, folder, "documents")
     for name, stage in STAGES:
-        path = scratch_path(spark, name.replace(" ", "-"))
+        path = f"{output.rstrip('/')}/{name.replace(' ', '-')}"
         stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
