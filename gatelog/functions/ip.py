@@ -58,6 +58,31 @@ def _canonical_batch(raw: pd.Series) -> pd.DataFrame:
                          "version": pd.array([p[1] for p in pairs], dtype="Int32")})
 
 
+def address_bits_text(raw: str | None) -> str | None:
+    """IP version and all bits of one address, like ``4`` and 32 times 0 or 1; None if it is invalid."""
+    canonical, version = canonical_address(raw)
+    if canonical is None:
+        return None
+    address = ipaddress.ip_address(canonical)
+    return f"{version}{int(address):0{address.max_prefixlen}b}"
+
+
+@F.pandas_udf(T.StringType())
+def _bits_batch(raw: pd.Series) -> pd.Series:
+    return pd.Series([address_bits_text(None if pd.isna(r) else r) for r in raw], dtype=object)
+
+
+def address_bits(c: Column | str) -> Column:
+    """Version and bits of a raw address column; addresses of one range start alike."""
+    return _bits_batch(F.col(c) if isinstance(c, str) else c)
+
+
+def network_text(bits: str) -> str:
+    """The range whose addresses start with ``bits``, as first address and length."""
+    network, size = (ipaddress.IPv4Network, 32) if bits[0] == "4" else (ipaddress.IPv6Network, 128)
+    return str(network((int(bits[1:].ljust(size, "0"), 2), len(bits) - 1)))
+
+
 def canonical_ip(c: Column | str) -> Column:
     """Struct (canonical, version) for a raw address column."""
     return _canonical_batch(F.col(c) if isinstance(c, str) else c)

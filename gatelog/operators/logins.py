@@ -332,21 +332,21 @@ def failure_rate_by_country(logs: DataFrame, accounts: DataFrame) -> DataFrame:
                     F.col("users").cast("long")))
 
 
-def numbered_sessions(rows: DataFrame, gap_minutes: int,
-                      bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def numbered_sessions(rows: DataFrame, gap_minutes: int, bucket_us: int = DEFAULT_BUCKET_US,
+                      keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
     """Add ``_session``: a user's next number after more than ``gap`` of silence.
 
-    ``rows`` carry ``user_id`` and ``_t`` (microseconds). Session starts come
+    ``rows`` carry ``_t`` (microseconds) and ``keys``, by default the user. Session starts come
     from a trailing count (no earlier row within the gap) and the number is a
     running count of starts, both skew-safe. Rows at the same instant share
     their start flag, and a running count includes ties, so they share a
     session.
     """
     # An instant starts a session when no row of the user lies in [t - gap, t).
-    quiet = trailing_count(rows, ["user_id"], gap_minutes * MINUTE_US, F.lit(True), F.lit(True),
+    quiet = trailing_count(rows, keys, gap_minutes * MINUTE_US, F.lit(True), F.lit(True),
                            include_probe_instant=False, out="_before")
     starts = quiet.withColumn("_start", (F.col("_before") == 0).cast("long"))
-    return running_sum(starts, ["user_id"], "_t", "_start", "_session", bucket_us)
+    return running_sum(starts, keys, "_t", "_start", "_session", bucket_us)
 
 
 def login_sessions(logs: DataFrame, gap_minutes: int = 30,

@@ -20,6 +20,7 @@ folder under the session's checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from gatelog.functions.columns import add_valid_months, canonical_token, ntz
 from gatelog.operators import constraints as con
 from gatelog.operators import loading as ld
 from gatelog.operators import maintenance as mt
+from gatelog.operators import privacy as pv
+from gatelog.operators import warehouse as wh
 from gatelog.schema import LOGIN_LOGS
 from gatelog.session import scratch_path
 from gatelog.sources import tables as src
@@ -338,6 +341,113 @@ def export_constrained_tables_job(spark: SparkSession, accounts_path: str, logs_
     return refused[0].unionByName(refused[1])
 
 
+def build_login_warehouse_job(spark: SparkSession, logs_path: str, accounts_path: str, changes_path: str,
+                              output: str) -> None:
+    """Write ``facts`` by day and the dimensions ``accounts``, ``addresses`` and ``days``."""
+    _check_new(output, logs_path, accounts_path, changes_path)
+    unknown = spark.createDataFrame([(wh.UNKNOWN,)], "account_key string")
+    versions = wh.account_versions(src.read_accounts(spark, accounts_path),
+                                   src.read_account_changes(spark, changes_path))
+    versions = _write(versions.unionByName(unknown, allowMissingColumns=True), _out(output, "accounts"))
+    (wh.login_facts(src.read_login_logs(spark, logs_path), versions).repartitionByRange("attempted_at")
+     .sortWithinPartitions("attempted_at").write.partitionBy(src.DAY).parquet(_out(output, "facts")))
+    facts = spark.read.parquet(_out(output, "facts"))
+    _write(wh.address_dimension(facts), _out(output, "addresses"))
+    _write(wh.day_dimension(facts), _out(output, "days"))
+
+
+def warehouse_logins(spark: SparkSession, warehouse: str, first_day: dt.date | None = None,
+                     last_day: dt.date | None = None) -> DataFrame:
+    """Facts with the account version, email, phone and address that they refer to.
+
+    Given a range of days, only the facts of those days are opened.
+    """
+    path = _out(warehouse, "facts")
+    facts = spark.read.parquet(path)
+    if first_day and last_day:
+        days = src.read_days(spark, path, first_day, last_day)
+        facts = facts.limit(0) if days is None else days
+    accounts, addresses = (spark.read.parquet(_out(warehouse, d)) for d in ("accounts", "addresses"))
+    return (facts.join(accounts.select("account_key", F.col("version").alias("account_version"), "email",
+                                       "phone_number"), "account_key")
+            .join(addresses, "address_key")
+            .select("log_id", "day", "user_id", F.col("account_version").cast("int"), "email", "phone_number",
+                    F.col("address").alias("ip_address"), "is_success"))
+
+
+def export_personal_data_job(spark: SparkSession, requests_path: str, accounts_path: str, logs_path: str,
+                             changes_path: str, attempts_path: str, signups_path: str, output: str) -> DataFrame:
+    """Write all that is held about everyone who asked for deletion, a folder of JSON lines for each.
+
+    Returns one row per record. A person with very many records gets several files.
+    """
+    _check_new(output, requests_path, accounts_path, logs_path, changes_path, attempts_path, signups_path)
+    accounts = src.read_accounts(spark, accounts_path)
+    records = pv.personal_records(
+        src.read_delete_requests(spark, requests_path), accounts,
+        {"accounts": (accounts, "user_id", "created_at"),
+         "login_logs": (src.read_login_logs(spark, logs_path), "log_id", "attempted_at"),
+         "account_changes": (src.read_account_changes(spark, changes_path), "seq", "changed_at")},
+        {"login_attempts": (src.read_login_attempts(spark, attempts_path), "seq", "attempted_at"),
+         "signups": (src.read_signups(spark, signups_path), "seq", "received_at")})
+    records = _write(records, _out(output, "records"))
+    line = F.to_json(F.struct("table_name", "record_id", "recorded_at", F.parse_json("record").alias("record")))
+    (records.select("user_id", line.alias("value")).hint("rebalance", "user_id")
+     .write.partitionBy("user_id").text(_out(output, "persons")))
+    return records.drop("record")
+
+
+def mask_database_job(spark: SparkSession, accounts_path: str, logs_path: str, output: str, key: str) -> DataFrame:
+    """Write a copy of accounts and log in which joins and counts hold but nobody is named.
+
+    The same ``key`` gives the same masks; without it they can't be computed. It is not stored.
+    """
+    _check_new(output, accounts_path, logs_path)
+    src.write_snapshot(pv.masked_accounts(src.read_accounts(spark, accounts_path), key), _out(output, "accounts"))
+    src.write_log_store(pv.masked_logs(src.read_login_logs(spark, logs_path), key), _out(output, "store"),
+                        "errorifexists")
+    accounts = src.read_accounts(spark, _out(output, "accounts")).withColumn("ip_address", F.lit(None).cast("string"))
+    logs = src.read_log_store(spark, _out(output, "store"))
+    parts = [df.select(F.lit(name).alias("table_name"), F.col(i).alias("row_id"), "user_id", "email", "ip_address")
+             for name, df, i in (("accounts", accounts, "user_id"), ("login_logs", logs, "log_id"))]
+    return parts[0].unionByName(parts[1])
+
+
+def nightly_update_job(spark: SparkSession, feeds: dict[str, str], accounts_path: str, log: str, output: str,
+                       now: dt.datetime) -> DataFrame:
+    """Bring accounts and login log up to date; each step works on the accounts that the one before it wrote.
+
+    ``feeds`` has the paths of the night's ``signups``, ``token_redemptions``,
+    ``account_changes``, ``login_attempts`` and ``delete_requests``. ``log`` is the
+    folder that holds the log's ``store``, to which the attempts are appended.
+    Sign-ups come first, so that new users can redeem tokens and log in the same
+    night, and deletions last, as they depend on the log. Returns rows per step and outcome;
+    the new accounts are in ``accounts`` of the last step, ``delete_accounts``.
+    """
+    store = _out(log, "store")
+    steps = {
+        "load_signups": lambda acc, out: load_signups_job(spark, feeds["signups"], acc, out, now),
+        "redeem_verification_tokens": lambda acc, out: redeem_verification_tokens_job(
+            spark, feeds["token_redemptions"], acc, out, now),
+        "apply_account_changes": lambda acc, out: apply_account_changes_job(
+            spark, feeds["account_changes"], acc, out, now),
+        "record_login_attempts": lambda acc, out: record_login_attempts_job(
+            spark, feeds["login_attempts"], acc, log, now),
+        "lock_out_accounts": lambda acc, out: lock_out_accounts_job(spark, store, acc, out, now)
+        .withColumn("outcome", F.lit("locked")),
+        "delete_accounts": lambda acc, out: delete_accounts_job(
+            spark, feeds["delete_requests"], acc, store, out, now),
+    }
+    report = None
+    for name, step in steps.items():
+        part = (step(accounts_path, _out(output, name)).groupBy("outcome").agg(F.count("*").alias("rows"))
+                .select(F.lit(name).alias("step"), "outcome", "rows"))
+        report = part if report is None else report.unionByName(part)
+        if name != "record_login_attempts":
+            accounts_path = _out(output, f"{name}/accounts")
+    return _write(report, _out(output, "report"))
+
+
 def _dated_report(report: DataFrame, output: str, now: dt.datetime) -> DataFrame:
     path = _out(output, "report")
     (report.withColumn("report_date", F.lit(now.date()))
@@ -441,6 +551,34 @@ def export_constrained_tables(spark: SparkSession, folder: str) -> DataFrame:
                                          scratch_path(spark, "export"))
 
 
+def login_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse and join its facts back to their dimensions."""
+    path = scratch_path(spark, "warehouse")
+    build_login_warehouse_job(spark, _t(folder, "login_logs"), _t(folder, "accounts"), _t(folder, "account_changes"),
+                              path)
+    return warehouse_logins(spark, path)
+
+
+def personal_data_export(spark: SparkSession, folder: str) -> DataFrame:
+    tables = ("delete_requests", "accounts", "login_logs", "account_changes", "login_attempts", "signups")
+    return export_personal_data_job(spark, *[_t(folder, t) for t in tables], scratch_path(spark, "personal_data"))
+
+
+def masked_database_copy(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """A masked copy under ``key``, or under a new one that nobody keeps."""
+    return mask_database_job(spark, _t(folder, "accounts"), _t(folder, "login_logs"), scratch_path(spark, "masked"),
+                             key or secrets.token_hex(32))
+
+
+def nightly_account_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The first night: the stored log is loaded, then all feeds are worked in."""
+    base = scratch_path(spark, "nightly")
+    load_login_logs_job(spark, _t(folder, "login_logs"), _t(folder, "accounts"), f"{base}/log", AS_OF)
+    feeds = ("signups", "token_redemptions", "account_changes", "login_attempts", "delete_requests")
+    return nightly_update_job(spark, {f: _t(folder, f) for f in feeds}, _t(folder, "accounts"), f"{base}/log",
+                              f"{base}/night", AS_OF)
+
+
 def audit_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return audit_accounts_job(spark, _t(folder, "accounts"), scratch_path(spark, "audit"), AS_OF)
 

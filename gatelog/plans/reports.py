@@ -19,6 +19,7 @@ from gatelog.operators import constraints as con
 from gatelog.operators import graph as gr
 from gatelog.operators import logins as lg
 from gatelog.operators import models as ml
+from gatelog.operators import networks as nw
 from gatelog.session import scratch_path
 from gatelog.sources import tables as src
 
@@ -329,3 +330,13 @@ def lockout_policy_comparison(spark: SparkSession, folder: str,
                               thresholds: tuple[int, ...] = (3, 5, 10)) -> DataFrame:
     """What each lockout threshold would have stopped, and which good logins refused."""
     return at.lockout_policy_comparison(_logs(spark, folder), thresholds)
+
+
+def heavy_networks(spark: SparkSession, folder: str, percent: int = 1) -> DataFrame:
+    """Address ranges to block first, with the good logins that it would cost."""
+    return nw.heavy_networks(_logs(spark, folder), percent)
+
+
+def overlapping_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """Accounts in use from two addresses at the same time."""
+    return nw.overlapping_sessions(_logs(spark, folder), gap_minutes)

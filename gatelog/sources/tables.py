@@ -84,8 +84,7 @@ def read_log_store(spark: SparkSession, path: str, first_day: dt.date | None = N
     """
     schema = T.StructType(LOGIN_LOGS.fields + [T.StructField(DAY, T.DateType(), True)])
     if first_day and last_day:
-        days = [first_day + dt.timedelta(days=n) for n in range((last_day - first_day).days + 1)]
-        found = read_written(spark, path, f"{DAY}={{{','.join(map(str, days))}}}") if days else None
+        found = read_days(spark, path, first_day, last_day)
         return (spark.createDataFrame([], LOGIN_LOGS) if found is None
                 else found.select(*[F.col(f.name).cast(f.dataType) for f in LOGIN_LOGS]))
     df = spark.read.schema(schema).option("basePath", path).parquet(path)
@@ -110,6 +109,15 @@ def read_written(spark: SparkSession, path: str, part: str = "") -> DataFrame |
         raise
 
 
+def read_days(spark: SparkSession, path: str, first_day: dt.date, last_day: dt.date) -> DataFrame | None:
+    """Rows of a table partitioned by ``day`` from ``first_day`` to ``last_day``; None if there are none.
+
+    Folders of other days are not listed.
+    """
+    days = [str(first_day + dt.timedelta(days=n)) for n in range((last_day - first_day).days + 1)]
+    return read_written(spark, path, f"{DAY}={{{','.join(days)}}}") if days else None
+
+
 def id_block(column: str, size: int = ID_BLOCK) -> Column:
     """Number of the block of ``size`` consecutive ids, by which lookup tables are partitioned."""
     return F.floor(F.col(column) / F.lit(size)).alias("id_block")
