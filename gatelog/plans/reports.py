@@ -340,3 +340,12 @@ def heavy_networks(spark: SparkSession, folder: str, percent: int = 1) -> DataFr
 def overlapping_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
     """Accounts in use from two addresses at the same time."""
     return nw.overlapping_sessions(_logs(spark, folder), gap_minutes)
+
+
+def churn_forecast(spark: SparkSession, folder: str, month: dt.date = SCORING_FROM.date()) -> DataFrame:
+    """Train on earlier months, save the model, reload it and score who won't come back in ``month``."""
+    path = scratch_path(spark, "churn_model")
+    logs = _logs(spark, folder).where(F.col("attempted_at") < F.lit(month).cast("timestamp_ntz"))
+    rows = lg.distinct_logs(logs, "user_id", "attempted_at", "is_success").checkpoint(eager=True)
+    ml.train_churn_model(rows, _accounts(spark, folder), month, path)
+    return ml.score_churn(rows, _accounts(spark, folder), month, path)

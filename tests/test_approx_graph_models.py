@@ -167,3 +167,23 @@ def test_ip_clusters_separate_attackers(spark):
     rates = {r.profile: r.rate for r in
              df.groupBy("profile").agg(F.avg("failure_rate").alias("rate")).collect()}
     assert rates["attacker"] > rates["home"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_churn_forecast_tells_who_stays_away(spark, folder, scratch):
+    path = data_dir(folder)
+    active = """SELECT DISTINCT user_id FROM login_logs WHERE is_success AND user_id IS NOT NULL
+                AND attempted_at >= '2026-{0}-01' AND attempted_at < '2026-{1}-01'"""
+    back = {r[0] for r in duck(path, active.format("06", "07"))}
+    scores = {r.user_id: r.churn_probability for r in reports.churn_forecast(spark, path).collect()}
+    assert scores.keys() == {r[0] for r in duck(path, active.format("05", "06"))}
+    rows = spark.createDataFrame([(p, float(u not in back)) for u, p in scores.items()], "p double, label double")
+    assert BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="label").evaluate(rows) >= 0.75
+    # June's log rows and what has changed in the accounts since change no score.
+    spark.read.parquet(f"{path}/login_logs.parquet").where("attempted_at < '2026-06-01'").coalesce(1).write.parquet(
+        f"{scratch}/login_logs.parquet")
+    accounts = spark.read.parquet(f"{path}/accounts.parquet")
+    accounts.withColumns({"is_locked_out": F.lit(True), "valid_to": F.lit(None).cast("timestamp_ntz")}).write.parquet(
+        f"{scratch}/accounts.parquet")
+    again = {r.user_id: r.churn_probability for r in reports.churn_forecast(spark, scratch).collect()}
+    assert again.keys() == scores.keys() and all(abs(again[u] - p) < 1e-6 for u, p in scores.items())
