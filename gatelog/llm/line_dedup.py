@@ -1,11 +1,12 @@
 """Lines that many documents repeat, dropped everywhere but in one of them.
 
-Only hashes of lines are shuffled, never texts. They are range-partitioned
+To find them, only hashes of lines are shuffled. They are range-partitioned
 and sorted by line, then by document (largest first) and position, so a
 frequent line spreads over several partitions, and one pass over the sorted
 rows sees a line's first document before all others. What crosses partition
 borders is summed up in at most two rows per partition. The answer is a
-compressed keep bitmap per document; only texts that lose lines need it.
+compressed keep bitmap per document. Only texts that may lose lines, by a Bloom
+filter over the bitmaps' documents, are shuffled to meet theirs.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatelog.llm.linking import cell_bitmaps, filter_cells, with_cell_test
 from gatelog.llm.workers import map_arrow
 
 WHITE = " \t\n\x0b\x0c\r"
@@ -195,10 +197,15 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     ``n_lines`` or ``n_dropped`` are replaced.
     """
     docs = docs.drop("n_lines", "n_dropped")
-    maps = keep_bitmaps(docs, min_chars, min_docs, id_col, text_col)
+    maps = keep_bitmaps(docs, min_chars, min_docs, id_col, text_col).checkpoint()
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    joined = (docs.select(*_document(id_col, text_col), row).join(maps, ["doc", "version"], "left")
-              .select("row", "keep"))
+    # Documents that surely lose nothing pass straight through; the others meet their bitmaps.
+    cells = filter_cells(maps.count())
+    cell = F.pmod(F.xxhash64("doc", "version"), F.lit(cells))
+    marked = with_cell_test(docs.select(*_document(id_col, text_col), row), cell,
+                            cell_bitmaps(maps.select(cell.alias("cell")).distinct()), "_loses")
+    joined = (marked.where("_loses").join(maps, ["doc", "version"], "left").select("row", "keep")
+              .unionByName(marked.where("not _loses").select("row", F.lit(None).cast("binary").alias("keep"))))
 
     @F.pandas_udf("text string, n_lines long, n_dropped long")
     def rewrite(text, keep):

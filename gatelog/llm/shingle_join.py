@@ -6,8 +6,10 @@ Three steps keep the work near the number of links:
 2. A set is cut into parts by hash, more parts than a linked pair can have
    differing shingles, so a linked pair has at least one whole part in
    common. Documents with a common part form a group. Of texts with very many
-   parts, those whose hash is small are used, about ``MAX_KEYS``; a pair just
-   at the threshold then still shares about 15 of them.
+   parts, those whose hash is small are used, about ``max_keys``; with 48, a pair
+   just at the threshold still shares about 15 of them and is missed about once
+   in a million. ``max_keys=None`` uses all parts, which misses none but groups many
+   more documents by a phrase that they merely share.
 3. Each group is searched with signature trees: a document is a bitmap of its
    shingles and a size; a node holds the OR of its children's bitmaps and
    their range of sizes. Two trees are walked together, and a pair of nodes is
@@ -55,8 +57,8 @@ def size_classes(n: int, percent: int) -> list[int]:
     return [high, max(high + 1, high * 3 // 2)] if n * 100 // percent >= high else [high]
 
 
-def part_keys(found: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts of a sorted set of shingles."""
+def part_keys(found: np.ndarray, percent: int, max_keys: int | None = MAX_KEYS) -> np.ndarray:
+    """Hashes of the parts of a sorted set of shingles, about ``max_keys`` if there are more."""
     keys = []
     for upper in size_classes(len(found), percent):
         # Shingles in which two linked sets of this class can differ.
@@ -65,7 +67,7 @@ def part_keys(found: np.ndarray, percent: int) -> np.ndarray:
             continue  # only equal sets are linked
         spare = 1 + differ // 8
         parts = differ + 1 + spare
-        sampled = parts > MAX_KEYS
+        sampled = max_keys is not None and parts > max_keys
         for seed in range(8):
             values = found if not seed else np.sort(mix(found + np.uint64(seed)))
             part = ((values >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
@@ -75,7 +77,7 @@ def part_keys(found: np.ndarray, percent: int) -> np.ndarray:
             hashes = mix(sums + mix(part[starts].astype(np.uint64) + (tag << np.uint64(24))))
             if sampled:
                 sizes = np.diff(np.append(starts, len(values)))
-                rate = np.uint64(2**32 * MAX_KEYS // parts)
+                rate = np.uint64(2**32 * max_keys // parts)
                 hashes = hashes[(sizes > 1) & ((hashes >> np.uint64(32)) < rate)]
             keys.append(hashes)
             # With few empty parts, a common part that isn't empty is certain.
@@ -87,7 +89,7 @@ def part_keys(found: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
+def shingle_sets(docs: DataFrame, size: int, percent: int, max_keys: int | None = MAX_KEYS) -> DataFrame:
     """Per row: ``id``, ``n_shingles``, a 128-bit hash of the set (``f1``, ``f2``) and ``keys``."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +101,7 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     counts.append(len(found))
                     sums.append(mix(found).sum(dtype=np.uint64))
                     folds.append(np.bitwise_xor.reduce(found) if len(found) else 0)
-                    keys.append(part_keys(found, percent) if len(found) else found)
+                    keys.append(part_keys(found, percent, max_keys) if len(found) else found)
             flat = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
             offsets = np.cumsum([0, *map(len, keys)])
             yield pa.record_batch([
@@ -245,14 +247,15 @@ def _blocks(judged: DataFrame) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
+                      text_col: str = "text", max_keys: int | None = MAX_KEYS) -> DataFrame:
     """Group documents that are linked by similar sets of word shingles.
 
     Words are runs of characters outside ``[\\x20\\x09-\\x0D]`` with A-Z as
     a-z. Two documents are linked if the Jaccard similarity of their distinct
     ``size``-word shingles is at least ``percent``. Returns ``doc_id``,
     ``n_shingles`` and ``component_id``, the smallest id reachable by links,
-    one row per row of ``docs``.
+    one row per row of ``docs``. ``max_keys`` is how many parts of a long text are
+    used to find its partners; None uses all and finds every link.
 
     A text with fewer words has its whole sequence as its one shingle. Null,
     empty and white texts have none and are linked with nothing. Rows that
@@ -261,7 +264,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     table gives no rows.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = shingle_sets(texts, size, percent).checkpoint()
+    found = shingle_sets(texts, size, percent, max_keys).checkpoint()
     same = ["f1", "f2", "n_shingles"]
     sets = (found.where("n_shingles > 0 and id is not null").groupBy(*same)
             .agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.any_value("keys").alias("keys")))

@@ -106,8 +106,8 @@ def test_exact_copies_keeps_one_of_each_group(docs):
 
 
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80), (1, 60)])
-@pytest.mark.parametrize("block", [shingle_join.BLOCK_SHINGLES, 200])
-def test_similar_documents_equal_brute_force(docs, monkeypatch, size, percent, block):
+@pytest.mark.parametrize(("block", "keys"), [(shingle_join.BLOCK_SHINGLES, None), (200, shingle_join.MAX_KEYS)])
+def test_similar_documents_equal_brute_force(docs, monkeypatch, size, percent, block, keys):
     monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", block)
     sets, parent = {}, {}
     for r in docs.where("doc_id is not null").collect():
@@ -126,13 +126,30 @@ def test_similar_documents_equal_brute_force(docs, monkeypatch, size, percent, b
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 x, y = top(a), top(b)
                 parent[max(x, y)] = min(x, y)
-    for r in shingle_join.similar_documents(docs, size, percent).collect():
+    for r in shingle_join.similar_documents(docs, size, percent, max_keys=keys).collect():
         if r.doc_id is None:
             assert r.component_id is None
         else:
             assert (r.n_shingles, r.component_id) == (len(sets[r.doc_id]), top(r.doc_id))
 
 
+def test_all_parts_of_long_texts_find_every_link():
+    # Pairs of sets with over 1,000 shingles, just at the threshold.
+    rng = np.random.default_rng(6)
+    missed = {None: 0, shingle_join.MAX_KEYS: 0}
+    for percent in (80, 90) * 20:
+        n = int(rng.integers(1000, 3000))
+        other = n * (100 - percent) // (100 + percent)  # in one set only
+        values = np.unique(rng.integers(0, 1 << 63, n + other, dtype=np.uint64))
+        rng.shuffle(values)
+        a, b = np.sort(values[:n]), np.sort(values[other:])
+        shared = len(np.intersect1d(a, b))
+        assert 100 * shared >= percent * (len(a) + len(b) - shared)
+        for keys in missed:
+            missed[keys] += not len(np.intersect1d(*[shingle_join.part_keys(s, percent, keys) for s in (a, b)]))
+    assert missed == {None: 0, shingle_join.MAX_KEYS: 0}
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 901), (5, 5)], "a long, b long")
     found = {r.id: r.component_id for r in linking.components(links).collect()}
