@@ -1,12 +1,16 @@
 """Near-duplicate embeddings, found by hashing to points of the E8 lattice.
 
-Each of ``TABLES`` tables projects a vector at random into two blocks of
+Each of several tables projects a vector at random into blocks of
 eight dimensions and takes the nearest E8 lattice point in each; E8 is the
 densest packing there, so a cell holds as few unrelated vectors as can be.
 The nearest point of the lattice's other half is probed as well, in one block
 at a time. Vectors that share a cell in any table are compared by exact cosine
 in double precision.
 
+Cells shrink as the number of vectors grows, so that a vector always meets
+only a few unrelated ones, and more tables make up for the links that smaller cells
+would miss; see :func:`layout`.
+
 A pair can meet in several groups. It counts only in the one with the
 smallest name, so links are counted once without listing pairs.
 """
@@ -14,22 +18,34 @@ smallest name, so links are counted once without listing pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatelog.llm.linking import clusters, components, join_spread, shared_groups
+from gatelog.llm.linking import clusters, components, frequent_hubs, join_spread, shared_groups
 from gatelog.llm.text_hashing import mix
 from gatelog.llm.workers import map_arrow
 
-TABLES = 24
-BLOCKS = 2
-#: Size of a projected unit vector next to the lattice: larger means smaller cells.
-SCALE = 0.6
-#: Vectors of a group compared in one task.
+#: Vectors that suit the largest cells, and how many times more suit the next smaller ones.
+FEW, MORE = 600, 5
+#: Share of the pairs just at the threshold that must meet in some table.
+FOUND = 0.96
+#: Vectors of a group compared in one task, and groups looked up at a time.
 BLOCK_ROWS = 2048
+#: Vectors projected at a time.
+CHUNK = 512
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How vectors are hashed. ``scale`` is a projected unit vector's size next to the lattice."""
+
+    blocks: int
+    scale: float
+    tables: int
 
 
 def nearest_points(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,22 +70,44 @@ def nearest_points(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             (2 * np.where(first, half, whole)).astype(np.int64))
 
 
-def cell_keys(unit: np.ndarray) -> np.ndarray:
+def layout(rows: int, cosine: float) -> Layout:
+    """Cells for this many vectors, and as many tables as the threshold needs.
+
+    Each step either adds a block or enlarges the projection. The number of tables
+    is measured on made-up pairs just at the threshold.
+    """
+    step = max(0, int(np.ceil(np.log(max(rows, 1) / FEW) / np.log(MORE))))
+    apart = np.sqrt(2 * max(1 - cosine, 1e-6))
+    trial = Layout(2 + step // 2, (0.185 + 0.03 * (step % 2)) / apart, 16)
+    rng = np.random.default_rng(step)
+    a, b = rng.normal(size=(2, 4096, 32))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b *= np.sqrt(max(1 - cosine * cosine, 0)) / np.linalg.norm(b, axis=1, keepdims=True)
+    x, y = (cell_keys(v, trial).reshape(len(v), -1, trial.tables) for v in (a, cosine * a + b))
+    met = min((x[:, :, None] == y[:, None]).any(axis=(1, 2)).mean(), 1 - 1e-9)
+    return replace(trial, tables=int(np.ceil(np.log(1 - FOUND) / np.log(1 - met))))
+
+
+def cell_keys(unit: np.ndarray, cells: Layout) -> np.ndarray:
     """Hash keys of the lattice cells of each unit vector: its own and the probed ones."""
-    dims = unit.shape[1]
+    dims, tables, blocks = unit.shape[1], cells.tables, cells.blocks
     rng = np.random.default_rng(dims)
-    project = rng.normal(size=(dims, TABLES * BLOCKS * 8)) * SCALE
-    shift = rng.uniform(0, 2, TABLES * BLOCKS * 8)
+    project = rng.normal(size=(dims, tables * blocks * 8)) * cells.scale
+    shift = rng.uniform(0, 2, tables * blocks * 8)
     weights = rng.integers(1, 1 << 62, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    points = nearest_points((unit @ project + shift).reshape(len(unit), TABLES, BLOCKS, 8))
-    own, other = (mix((p.view(np.uint64) * weights).sum(-1, dtype=np.uint64)) for p in points)
-    salts = mix(np.arange(1, TABLES * BLOCKS + 1, dtype=np.uint64) + np.uint64(dims << 16)).reshape(TABLES, BLOCKS)
-    own, other = mix(own ^ salts), mix(other ^ salts)
-    total = own.sum(-1, dtype=np.uint64)
-    return mix(np.concatenate([total, *[(total - own[..., b] + other[..., b]) for b in range(BLOCKS)]], axis=1))
-
-
-def hashed_vectors(vectors: DataFrame) -> DataFrame:
+    salts = mix(np.arange(1, tables * blocks + 1, dtype=np.uint64) + np.uint64(dims << 16)).reshape(tables, blocks)
+    keys = np.empty((len(unit), (blocks + 1) * tables), np.uint64)
+    for i in range(0, len(unit), CHUNK):
+        points = nearest_points((unit[i:i + CHUNK] @ project + shift).reshape(-1, tables, blocks, 8))
+        own, other = (mix(mix((p.view(np.uint64) * weights).sum(-1, dtype=np.uint64)) ^ salts) for p in points)
+        total = own.sum(-1, dtype=np.uint64)
+        keys[i:i + CHUNK] = mix(np.concatenate(
+            [total, *[total - own[..., b] + other[..., b] for b in range(blocks)]], axis=1))
+    return keys
+
+
+def hashed_vectors(vectors: DataFrame, cells: Layout) -> DataFrame:
     """``id``, ``vector`` (double, null if it can't be compared), hash ``f1``, ``f2`` and ``keys``."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +126,7 @@ def hashed_vectors(vectors: DataFrame) -> DataFrame:
                 unit = x / np.linalg.norm(x, axis=1, keepdims=True)
                 bits = mix((unit + 0.0).view(np.uint64) + mix(np.arange(dims, dtype=np.uint64)))
                 sums[0, at], sums[1, at] = bits.sum(1, dtype=np.uint64), np.bitwise_xor.reduce(mix(bits), 1)
-                for r, u, k in zip(at, unit, cell_keys(unit).view(np.int64)):
+                for r, u, k in zip(at, unit, cell_keys(unit, cells).view(np.int64)):
                     vectors[r], keys[r] = u, k
             yield pa.record_batch([batch[0], pa.array(vectors, pa.list_(pa.float64())),
                                    *[pa.array(s.view(np.int64)) for s in sums],
@@ -108,10 +146,13 @@ def _group_links(rows: pa.Table, hub: int, cosine: float, crossing: bool) -> tup
         near &= blocks[:, None] != blocks
     # Pairs that also meet in a group with a smaller name count there.
     hubs = [h[h < hub] for h in rows["hubs"].to_numpy()]
-    names, at = np.unique(np.concatenate(hubs), return_inverse=True)
-    if len(names):
-        member = np.zeros((len(ids), len(names)), np.float32)
-        member[np.repeat(np.arange(len(ids)), [len(h) for h in hubs]), at] = 1
+    _, at, n = np.unique(np.concatenate(hubs), return_inverse=True, return_counts=True)
+    row, again = np.repeat(np.arange(len(ids)), [len(h) for h in hubs]), n[at] > 1
+    row, at = row[again], (np.cumsum(n > 1) - 1)[at[again]]
+    for i in range(0, int((n > 1).sum()) if near.any() else 0, BLOCK_ROWS):
+        some = (at >= i) & (at < i + BLOCK_ROWS)
+        member = np.zeros((len(ids), BLOCK_ROWS), np.float32)
+        member[row[some], at[some] - i] = 1
         near &= (member @ member.T) == 0
     a, b = np.nonzero(near)
     first = ids.copy()
@@ -129,8 +170,9 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_
     Returns one row per row of ``vectors``: ``vec_id``, ``n_links`` (other
     rows linked directly), ``component_id`` (smallest id reachable by links)
     and ``kept``, true for the smallest id of its component. Nearly all links
-    are found: about 19 in 20 at a cosine of 0.9 and all but a few in a
-    thousand from 0.95 on.
+    are found: about 19 in 20 just at the threshold, and all but a few in a
+    thousand of those twice as near. Thresholds well below 0.9 compare many more unrelated
+    vectors.
 
     Vectors that are null, empty or zero or hold null or non-finite values are
     linked with nothing, and so are vectors of different lengths. Rows with
@@ -140,13 +182,14 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_
     """
     found = hashed_vectors(vectors.select(
         F.col(id_col).cast("long").alias("id"),
-        F.col(vector_col).cast("array<double>").alias("vector"))).checkpoint()
+        F.col(vector_col).cast("array<double>").alias("vector")), layout(vectors.count(), cosine)).checkpoint()
     same = ["f1", "f2"]
     usable = F.col("id").isNotNull() & F.col("vector").isNotNull()
     points = (found.where(usable).groupBy(*same).agg(
         F.min("id").alias("first"), F.count("*").alias("copies"),
         F.any_value("vector").alias("vector"), F.any_value("keys").alias("keys")).checkpoint())
-    groups = shared_groups(points.select(F.col("first").alias("id"), "keys")).checkpoint()
+    keyed = points.select(F.col("first").alias("id"), "keys")
+    groups = shared_groups(keyed, frequent_hubs(keyed)).checkpoint()
     hubs = groups.groupBy("id").agg(F.collect_list("hub").alias("hubs"))
     held = points.select(F.col("first").alias("id"), "copies", "vector").join(hubs, "id")
     sizes = groups.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))

@@ -13,6 +13,10 @@ SALTS = 32
 #: Cells in one bitmap of a Bloom filter, and in all of them.
 BITMAP = 32768
 MAX_CELLS = 1 << 30
+#: Rows in which frequent keys are looked for, and how many of them a frequent key has.
+#: So there are at most 32,768 frequent keys.
+KEY_SAMPLE = 1 << 22
+FREQUENT = 128
 
 
 def join_spread(rows: DataFrame, groups: DataFrame, on: Sequence[str], spread_by: Column,
@@ -63,17 +67,37 @@ def possibly_among(df: DataFrame, ids: DataFrame, id_col: str = "id") -> DataFra
     return with_cell_test(df, cell, bitmaps, "_among").where("_among").drop("_among")
 
 
-def shared_groups(keyed: DataFrame) -> DataFrame:
+def frequent_hubs(keyed: DataFrame) -> DataFrame:
+    """``key`` and ``hub``, its smallest item, of keys that hold a notable share of all rows.
+
+    ``keyed`` is read three times and not shuffled; only counts and smallest items per
+    task are.
+    """
+    rows = keyed.select("id", F.explode("keys").alias("key"))
+    n = keyed.agg(F.sum(F.size("keys"))).first()[0] or 0
+    grain = 1 << 40
+    share = min(grain, grain * KEY_SAMPLE // max(n, 1))
+    keys = (rows.where(F.pmod(F.xxhash64("id", "key"), F.lit(grain)) < share)
+            .groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= FREQUENT).select("key").checkpoint())
+    return rows.join(F.broadcast(keys), "key").groupBy("key").agg(F.min("id").alias("hub")).checkpoint()
+
+
+def shared_groups(keyed: DataFrame, frequent: DataFrame) -> DataFrame:
     """Groups of items that may be similar: distinct ``hub`` and ``id``.
 
     ``keyed`` has ``id`` and an array ``keys``. Items that share a key are all
     in the group named after the key's smallest item, so any two of them meet
     in some group. Items that share many keys mostly share one hub, which
     keeps the groups few. Items that share no key are in no group.
+
+    ``frequent`` comes from :func:`frequent_hubs`. Rows of those keys know their hub
+    already and are spread over all tasks.
     """
     rows = keyed.select("id", F.explode("keys").alias("key"))
-    hub = F.min("id").over(Window.partitionBy("key"))
-    members = rows.select(hub.alias("hub"), "id").where("hub < id").distinct().checkpoint()
+    known = rows.join(F.broadcast(frequent), "key", "left")
+    apart = F.when(F.col("hub").isNotNull(), F.col("id"))
+    hub = F.coalesce("hub", F.min("id").over(Window.partitionBy("key", apart)))
+    members = known.select(hub.alias("hub"), "id").where("hub < id").distinct().checkpoint()
     return members.unionByName(members.select("hub", F.col("hub").alias("id")).distinct())
 
 

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatelog.llm.linking import clusters, components, join_spread, possibly_among, shared_groups
+from gatelog.llm.linking import clusters, components, frequent_hubs, join_spread, possibly_among, shared_groups
 from gatelog.llm.text_hashing import mix, shingles, word_hashes
 from gatelog.llm.workers import map_arrow
 
@@ -266,17 +266,21 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     found = shingle_sets(texts, size, percent, max_keys).checkpoint()
     same = ["f1", "f2", "n_shingles"]
-    sets = (found.where("n_shingles > 0 and id is not null").groupBy(*same)
+    usable = found.where("n_shingles > 0 and id is not null")
+    sets = (usable.groupBy(*same)
             .agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.any_value("keys").alias("keys")))
-    groups = shared_groups(sets.select(F.col("first").alias("id"), "keys"))
+    groups = shared_groups(sets.select(F.col("first").alias("id"), "keys"), frequent_hubs(usable))
     members = groups.join(sets.groupBy(F.col("first").alias("id")).agg(F.max("n_shingles").alias("n_shingles")),
                           "id").checkpoint()
-    large = members.groupBy("hub").agg(F.sum("n_shingles").alias("n")).where(F.col("n") > BLOCK_SHINGLES).select("hub")
-    tasks = members.join(large, "hub", "left_anti").select(
-        "hub", "id", F.lit(0).alias("i"), F.lit(0).alias("j"), F.lit(False).alias("settled"))
-    settled = None
+    large = (members.groupBy("hub").agg(F.sum("n_shingles").alias("n")).where(F.col("n") > BLOCK_SHINGLES)
+             .select("hub", F.lit(True).alias("large")).checkpoint())
+    small, settled = members, None
     if not large.isEmpty():
-        judged = _settled_members(members.join(large, "hub", "left_semi").checkpoint(), texts, size, percent)
+        members = join_spread(members, large, ["hub"], F.col("id"), "left").checkpoint()
+        small = members.where("large is null")
+    tasks = small.select("hub", "id", F.lit(0).alias("i"), F.lit(0).alias("j"), F.lit(False).alias("settled"))
+    if small is not members:
+        judged = _settled_members(members.where("large").drop("large"), texts, size, percent)
         settled = judged.where("settled").select(F.col("id").alias("a"), F.col("hub").alias("b"))
         tasks = tasks.unionByName(_blocks(judged)).checkpoint()
 

@@ -4,7 +4,8 @@ A text is the set of its character n-grams. Each n-gram is scaled by its naive
 Bayes log-count ratio, that is by how much more often texts with the label
 hold it, and a logistic regression weighs the scaled n-grams. N-grams that say
 little about the label are left out. The classifier is fitted on a bounded
-sample of labelled texts and applied to every whole text.
+sample of labelled texts and applied to every whole text. N-grams are counted on the
+executors, and only those that are kept reach the driver.
 """
 
 from __future__ import annotations
@@ -47,13 +48,13 @@ class NgramClassifier:
         return float(1 / (1 + np.exp(-np.clip(self.weights[ids].sum() + self.bias, -500, 500))))
 
 
-def log_count_ratios(ids: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def log_count_ratios(held: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Naive Bayes log-count ratio of each n-gram, and how strongly it tells the labels apart.
 
-    ``ids`` and ``rows`` say which text holds which n-gram.
+    ``held`` says for either label how many texts hold each n-gram, ``texts`` how
+    many there are.
     """
-    n = np.array([(labels == 0).sum(), (labels == 1).sum()]) + 2
-    counts = [1 + np.bincount(ids[labels[rows] == y], minlength=1 << BITS) for y in (0, 1)]
+    n, counts = texts + 2, held + 1
     shares = [c / m for c, m in zip(counts, n)]
     spread = np.sqrt((counts[0] + counts[1]) / n.sum() * (1 / n).sum())
     strength = np.abs(shares[1] - shares[0]) / spread
@@ -61,20 +62,21 @@ def log_count_ratios(ids: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> t
     return np.log(shares[1] / shares[0]), strength
 
 
-def fit(feature_sets: list[np.ndarray], labels: np.ndarray, share: float) -> NgramClassifier:
-    """Fit on distinct n-gram numbers per text; ``share`` is label 1's share of all labelled rows."""
-    if not len(labels) or labels.min() == labels.max():
-        share = min(max(share, 1e-3), 1 - 1e-3)
-        return NgramClassifier(np.zeros(1 << BITS), float(np.log(share / (1 - share))))
+def constant(share: float) -> NgramClassifier:
+    """Gives every text the same score, for want of examples of both labels."""
+    share = min(max(share, 1e-3), 1 - 1e-3)
+    return NgramClassifier(np.zeros(1 << BITS), float(np.log(share / (1 - share))))
+
+
+def fit(feature_sets: list[np.ndarray], labels: np.ndarray, share: float, kept: np.ndarray,
+        ratio: np.ndarray) -> NgramClassifier:
+    """Fit on the places in ``kept`` of each text's n-grams.
+
+    ``ratio`` has the log-count ratio of every n-gram, ``share`` is label 1's share of all
+    labelled rows.
+    """
     rows = np.repeat(np.arange(len(labels), dtype=np.int32), [len(f) for f in feature_sets])
-    ids = np.concatenate(feature_sets)
-    ratio, strength = log_count_ratios(ids, rows, labels)
-    kept = np.sort(np.argsort(-strength, kind="stable")[:FEATURES])
-    kept = kept[strength[kept] > 0]
-    place = np.full(1 << BITS, -1)
-    place[kept] = np.arange(len(kept))
-    used = place[ids] >= 0
-    rows, at = rows[used], place[ids[used]]
+    at = np.concatenate(feature_sets)
     value = ratio[kept][at]
     # The sample has more of the rarer label than the corpus; weights undo that.
     mean = labels.mean()
@@ -105,9 +107,40 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", per_labe
             yield pa.record_batch([batch[0], pa.array(map(zlib.crc32, sets), pa.int64()), pa.array(sets, pa.binary())],
                                   names=["label", "order", "ids"])
 
-    rows = map_arrow(sample, featurize, "label int, order long, ids binary").toArrow()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((2, 1 << BITS), np.int64)
+        for batch in batches:
+            for label, ids in zip(batch[0].to_pylist(), batch[1]):
+                held[label, np.frombuffer(ids.as_buffer(), np.int32)] += 1
+        label, ngram = np.nonzero(held)
+        yield pa.record_batch([pa.array(c) for c in (label, ngram, held[label, ngram])], names=["label", "ngram", "n"])
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = [place[np.frombuffer(ids.as_buffer(), np.int32)] for ids in batch[2]]
+            yield pa.record_batch([batch[0], batch[1], pa.array([p[p >= 0].tobytes() for p in places], pa.binary())],
+                                  names=["label", "order", "at"])
+
+    sets = map_arrow(sample, featurize, "label int, order long, ids binary").checkpoint()
+    texts = np.zeros(2, np.int64)
+    for label, n in sets.groupBy("label").count().collect():
+        texts[label] = n
+    if not texts.all():
+        return constant(share)
+    # At most 2**BITS n-grams for either label, whatever the texts' length.
+    counts = (map_arrow(sets.select("label", "ids"), count, "label long, ngram long, n long")
+              .groupBy("label", "ngram").agg(F.sum("n").alias("n")).toArrow())
+    held = np.zeros((2, 1 << BITS), np.int64)
+    held[counts["label"].to_numpy(), counts["ngram"].to_numpy()] = counts["n"].to_numpy()
+    ratio, strength = log_count_ratios(held, texts)
+    kept = np.sort(np.argsort(-strength, kind="stable")[:FEATURES])
+    kept = kept[strength[kept] > 0]
+    place = np.full(1 << BITS, -1, np.int16)
+    place[kept] = np.arange(len(kept))
+    rows = map_arrow(sets, pick, "label int, order long, at binary").toArrow()
     rows = rows.take(pc.sort_indices(rows, [("label", "ascending"), ("order", "ascending")]))
-    return fit([np.frombuffer(ids.as_buffer(), np.int32) for ids in rows["ids"]], rows["label"].to_numpy(), share)
+    return fit([np.frombuffer(at.as_buffer(), np.int16) for at in rows["at"]], rows["label"].to_numpy(), share,
+               kept, ratio)
 
 
 def score_column(docs: DataFrame, model: NgramClassifier, text_col: str = "text") -> Column:

@@ -250,6 +250,28 @@ def test_classifiers_on_held_out_documents(spark):
         assert sum(right) / len(right) > 0.95
 
 
+def test_toxicity_features_equal_brute_force(spark):
+    # Made up: "sour" texts have the label. One text is very long, one null.
+    rng = random.Random(9)
+    rows = [(i, " ".join(rng.choices(WORDS, k=12)) + (" sour" if i % 2 else ""), i % 2) for i in range(200)]
+    rows += [(200, "sour " * 60_000, 1), (201, None, 0)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string").repartition(4)
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels)
+    learned = [r for r in rows if zlib.crc32(str(r[0]).encode()) % 5]
+    held, texts = np.zeros((2, 1 << toxicity.BITS), int), np.zeros(2, int)
+    for _, text, label in learned:
+        texts[label] += 1
+        held[label, np.unique(text_hashing.ngram_ids(text or "", toxicity.SIZES, toxicity.BITS))] += 1
+    share = (held + 1) / (texts[:, None] + 2)
+    ratio = np.log(share[1] / share[0])
+    used = np.flatnonzero(model.weights)
+    assert 0 < len(used) <= toxicity.FEATURES and (held[:, used].sum(axis=0) >= 5).all()
+    assert abs(ratio[used]).max() == abs(ratio[held.sum(axis=0) >= 5]).max()
+    found = {r.doc_id: r for r in toxicity.score_documents(docs, model).collect()}
+    assert all(found[i].predicted == label for i, _, label in rows)
+
+
 def test_patterns_and_learned_formats(spark):
     # All credentials here are made up for this test.
     rng = random.Random(3)
