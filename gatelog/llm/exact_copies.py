@@ -2,14 +2,13 @@
 
 Two texts are equal when they are identical after deleting every character of
 ``[\\x20\\x09-\\x0D]``. The first pass counts how often each cell of a Bloom
-filter is hit, which shuffles one number per row; cells hit twice or more make
-up the filter that the second pass reads. A row with its cell outside it has no copy
-and passes straight through. Only the others are shuffled with their text's digest.
+filter is hit, which shuffles two cell numbers per row; cells hit twice or more
+make up the filter that the second pass reads. A row with a cell outside it has no
+copy and passes straight through. Only the others are shuffled with their text's digest.
 
 The filter has 16 to 32 cells a row and never more than 128 MB, so it can be
-broadcast. One row in 16 to 32 is then shuffled without need. For more rows than the
-filter suits (some 60 million), it lets more of them into the shuffle; results stay the
-same.
+broadcast. For more rows than that suits, it lets more single rows into the
+shuffle; results stay the same.
 """
 
 from __future__ import annotations
@@ -38,9 +37,12 @@ def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def possibly_repeated(digests: DataFrame) -> DataFrame:
     """Add boolean ``repeated``: false only where no other row has the same digest."""
     cells = filter_cells(digests.count())
-    cell = F.pmod(F.xxhash64("text_sha256"), F.lit(cells))
-    hits = digests.select(cell.alias("cell")).groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
-    return with_cell_test(digests, cell, cell_bitmaps(hits), "repeated")
+    first, second = (F.pmod(F.xxhash64(F.lit(seed), F.col("text_sha256")), F.lit(cells)) for seed in (1, 2))
+    hits = (digests.select(F.explode(F.array(first, second)).alias("cell"))
+            .groupBy("cell").agg(F.count("*").alias("n")).where("n > 1"))
+    bitmaps = cell_bitmaps(hits)
+    tested = with_cell_test(with_cell_test(digests, first, bitmaps, "_first"), second, bitmaps, "_second")
+    return tested.withColumn("repeated", F.col("_first") & F.col("_second")).drop("_first", "_second")
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
