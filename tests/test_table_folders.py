@@ -30,3 +30,8 @@ def test_dedupe_reads_all_files_of_a_table(spark, folder):
 
 def test_windows_read_all_files_of_a_table(spark, folder):
     assert [r.attempts for r in streams.stream_login_trend(spark, folder).collect()] == [3]
+
+
+def test_enrichment_reads_all_files_of_a_table(spark, folder):
+    found = streams.stream_enrich_login_logs(spark, folder).collect()
+    assert sorted((r.log_id, r.account_email) for r in found) == [(n, "a@example.com") for n in (1, 2, 3)]
