@@ -35,3 +35,8 @@ def test_windows_read_all_files_of_a_table(spark, folder):
 def test_enrichment_reads_all_files_of_a_table(spark, folder):
     found = streams.stream_enrich_login_logs(spark, folder).collect()
     assert sorted((r.log_id, r.account_email) for r in found) == [(n, "a@example.com") for n in (1, 2, 3)]
+
+
+def test_load_reads_all_files_of_a_table(spark, folder):
+    found = streams.stream_load_login_logs(spark, folder).collect()
+    assert sorted((r.log_id, r.outcome) for r in found) == [(n, "accepted") for n in (1, 2, 3)]
