@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from gatelog.plans import streams
-from gatelog.schema import ACCOUNTS, LOGIN_LOGS
+from gatelog.schema import ACCOUNTS, LOGIN_ATTEMPTS, LOGIN_LOGS
 
 T = dt.datetime(2026, 3, 1)
 
@@ -40,3 +40,12 @@ def test_enrichment_reads_all_files_of_a_table(spark, folder):
 def test_load_reads_all_files_of_a_table(spark, folder):
     found = streams.stream_load_login_logs(spark, folder).collect()
     assert sorted((r.log_id, r.outcome) for r in found) == [(n, "accepted") for n in (1, 2, 3)]
+
+
+def test_attempts_are_read_from_all_files_of_a_table(spark, folder):
+    for seq, email in ((1, "a@example.com"), (2, "b@example.com")):
+        attempt = {"seq": seq, "email": email, "secret": "made up", "ip_address": "192.0.2.1", "attempted_at": T}
+        spark.createDataFrame([tuple(attempt[c] for c in LOGIN_ATTEMPTS.fieldNames())], LOGIN_ATTEMPTS).coalesce(
+            1).write.mode("append").parquet(f"{folder}/login_attempts.parquet")
+    found = streams.stream_record_login_attempts(spark, folder).collect()
+    assert sorted((r.seq, r.outcome, r.log_id) for r in found) == [(1, "logged", 1), (2, "unknown", None)]
