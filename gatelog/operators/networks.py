@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from gatelog.functions.columns import micros
 from gatelog.functions.ip import address_bits, canonical_ip, network_text
-from gatelog.operators.logins import distinct_logs, failed, numbered_sessions, succeeded
-from gatelog.operators.windows import running_sum
+from gatelog.operators.logins import distinct_logs, failed, succeeded
+from gatelog.operators.windows import HOUR_US, MINUTE_US, running_sum
 
 #: Bits by which ranges get longer in one pass over the addresses.
 STEP = 8
@@ -65,6 +65,37 @@ def heavy_networks(logs: DataFrame, percent: int = 1) -> DataFrame:
     return spark.createDataFrame(heavy, "network string, own_failures long, failures long, successes long")
 
 
+def address_sessions(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """``started`` and ``ended`` of every user's sessions from each valid address ``ip``.
+
+    Successes in one stretch of ``gap_minutes`` are in one session, so a stretch is
+    reduced to its first and last success before it is compared to the next: an
+    address gives one row per stretch at most, however busy it is. Copies of a
+    row change nothing.
+    """
+    gap = gap_minutes * MINUTE_US
+    key = ["user_id", "ip"]
+    t = micros("attempted_at")
+    stretches = (logs.where(succeeded() & F.col("user_id").isNotNull())
+                 .select("user_id", canonical_ip("ip_address")["canonical"].alias("ip"), "attempted_at")
+                 .groupBy(*key, (t - F.pmod(t, F.lit(max(gap, 1)))).alias("_stretch"))
+                 .agg(F.min("attempted_at").alias("started"), F.max("attempted_at").alias("ended")))
+    in_order = Window.partitionBy(*key).orderBy("_stretch")
+    silence = micros("started") - micros(F.lag("ended").over(in_order))
+    return (stretches.withColumn("_new", F.when(silence <= gap, 0).otherwise(1))
+            .withColumn("_session", F.sum("_new").over(in_order))
+            .groupBy(*key, "_session").agg(F.min("started").alias("started"), F.max("ended").alias("ended"))
+            .where(F.col("ip").isNotNull()).drop("_session"))
+
+
+def _in_company(sessions: DataFrame) -> DataFrame:
+    """Sessions in one of whose hours the user has another one; no others can overlap."""
+    hour = lambda c: F.floor(micros(c) / F.lit(HOUR_US))
+    together = Window.partitionBy("user_id", "_hour")
+    return (sessions.withColumn("_hour", F.explode(F.sequence(hour("started"), hour("ended"))))
+            .withColumn("_n", F.count("*").over(together)).where("_n > 1").drop("_hour", "_n").distinct())
+
+
 def overlapping_sessions(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Pairs of one user's sessions from different addresses that have an instant in common.
 
@@ -73,14 +104,8 @@ def overlapping_sessions(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
     number of starts up to a session's end tells which later ones overlap it. So each
     pair that is built is a result, however many sessions a user has.
     """
-    rows = with_canonical_address(
-        distinct_logs(logs, "user_id", "ip_address", "attempted_at", "is_success")
-        .where(succeeded() & F.col("user_id").isNotNull()), "ip").where(F.col("ip").isNotNull())
     key = ["user_id", "ip"]
-    sessions = (numbered_sessions(rows.select(*key, "attempted_at", micros("attempted_at").alias("_t")),
-                                  gap_minutes, keys=key)
-                .groupBy(*key, "_session").agg(F.min("attempted_at").alias("started"),
-                                               F.max("attempted_at").alias("ended")).drop("_session"))
+    sessions = _in_company(address_sessions(logs, gap_minutes)).checkpoint(eager=True)
     ends = sessions.select("*", micros("ended").alias("_t"), F.lit(0).alias("_starts"))
     events = sessions.select("*", micros("started").alias("_t"), F.lit(1).alias("_starts")).unionByName(ends)
     counted = running_sum(events, ["user_id"], "_t", "_starts", "_n").checkpoint(eager=True)

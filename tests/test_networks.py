@@ -90,3 +90,12 @@ def test_sessions_that_start_or_end_together(spark):
     found = networks.overlapping_sessions(spark.createDataFrame(rows, LOGIN_LOGS)).collect()
     assert sorted((r.ip_a, r.ip_b, r.overlap_start.minute, r.overlap_end.minute) for r in found) == [
         ("192.0.2.10", "192.0.2.9", 0, 0), ("192.0.2.9", "192.0.2.11", 30, 30)]
+
+
+def test_a_busy_address_is_one_session(spark):
+    t = dt.datetime(2026, 3, 1, 12)
+    rows = [(n, 7, "192.0.2.9", "a@example.com", t + dt.timedelta(minutes=m), True)
+            for n, m in enumerate([*range(100), 129, 160])]
+    found = networks.address_sessions(spark.createDataFrame(rows + rows[:3], LOGIN_LOGS)).collect()
+    assert sorted((r.started, r.ended) for r in found) == [
+        (t, t + dt.timedelta(minutes=129)), (t + dt.timedelta(minutes=160),) * 2]
