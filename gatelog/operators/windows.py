@@ -94,20 +94,19 @@ def trailing_counts(rows: DataFrame, keys: Sequence[str], width_us: int,
     begin = F.col("_t") if include_probe_instant else F.col("_t") + 1
     end = F.col("_t") + F.lit(width_us + 1)
 
-    def mark(at: Column, time: Column, delta: int, probe: bool) -> Column:
-        return F.struct(at.alias("b"), time.cast("long").alias("x"), F.lit(delta).alias("d"),
-                        F.lit(probe).alias("p"))
+    def mark(time: Column, delta: int, probe: bool) -> Column:
+        return F.struct(time.cast("long").alias("x"), F.lit(delta).alias("d"), F.lit(probe).alias("p"))
 
-    def cover(at: Column) -> Column:
-        return F.array(mark(at, begin, 1, False), mark(at, end, -1, False))
-
-    none = F.filter(cover(home), lambda m: F.lit(False))
+    cover = F.array(mark(begin, 1, False), mark(end, -1, False))
+    none = F.filter(cover, lambda m: F.lit(False))
     crosses = ev & (end > (home + 1) * F.lit(bucket))
-    marks = F.concat(F.when(pr, F.array(mark(home, F.col("_t"), 0, True))).otherwise(none),
-                     F.when(ev, cover(home)).otherwise(none),
-                     F.when(crosses, cover(home + 1)).otherwise(none))
-    staged = (rows.withColumns(flags).withColumn("_m", F.explode(marks))
-              .select("*", "_m.*").drop("_m"))
+    marks = F.concat(F.when(pr & (F.col("b") == home), F.array(mark(F.col("_t"), 0, True))).otherwise(none),
+                     F.when(ev, cover).otherwise(none))
+    # Rows are shuffled before they are turned into marks, of which there are several times as many.
+    staged = (rows.withColumns(flags).where(pr | ev)
+              .withColumn("b", F.explode(F.when(crosses, F.array(home, home + 1)).otherwise(F.array(home))))
+              .repartition(*keys, "b")
+              .withColumn("_m", F.explode(marks)).select("*", "_m.*").drop("_m"))
     upto = Window.partitionBy(*keys, "b").orderBy("x").rangeBetween(Window.unboundedPreceding, 0)
     found = {name: F.sum(F.when(F.col(flag), F.col("d")).otherwise(0)).over(upto).cast("long")
              for name, flag in zip(events, flags)}

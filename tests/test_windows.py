@@ -86,3 +86,10 @@ def test_previous_time_and_running_sum(spark, seed):
         earlier = [t2 for _, k2, t2, _, _ in rows if k2 == k and t2 < t]
         assert prev[i] == (max(earlier) if earlier else None)
         assert run[i] == sum(1 for _, k2, t2, _, _ in rows if k2 == k and t2 <= t)
+
+
+def test_rows_are_shuffled_before_they_are_multiplied(spark, capsys):
+    rows = spark.createDataFrame([("a", 0)], "k string, _t long")
+    trailing_counts(rows, ["k"], WIDTH, {"n": F.lit(True)}).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
