@@ -63,7 +63,8 @@ class Masks:
         return F.sha2(F.concat(self.key, inner), 256)
 
     def email(self, column: str = "email") -> Column:
-        return F.concat(self.digest("email", fold_email(column)), F.lit("@masked.invalid"))
+        """128 bits of the digest, which keep any number of emails apart, in a domain that no mail reaches."""
+        return F.concat(F.substring(self.digest("email", fold_email(column)), 1, 32), F.lit("@masked.invalid"))
 
     def address(self, column: str = "ip_address") -> Column:
         """An address of the private IPv6 range."""

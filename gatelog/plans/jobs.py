@@ -404,8 +404,8 @@ def mask_database_job(spark: SparkSession, accounts_path: str, logs_path: str, o
     """
     _check_new(output, accounts_path, logs_path)
     src.write_snapshot(pv.masked_accounts(src.read_accounts(spark, accounts_path), key), _out(output, "accounts"))
-    src.write_log_store(pv.masked_logs(src.read_login_logs(spark, logs_path), key), _out(output, "store"),
-                        "errorifexists")
+    src.write_log_store(src.read_login_logs(spark, logs_path), _out(output, "store"), "errorifexists",
+                        change=lambda logs: pv.masked_logs(logs, key))
     accounts = src.read_accounts(spark, _out(output, "accounts")).withColumn("ip_address", F.lit(None).cast("string"))
     logs = src.read_log_store(spark, _out(output, "store"))
     parts = [df.select(F.lit(name).alias("table_name"), F.col(i).alias("row_id"), "user_id", "email", "ip_address")
