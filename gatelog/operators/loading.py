@@ -139,29 +139,31 @@ def judge_log_batch(batch: DataFrame, accounts: DataFrame,
     foreign_key; a later row with the same log_id but other contents, or a
     row whose log_id is already stored with other contents, breaks
     primary_key. Returns the six columns, ``rules``, ``outcome`` and
-    ``first`` (true for the row that stands for its log_id).
+    ``first`` (true for the row that stands for its log_id); each task has one
+    range of log_ids.
     """
     cols = LOGIN_LOG_SPEC.schema.fieldNames()
-    ordered_rows = batch if ordered else with_file_order(batch)
-    variants = ordered_rows.groupBy(*cols).agg(F.min(F.struct("_file", "_row")).alias("_pos"))
+    known = accounts.select("user_id").distinct().withColumn("_known", F.lit(True))
+    rows = (batch if ordered else with_file_order(batch)).join(known, "user_id", "left")
     if stored is not None:
         # Nulls equal each other here, but log_id stays a plain join key.
         old = stored.select(*[F.col(c).alias(f"_old_{c}") for c in cols]).distinct()
         same = [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in cols if c != "log_id"]
-        variants = variants.join(old, [F.col("log_id") == F.col("_old_log_id"), *same], "left_anti")
+        rows = rows.join(old, [F.col("log_id") == F.col("_old_log_id"), *same], "left_anti")
         stored_ids = stored.select("log_id").distinct().withColumn("_stored", F.lit(True))
-        variants = variants.join(stored_ids, "log_id", "left")
+        rows = rows.join(stored_ids, "log_id", "left")
     else:
-        variants = variants.withColumn("_stored", F.lit(None).cast("boolean"))
+        rows = rows.withColumn("_stored", F.lit(None).cast("boolean"))
+    # One shuffle brings the rows of a log_id together for both steps below.
+    variants = (rows.repartitionByRange("log_id").groupBy(*cols, "_known", "_stored")
+                .agg(F.min(F.struct("_file", "_row")).alias("_pos")))
     w = Window.partitionBy("log_id").orderBy("_pos")
     ranked = variants.withColumn("_first", (F.row_number().over(w) == 1)
                                  & F.col("_stored").isNull())
-    known = accounts.select("user_id").distinct().withColumn("_known", F.lit(True))
     checks = row_rule_checks(LOGIN_LOG_SPEC, LOGIN_LOG_SPEC.required, LOGIN_LOG_SPEC.widths)
     checks.append(("foreign_key", F.col("user_id").isNotNull() & F.col("_known").isNull()))
     checks.append(("primary_key", ~F.col("_first")))
-    judged = (ranked.join(known, "user_id", "left")
-              .withColumn("rules", rule_list(checks))
+    judged = (ranked.withColumn("rules", rule_list(checks))
               .withColumn("outcome", F.when(F.size("rules") == 0, "accepted")
                           .otherwise("rejected"))
               .select(*cols, "rules", "outcome", F.col("_first").alias("first")))

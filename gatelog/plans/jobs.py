@@ -143,9 +143,9 @@ def load_login_logs_job(spark: SparkSession, batch_path: str, accounts_path: str
                                     stored).checkpoint(eager=True)
         accepted = judged.where(F.col("outcome") == "accepted").select(*LOGIN_LOGS.fieldNames())
         _store_logs(accepted, _out(output, "store"), key)
-        (_missing(accepted, keys, key, "id_block=*/")
-         .withColumn("id_block", src.id_block("log_id", block_size)).hint("rebalance", "id_block")
-         .write.mode("append").partitionBy("id_block", "batch").parquet(keys))
+        # Judged rows lie in ranges of log_ids, so each task writes to few blocks.
+        (_missing(accepted, keys, key, "id_block=*/").withColumn("id_block", src.id_block("log_id", block_size))
+         .write.mode("append").option("compression", src.CODEC).partitionBy("id_block", "batch").parquet(keys))
         _append(judged.where(F.col("outcome") == "rejected"), _out(output, "quarantine"), key,
                 loaded_at=ntz(now))
         _append(judged.where("first").select("log_id", "outcome", "rules"),

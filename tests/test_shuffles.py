@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from gatelog.operators import loading as ld
 from gatelog.operators import privacy as pv
 from gatelog.schema import LOGIN_LOGS
 from gatelog.sources import tables as src
@@ -22,3 +23,12 @@ def test_masks_are_written_with_one_shuffle(spark, scratch, capsys):
     src.write_log_store(logs, f"{scratch}/store", change=change)
     assert capsys.readouterr().out.count("Exchange") == 1
     assert src.read_log_store(spark, f"{scratch}/store").count() == 1
+
+
+def test_a_log_batch_is_judged_with_one_shuffle_by_log_id(spark, scratch, capsys):
+    spark.createDataFrame([ROW, ROW], LOGIN_LOGS).write.parquet(f"{scratch}/logs")
+    judged = ld.judge_log_batch(src.read_login_logs(spark, f"{scratch}/logs"), spark.createDataFrame([(7,)], "user_id long"))
+    judged.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("rangepartitioning(log_id") == 1 and "hashpartitioning(log_id" not in plan
+    assert [(r.outcome, r.first) for r in judged.collect()] == [("accepted", True)]
