@@ -33,7 +33,8 @@ def personal_records(requests: DataFrame, accounts: DataFrame, by_user: dict[str
         held = [c for c in rows.columns if c not in CREDENTIALS]
         named = [F.col(c) if c in held else F.lit(None).cast("string").alias(c)
                  for c in ("email", "phone_number", "ip_address")]
-        found = rows.distinct().withColumn(owner.columns[0], key).join(owner, owner.columns[0])
+        # Copies are dropped among the few rows that belong to somebody.
+        found = rows.withColumn(owner.columns[0], key).join(owner, owner.columns[0]).distinct()
         return found.select(F.col("_person").alias("user_id"), F.lit(name).alias("table_name"),
                             F.col(id_col).alias("record_id"), F.col(time_col).alias("recorded_at"), *named,
                             F.to_json(F.struct(*held), {"ignoreNullFields": "false"}).alias("record"))

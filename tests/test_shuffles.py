@@ -32,3 +32,13 @@ def test_a_log_batch_is_judged_with_one_shuffle_by_log_id(spark, scratch, capsys
     plan = capsys.readouterr().out
     assert plan.count("rangepartitioning(log_id") == 1 and "hashpartitioning(log_id" not in plan
     assert [(r.outcome, r.first) for r in judged.collect()] == [("accepted", True)]
+
+
+def test_copies_are_sought_only_among_records_of_the_persons(spark, capsys):
+    logs = spark.createDataFrame([ROW, ROW, (2, 8, *ROW[2:])], LOGIN_LOGS)
+    accounts = spark.createDataFrame([(7, "a@example.com")], "user_id long, email string")
+    found = pv.personal_records(accounts.select("user_id"), accounts, {"login_logs": (logs, "log_id", "attempted_at")}, {})
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Aggregate") < plan.index("Join")
+    assert [(r.user_id, r.record_id) for r in found.collect()] == [(7, 1)]
