@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gatelog.functions.columns import EPOCH, micros
 from gatelog.schema import LOGIN_LOGS
-from gatelog.sources.tables import stream_table
+from gatelog.sources.tables import CODEC, stream_table
 
 # Event time of the end-of-input marker in microseconds: after the year 9999,
 # the last one that a row can be dated.
@@ -102,15 +102,13 @@ def batch_writer(path: str, partition_by: tuple[str, ...] = ()):
     replayed batch overwrites exactly what its earlier attempt wrote. Rows
     of a day-partitioned output are first range-clustered on
     ``attempted_at``, so each task writes one stretch of time to few day
-    folders; rows of a lookup table are gathered by their block of ids.
+    folders. Rows of a lookup table come in ranges of ids, or gathered by block.
     """
     def write(df: DataFrame) -> None:
         if "day" in partition_by:
             df = (df.repartitionByRange(F.col("attempted_at"))
                   .sortWithinPartitions("attempted_at"))
-        elif "id_block" in partition_by:
-            df = df.hint("rebalance", "id_block")
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by, "batch_id").parquet(path))
+         .option("compression", CODEC).partitionBy(*partition_by, "batch_id").parquet(path))
 
     return write

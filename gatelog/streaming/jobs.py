@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -190,16 +190,17 @@ def run_failure_bursts(spark: SparkSession, source: str, output: str, checkpoint
 def _new_first_copies(batch: DataFrame, batch_id: int, seen: str, block_size: int) -> DataFrame:
     """Rows of a micro-batch whose log_id no earlier batch wrote to ``seen``.
 
-    Within the batch the first copy in file order wins (a per-log_id
-    minimum over file position). Adds ``id_block`` and ``batch_id``, by which
-    ``seen`` is partitioned.
+    Within the batch the first copy in file order wins. Adds ``id_block`` and
+    ``batch_id``, by which ``seen`` is partitioned. Each task has one range of
+    log_ids, so it writes to few blocks without another shuffle.
     """
-    first = (batch.groupBy("log_id")
-             .agg(F.min(F.struct("_file", "_row", *LOG_COLUMNS[1:])).alias("_f"))
-             .select("log_id", *[F.col(f"_f.{c}").alias(c) for c in LOG_COLUMNS[1:]],
-                     src.id_block("log_id", block_size), F.lit(batch_id).alias("batch_id")))
     earlier = _earlier_in_blocks(batch, batch_id, seen, "log_id", block_size)
-    return first if earlier is None else first.join(earlier.select("log_id"), "log_id", "left_anti")
+    if earlier is not None:
+        batch = batch.join(earlier.select("log_id"), "log_id", "left_anti")
+    copies = Window.partitionBy("log_id").orderBy("_file", "_row")
+    return (batch.repartitionByRange("log_id").withColumn("_copy", F.rank().over(copies))
+            .where(F.col("_copy") == 1).drop("_copy", "_file", "_row", "_et")
+            .withColumns({"id_block": src.id_block("log_id", block_size), "batch_id": F.lit(batch_id)}))
 
 
 SUMMARY = ("user_id long, attempts long, successes long, failures long, last_success_at timestamp_ntz, "
@@ -292,9 +293,9 @@ def run_enrich_login_logs(spark: SparkSession, source: str, accounts_path: str,
             "account_email", "role", "country"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_first_copies(batch, batch_id, store, block_size)
-        write(fresh.withColumnRenamed("email", "logged_email")
-              .join(accounts, "user_id", "left").select(*cols, "id_block", "batch_id"))
+        # Joined first: the shuffle by log_id then also puts the rows in place for writing.
+        joined = batch.withColumnRenamed("email", "logged_email").join(accounts, "user_id", "left")
+        write(_new_first_copies(joined, batch_id, store, block_size).select(*cols, "id_block", "batch_id"))
 
     s = log_stream(spark, source, None, max_files_per_trigger)
     q = _trigger(s.writeStream.option("checkpointLocation", f"{checkpoint}/query")
@@ -363,7 +364,7 @@ def run_record_login_attempts(spark: SparkSession, source: str, accounts_path: s
             batch = batch.join(seen.select("seq"), "seq", "left_anti")
         judged = ld.judge_attempts(batch, accounts).withColumn("batch_id", F.lit(batch_id))
         batch_writer(paths["judged"], ("id_block",))(
-            judged.select("*", src.id_block("seq", block_size)))
+            judged.select("*", src.id_block("seq", block_size)).hint("rebalance", "id_block"))
         batch_writer(paths["set_aside"])(
             judged.where(F.col("outcome") != "logged")
             .select("seq", "outcome", "ip_address", "email", "attempted_at", "batch_id"))
