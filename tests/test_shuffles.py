@@ -32,6 +32,7 @@ def test_a_log_batch_is_judged_with_one_shuffle_by_log_id(spark, scratch, capsys
     judged.explain()
     plan = capsys.readouterr().out
     assert plan.count("rangepartitioning(log_id") == 1 and "hashpartitioning(log_id" not in plan
+    assert "hashpartitioning(user_id" not in plan
     assert [(r.outcome, r.first) for r in judged.collect()] == [("accepted", True)]
 
 
