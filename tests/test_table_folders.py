@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from gatelog.plans import streams
 from gatelog.schema import ACCOUNTS, LOGIN_ATTEMPTS, LOGIN_LOGS
@@ -49,3 +50,15 @@ def test_attempts_are_read_from_all_files_of_a_table(spark, folder):
             1).write.mode("append").parquet(f"{folder}/login_attempts.parquet")
     found = streams.stream_record_login_attempts(spark, folder).collect()
     assert sorted((r.seq, r.outcome, r.log_id) for r in found) == [(1, "logged", 1), (2, "unknown", None)]
+
+
+@pytest.mark.parametrize("name", ["record_login_attempts", "load_login_logs", "enrich_login_logs", "dedupe_login_logs"])
+def test_tables_without_rows_give_no_rows(spark, scratch, name):
+    for table, schema in (("login_attempts", LOGIN_ATTEMPTS), ("login_logs", LOGIN_LOGS), ("accounts", ACCOUNTS)):
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{table}.parquet")
+    assert getattr(streams, f"stream_{name}")(spark, scratch).collect() == []
+
+
+def test_a_missing_feed_is_an_error(spark, folder):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        streams.stream_record_login_attempts(spark, folder)
